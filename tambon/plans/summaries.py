@@ -295,7 +295,9 @@ def ai_insight_summary(
     series = series.withColumn("s1", s1).withColumn("v42", 7 * s2 - s1 * s1)
     series = series.withColumn("m", F.col("s1") / 7.0).withColumn("s", F.sqrt(F.col("v42") / 42.0))
     spike = series.where(
-        (F.col("v42") > 0) & ((F.col("x") - F.col("m")) / F.col("s") >= spike_z)
+        (F.col("v42") > 0)
+        & (7 * F.col("x") >= F.col("s1"))
+        & (42 * (7 * F.col("x") - F.col("s1")) ** 2 >= 49 * spike_z * spike_z * F.col("v42"))
     ).select(
         "tenant_id", "summary_date", F.lit("SPIKE").alias("insight_type"),
         F.format_string("%d complaints against a weekly mean of %.1f", F.col("x").cast("int"), F.col("m")).alias("insight_message"),
