@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tambon.functions.numeric import ratio_half_up
 from tambon.functions.time import ts_lit
 from tambon.plans.common import (
     CURRENT_COMPLAINTS_SQL,
@@ -36,14 +37,11 @@ DAILY_MEASURES = [
 
 def avg_hours_2dp(start: str, end: str) -> F.Column:
     """Mean of (end - start) in hours over rows with an end, decimal(8,2)
-    rounded half up, 0 when no row has an end.
-
-    The mean is taken over exact decimal hours so the rounding is that of
-    the true mean, not of a floating-point approximation.
-    """
-    micros = F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)).cast("decimal(20,0)")
-    hours = micros / F.lit(3_600_000_000).cast("decimal(10,0)")
-    return F.coalesce(F.avg(hours).cast("decimal(8,2)"), F.lit(0).cast("decimal(8,2)"))
+    rounded half up from the exact microsecond total, 0 when no row has
+    an end."""
+    micros = F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+    mean = ratio_half_up(F.sum(micros.cast("decimal(38,0)")), F.count(end) * F.lit(3_600_000_000), 2, 8)
+    return F.coalesce(mean, F.lit(0).cast("decimal(8,2)"))
 
 
 def daily_complaint_summary(
@@ -140,12 +138,11 @@ def area_summary(
         int_count(F.col("status_code").isin(*OPEN_CODES)).alias("open_cases"),
         int_count(F.col("_breached").isNotNull()).alias("sla_breach_cases"),
     )
-    total = F.col("total_cases").cast("decimal(20,0)")
-    risk = (
-        F.lit(breach_weight).cast("decimal(4,2)") * F.col("sla_breach_cases").cast("decimal(20,0)") / total
-        + F.lit(open_weight).cast("decimal(4,2)") * F.col("open_cases").cast("decimal(20,0)") / total
-    )
-    return agg.withColumn("risk_score", risk.cast("decimal(8,4)"))
+    # weights in hundredths keep the score an exact ratio of integers
+    wb, wo = round(breach_weight * 100), round(open_weight * 100)
+    num = wb * F.col("sla_breach_cases").cast("long") + wo * F.col("open_cases").cast("long")
+    risk = ratio_half_up(num, 100 * F.col("total_cases").cast("long"), 4, 8)
+    return agg.withColumn("risk_score", risk)
 
 
 def run_area_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,13 +158,13 @@ def sla_summary(
     sla = sla_tracking(complaints, logs, priorities, as_of)
     is_res = F.col("sla_type") == "RESOLUTION"
     is_resp = F.col("sla_type") == "RESPONSE"
-    hours = F.col("elapsed_minutes").cast("decimal(20,4)") / F.lit(60)
+    centi = (F.col("elapsed_minutes") * 100).cast("long")
 
     def mean_hours(cond):
-        return F.coalesce(
-            F.avg(F.when(cond & F.col("elapsed_minutes").isNotNull(), hours)).cast("decimal(8,2)"),
-            F.lit(0).cast("decimal(8,2)"),
-        )
+        # elapsed minutes carry two places: mean hours = sum(centi-minutes) / (6000 n)
+        ended = cond & F.col("elapsed_minutes").isNotNull()
+        mean = ratio_half_up(F.sum(F.when(ended, centi)), 6000 * F.count_if(ended), 2, 8)
+        return F.coalesce(mean, F.lit(0).cast("decimal(8,2)"))
 
     agg = sla.groupBy("tenant_id", F.to_date("start_time").alias("summary_date")).agg(
         F.count_distinct("complaint_id").cast("int").alias("total_cases"),
@@ -177,11 +174,8 @@ def sla_summary(
         mean_hours(is_res).alias("avg_resolution_hours"),
     )
     judged = F.col("on_time_cases") + F.col("breached_cases")
-    pct = F.when(
-        judged > 0,
-        (F.lit(100).cast("decimal(20,0)") * F.col("on_time_cases").cast("decimal(20,0)") / judged.cast("decimal(20,0)")),
-    ).otherwise(F.lit(0))
-    return agg.withColumn("sla_percentage", pct.cast("decimal(5,2)"))
+    pct = ratio_half_up(100 * F.col("on_time_cases"), judged, 2, 5)
+    return agg.withColumn("sla_percentage", F.coalesce(pct, F.lit(0).cast("decimal(5,2)")))
 
 
 def run_sla_summary(spark: SparkSession, base_dir: str) -> DataFrame:
