@@ -376,3 +376,165 @@ SELECT complaint_id, count(*) AS actions, count(*) FILTER (WHERE upper(trim(acti
        arg_max(to_status_id, (action_datetime, workflow_log_id)) AS last_status_id,
        max(action_datetime) AS last_action_at
 FROM l GROUP BY 1"""
+
+
+# ------------------------------------------- keyed recompute: responses
+
+def _bucket(col: str, buckets: int = KEY_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _touched_rows(spark: SparkSession, ledger: str, new: DataFrame, key: str) -> DataFrame:
+    """All ledger rows of the keys present in ``new`` (bucket-pruned)."""
+    keys = new.select(key, "key_bucket").distinct()
+    rows = ledger_rows(spark, ledger, keys.select("key_bucket").distinct(), "key_bucket")
+    return rows.join(keys.select(key), key, "left_semi").drop("key_bucket")
+
+
+def response_join_stream(spark: SparkSession, src_dir: str, complaints: DataFrame, priorities: DataFrame,
+                         out_dir: str, checkpoint: str, trigger_once: bool = True):
+    """Each complaint's first SUBMIT matched with its first ASSIGNED within
+    the priority's response target, kept in ``out_dir/responses``. SUBMIT
+    and ASSIGNED rows go to a ledger keyed by complaint bucket; a batch
+    re-evaluates only the complaints it touched, so an assignment that
+    arrives late still matches and a missed response turns into a match."""
+    from tambon.plans.sla import response_within_target
+
+    ledger = f"{out_dir}/response_ledger"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(normalised_action().isin("SUBMIT", "ASSIGNED")).withColumn("key_bucket", _bucket("complaint_id"))
+        new = append_new(rows, ledger, ["workflow_log_id"], "key_bucket")
+        logs = _touched_rows(spark, ledger, new, "complaint_id")
+        result = response_within_target(complaints, logs, priorities)
+        upsert_by_key(spark, result, f"{out_dir}/responses", "complaint_id")
+
+    return run_stream(file_stream(spark, src_dir, WORKFLOW_LOGS), handle, checkpoint, trigger_once)
+
+
+def read_responses(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/responses").drop("key_bucket")
+
+
+# ------------------------------------------------- keyed recompute: SLA timer
+
+def _clock(spark: SparkSession, out_dir: str):
+    c = read_or_none(spark, f"{out_dir}/clock")
+    return None if c is None else c.agg(F.max("clock")).first()[0]
+
+
+def _set_clock(spark: SparkSession, out_dir: str, value) -> None:
+    spark.createDataFrame([(value,)], "clock timestamp_ntz").write.mode("overwrite").parquet(f"{out_dir}/clock")
+
+
+def _refresh_sla(spark: SparkSession, out_dir: str, complaint_ids: DataFrame, complaints: DataFrame,
+                 priorities: DataFrame, clock) -> None:
+    from tambon.plans.sla import sla_tracking_build
+
+    ledger = f"{out_dir}/sla_ledger"
+    ids = complaint_ids.distinct()
+    known = read_or_none(spark, ledger)
+    if known is not None:
+        logs = known.join(ids.withColumn("key_bucket", _bucket("complaint_id")).select("key_bucket").distinct(),
+                          "key_bucket", "left_semi").join(ids, "complaint_id", "left_semi").drop("key_bucket")
+    else:
+        logs = spark.createDataFrame([], WORKFLOW_LOGS)
+    subset = complaints.join(ids, "complaint_id", "left_semi")
+    rows = sla_tracking_build(subset, logs, priorities, clock.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    # the key of the SLA table is (complaint_id, sla_type); a complaint's rows are replaced together
+    upsert_by_key(spark, rows, f"{out_dir}/sla", "complaint_id")
+
+
+def sla_timer_stream(spark: SparkSession, src_dir: str, complaints: DataFrame, priorities: DataFrame,
+                     out_dir: str, checkpoint: str, trigger_once: bool = True):
+    """SLA rows kept current as workflow actions stream in, with event time
+    as the clock (the greatest action time seen). Each batch re-evaluates
+    the complaints it touched and fires the timers that fell due: pending
+    rows whose due time the clock has passed. A late action re-evaluates its
+    complaint, so an early breach is corrected, and rows are replaced by key,
+    never added twice. ``advance_sla_clock`` fires timers when the stream
+    ends."""
+    ledger = f"{out_dir}/sla_ledger"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("key_bucket", _bucket("complaint_id"))
+        new = append_new(rows, ledger, ["workflow_log_id"], "key_bucket")
+        old_clock = _clock(spark, out_dir)
+        seen_max = new.agg(F.max("action_datetime")).first()[0]
+        clock = max([c for c in (old_clock, seen_max) if c is not None], default=None)
+        if clock is None:
+            return
+        if old_clock is None:
+            touched = complaints.select("complaint_id")  # first run: every complaint gets its rows
+        else:
+            touched = new.select("complaint_id").unionByName(_due_between(spark, out_dir, old_clock, clock))
+        _refresh_sla(spark, out_dir, touched, complaints, priorities, clock)
+        _set_clock(spark, out_dir, clock)
+
+    return run_stream(file_stream(spark, src_dir, WORKFLOW_LOGS), handle, checkpoint, trigger_once)
+
+
+def _due_between(spark: SparkSession, out_dir: str, lo, hi) -> DataFrame:
+    """Complaints with a pending SLA row due in (lo, hi]: timers that fire."""
+    sla = spark.read.parquet(f"{out_dir}/sla")
+    return sla.where(
+        (F.col("sla_status") == "PENDING") & (F.col("due_time") > F.lit(lo)) & (F.col("due_time") <= F.lit(hi))
+    ).select("complaint_id")
+
+
+def advance_sla_clock(spark: SparkSession, out_dir: str, complaints: DataFrame, priorities: DataFrame,
+                      to_time: str) -> None:
+    """Move the event-time clock to ``to_time`` (e.g. the end of the
+    stream) and fire every timer that falls due on the way."""
+    import datetime as dt
+
+    target = dt.datetime.fromisoformat(to_time)
+    old = _clock(spark, out_dir)
+    if old is not None and old >= target:
+        return
+    due = _due_between(spark, out_dir, old, target) if old is not None else complaints.select("complaint_id")
+    _refresh_sla(spark, out_dir, due, complaints, priorities, target)
+    _set_clock(spark, out_dir, target)
+
+
+def read_sla(spark: SparkSession, out_dir: str) -> DataFrame:
+    from tambon.plans.sla import SLA_COLUMNS
+
+    return spark.read.parquet(f"{out_dir}/sla").select(*SLA_COLUMNS)
+
+
+# ---------------------------------------------- keyed recompute: sessions
+
+def api_sessions_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpoint: str, gap_minutes: int = 30,
+                        trigger_once: bool = True):
+    """Client sessions (``gap_minutes`` of inactivity) kept in
+    ``out_dir/sessions``. Requests go to a ledger keyed by address bucket;
+    a batch re-sessionises only the addresses it touched, so a late request
+    joins or bridges the sessions it belongs to."""
+    from tambon.plans.api import api_sessionize
+
+    ledger = f"{out_dir}/session_ledger"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("ip_address").isNotNull()).withColumn("key_bucket", _bucket("ip_address"))
+        new = append_new(rows, ledger, ["log_id"], "key_bucket")
+        touched = _touched_rows(spark, ledger, new, "ip_address")
+        sessions = api_sessionize(touched, gap_minutes).select(
+            "ip_address", "session_start", "session_end", "requests", "errors")
+        upsert_by_key(spark, sessions, f"{out_dir}/sessions", "ip_address")
+
+    return run_stream(file_stream(spark, src_dir, API_LOGS), handle, checkpoint, trigger_once)
+
+
+def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/sessions").drop("key_bucket")
+
+
+SESSIONS_FINAL_SQL = """
+WITH r AS (SELECT DISTINCT ON (log_id) * FROM api_logs WHERE ip_address IS NOT NULL),
+g AS (SELECT *, lag(request_time) OVER (PARTITION BY ip_address ORDER BY request_time, log_id) AS prev FROM r),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(request_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ip_address ORDER BY request_time, log_id) AS session_no FROM g)
+SELECT ip_address, min(request_time) AS session_start, max(request_time) AS session_end, count(*) AS requests,
+       count(*) FILTER (WHERE status_code IS NULL OR status_code >= 500) AS errors
+FROM s GROUP BY ip_address, session_no"""
