@@ -538,3 +538,21 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(request_time) - epoch_us(
 SELECT ip_address, min(request_time) AS session_start, max(request_time) AS session_end, count(*) AS requests,
        count(*) FILTER (WHERE status_code IS NULL OR status_code >= 500) AS errors
 FROM s GROUP BY ip_address, session_no"""
+
+
+def run_stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late workflow rows of the feed in file order (6-hour allowance)."""
+    from tambon.sources.tables import Tables
+    from tambon.streaming.late import arrival_order, late_rows
+
+    return late_rows(arrival_order(Tables(spark, base_dir).workflow_logs))
+
+
+LATE_ROWS_FINAL_SQL = """
+WITH r AS (SELECT *, row_number() OVER () AS seq FROM workflow_logs),
+f AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY workflow_log_id ORDER BY seq) = 1),
+h AS (SELECT *, max(action_datetime) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+      FROM f)
+SELECT workflow_log_id, action_datetime, high_mark,
+       CAST(round((epoch_us(high_mark) - epoch_us(action_datetime)) / 60000000.0, 2) AS DECIMAL(12,2)) AS lateness_minutes
+FROM h WHERE action_datetime < high_mark - INTERVAL 6 HOUR"""
