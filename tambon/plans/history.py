@@ -230,26 +230,29 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "multiLine": "true",
     # keep blanks at the ends of fields (the writer trims them by default)
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# Null is an unquoted empty field and the empty string is "" (the usual CSV
+# convention); on reading, no text stands for null, so "" stays a string.
+READ_NULL_MARKER = "\u0001"
 
 EXPORT_SCHEMA = ("complaint_no string, created_at timestamp_ntz, status_code string, category_code string, "
                  "priority_code string, district string, detail string")
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header line, UTF-8 and every field quoted (quotes
-    doubled), so commas, quotes and line breaks survive a round trip."""
+    """Write CSV with a header line in UTF-8; fields holding commas, quotes
+    (doubled), line breaks or nothing are quoted, so every value survives a
+    round trip."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: str = EXPORT_SCHEMA) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARKER).schema(schema).csv(path)
 
 
 def run_export_complaints_csv(spark: SparkSession, base_dir: str) -> DataFrame:
