@@ -180,7 +180,7 @@ def status_priority_channel_cube(
     """Full cube of current complaints over status, priority and channel
     codes ('UNKNOWN' for a null or unknown id), with the open share."""
     cur = _coded(complaints, statuses=statuses, priorities=priorities, channels=channels)
-    is_open = F.col("status_code").isin(*OPEN_CODES)
+    is_open = F.coalesce(F.col("status_code").isin(*OPEN_CODES), F.lit(False))
     cur = cur.select(
         F.coalesce("status_code", F.lit("UNKNOWN")).alias("status_code"),
         F.coalesce("priority_code", F.lit("UNKNOWN")).alias("priority_code"),
