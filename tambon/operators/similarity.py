@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tambon.session import materialize
+
 
 def jaccard_self_join(
     df: DataFrame,
@@ -26,11 +28,14 @@ def jaccard_self_join(
 ) -> DataFrame:
     """Pairs (a, b), a < b by id, in the same block with Jaccard >= threshold.
 
-    ``set_col`` holds an array of distinct elements (strings). Returns
-    ``{id}_a, {id}_b, similarity`` (double). Sets that are empty never pair.
+    ``set_col`` holds an array of elements (strings). Returns
+    ``a_{id}, b_{id}, similarity`` (double). Sets that are empty never pair.
     """
     blocks = list(block_cols)
-    base = df.select(id_col, *blocks, F.array_distinct(set_col).alias("_s")).where(F.size("_s") > 0)
+    # the sets feed four branches (frequencies, prefixes, both verification
+    # sides): materialise them once instead of recomputing the input per
+    # branch. Empty sets need no filter: they have no prefix, so never pair.
+    base = materialize(df.select(id_col, *blocks, F.array_distinct(set_col).alias("_s")), "jaccard-sets")
     elems = base.select(id_col, *blocks, F.explode("_s").alias("_e"))
     freq = elems.groupBy("_e").agg(F.count("*").alias("_f"))
     ranked = elems.join(freq, "_e")
@@ -44,6 +49,7 @@ def jaccard_self_join(
         id_col, *blocks, n.alias("_n"),
         F.explode(F.slice(F.transform("_o", lambda x: x["_e"]), 1, prefix_len)).alias("_e"),
     )
+    prefixes = materialize(prefixes, "jaccard-prefixes")  # both sides of the candidate join read it
     a = prefixes.select(F.col(id_col).alias(f"a_{id_col}"), *blocks, F.col("_n").alias("_na"), "_e")
     b = prefixes.select(F.col(id_col).alias(f"b_{id_col}"), *blocks, F.col("_n").alias("_nb"), "_e")
     cand = a.join(b, blocks + ["_e"]).where(

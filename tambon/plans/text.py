@@ -169,18 +169,26 @@ def run_trigram_similarity_join(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def shingles(tok: Column, n: int = 3) -> Column:
-    """Distinct n-token shingles; shorter texts give one shingle of all tokens."""
-    grams = F.transform(
-        F.sequence(F.lit(0), F.size(tok) - n),
-        lambda i: F.array_join(F.slice(tok, i + 1, n), " "),
-    )
-    return F.array_distinct(F.when(F.size(tok) < n, F.array(F.array_join(tok, " "))).otherwise(grams))
+    """Distinct n-token shingles; shorter texts give one shingle of all tokens.
+
+    The token array is zipped with its shifted copies, so the lambdas only
+    touch the zipped elements: the tokeniser runs a fixed number of times
+    per row, not once per shingle.
+    """
+    shifted = [tok] + [F.slice(tok, k + 1, 1 << 30) for k in range(1, n)]
+    zipped = F.arrays_zip(*shifted)
+    fields = [str(k) for k in range(n)]
+    complete = F.filter(zipped, lambda x: x[fields[-1]].isNotNull())
+    grams = F.transform(complete, lambda x: F.concat_ws(" ", *[x[f] for f in fields]))
+    return F.array_distinct(F.when(F.size(grams) > 0, grams).otherwise(F.array(F.array_join(tok, " "))))
 
 
 def near_duplicate_complaints(complaints: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All pairs of current complaints (any tenant) whose 3-token shingle
     sets have Jaccard >= threshold, found exactly by prefix filtering."""
-    d = _docs(complaints).where(F.col("tok").isNotNull()).select("complaint_id", shingles(F.col("tok")).alias("sh"))
+    # filter on the raw text: a filter on the token array would re-run the tokeniser
+    cur = current_complaints(complaints).where(F.col("detail").isNotNull())
+    d = cur.select("complaint_id", shingles(tokens(F.col("detail"))).alias("sh"))
     pairs = jaccard_self_join(d, "complaint_id", "sh", threshold)
     return pairs.select(
         F.col("a_complaint_id").alias("complaint_a"), F.col("b_complaint_id").alias("complaint_b"),

@@ -69,3 +69,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     # unique per call so re-runs never collide with earlier outputs
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as parquet under the checkpoint folder and read it
+    back: the result is computed a single time, later branches read the
+    files, and the lineage is cut (a lost executor does not replay the
+    upstream plan)."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
