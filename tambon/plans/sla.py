@@ -350,3 +350,74 @@ j AS (
 SELECT complaint_id, tenant_id, submit_at, assigned_at, CAST(target_minutes AS INTEGER) AS target_minutes,
        assigned_at IS NOT NULL AS within_target
 FROM j"""
+
+
+def sla_compliance_by_priority(
+    complaints: DataFrame, logs: DataFrame, priorities: DataFrame, as_of: str = EXTRACT_TIME
+) -> DataFrame:
+    """SLA outcome per tenant, priority, SLA type and month of the start:
+    rows, on time, breached and pending, the on-time share of judged rows
+    (decimal(5,2), 0 when none is judged) and the exact median elapsed
+    minutes of ended rows."""
+    from tambon.functions.numeric import ratio_half_up
+    from tambon.functions.time import month_start
+
+    s = sla_tracking(complaints, logs, priorities, as_of)
+    st = F.col("sla_status")
+    agg = s.groupBy("tenant_id", "sla_name", "sla_type", month_start("start_time").alias("month")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(st == "ON_TIME").alias("on_time"),
+        F.count_if(st == "BREACHED").alias("breached"),
+        F.count_if(st == "PENDING").alias("pending"),
+        F.percentile(F.col("elapsed_minutes").cast("double"), 0.5).alias("median_elapsed_minutes"),
+    )
+    pct = ratio_half_up(100 * F.col("on_time"), F.col("on_time") + F.col("breached"), 2, 5)
+    return agg.withColumn("on_time_pct", F.coalesce(pct, F.lit(0).cast("decimal(5,2)")))
+
+
+def run_sla_compliance_by_priority(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return sla_compliance_by_priority(t.complaints, t.workflow_logs, t.priority_levels)
+
+
+SLA_COMPLIANCE_BY_PRIORITY_SQL = sla_rows_sql() + """
+SELECT tenant_id, sla_name, sla_type, CAST(date_trunc('month', start_time) AS DATE) AS month, count(*) AS rows,
+       count(*) FILTER (WHERE sla_status = 'ON_TIME') AS on_time,
+       count(*) FILTER (WHERE sla_status = 'BREACHED') AS breached,
+       count(*) FILTER (WHERE sla_status = 'PENDING') AS pending,
+       quantile_cont(CAST(elapsed_minutes AS DOUBLE), 0.5) AS median_elapsed_minutes,
+       CAST(CASE WHEN count(*) FILTER (WHERE sla_status IN ('ON_TIME', 'BREACHED')) = 0 THEN 0
+                 ELSE (count(*) FILTER (WHERE sla_status = 'ON_TIME') * 20000
+                       + count(*) FILTER (WHERE sla_status IN ('ON_TIME', 'BREACHED')))
+                      // (2 * count(*) FILTER (WHERE sla_status IN ('ON_TIME', 'BREACHED'))) / 100.0 END
+            AS DECIMAL(5,2)) AS on_time_pct
+FROM sla_j GROUP BY 1, 2, 3, 4"""
+
+
+def team_sla_breaches(
+    complaints: DataFrame, logs: DataFrame, priorities: DataFrame, teams: DataFrame, as_of: str = EXTRACT_TIME
+) -> DataFrame:
+    """Breached SLA rows per tenant, currently assigned team and month of
+    the due time, with how many of them are still without an end."""
+    s = sla_tracking(complaints, logs, priorities, as_of).where(F.col("is_breached"))
+    team = current_complaints(complaints).select("complaint_id", F.col("assigned_team_id").alias("team_id"))
+    s = s.join(team, "complaint_id", "left")
+    s = s.join(teams.select("team_id", "team_code"), "team_id", "left")
+    return s.groupBy("tenant_id", "team_id", "team_code", F.trunc(F.to_date("due_time"), "month").alias("month")).agg(
+        F.count("*").alias("breached_rows"),
+        F.count_if(F.col("end_time").isNull()).alias("still_open"),
+        F.count_distinct("complaint_id").alias("complaints"),
+    )
+
+
+def run_team_sla_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return team_sla_breaches(t.complaints, t.workflow_logs, t.priority_levels, t.teams)
+
+
+TEAM_SLA_BREACHES_SQL = sla_rows_sql() + """
+SELECT s.tenant_id, c.assigned_team_id AS team_id, t.team_code, CAST(date_trunc('month', s.due_time) AS DATE) AS month,
+       count(*) AS breached_rows, count(*) FILTER (WHERE s.end_time IS NULL) AS still_open,
+       count(DISTINCT s.complaint_id) AS complaints
+FROM sla_j s JOIN cur c ON s.complaint_id = c.complaint_id LEFT JOIN teams t ON c.assigned_team_id = t.team_id
+WHERE s.is_breached GROUP BY 1, 2, 3, 4"""
