@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambon.functions.time import hours_between, month_start
+from tambon.operators.ranking import group_row_number, ntile_of
 from tambon.plans.common import CURRENT_COMPLAINTS_SQL, current_complaints, with_code
 from tambon.sources.tables import Tables
 
@@ -276,20 +277,29 @@ FROM d LEFT JOIN n USING (tenant_id, category_code, day) GROUP BY 1, 2"""
 
 def resolution_percent_rank(complaints: DataFrame, priorities: DataFrame) -> DataFrame:
     """Quartile, percent rank and cumulative share of each resolved
-    complaint's resolution hours within its tenant and priority."""
+    complaint's resolution hours within its tenant and priority.
+
+    A (tenant, priority) group can hold a large share of all complaints,
+    so ranks are not taken with a window over the group: rows get their
+    position from a range-partitioned global sort (``group_row_number``),
+    and ties are resolved from the first and last position of each
+    (group, hours) value.
+    """
     cur = current_complaints(complaints).where(F.col("resolved_at").isNotNull())
     cur = with_code(cur, priorities, "priority_id", "priority_id", {"priority_code": "priority_code"})
     cur = cur.select(
         "complaint_id", "tenant_id", F.coalesce("priority_code", F.lit("UNKNOWN")).alias("priority_code"),
         hours_between("created_at", "resolved_at").alias("hours"),
     )
-    part = Window.partitionBy("tenant_id", "priority_code")
-    by_hours = part.orderBy("hours")
-    return cur.select(
+    keys = ["tenant_id", "priority_code"]
+    r = group_row_number(cur, keys, ["hours", "complaint_id"])
+    ties = r.groupBy(*keys, "hours").agg(F.min("_rn").alias("_lo"), F.max("_rn").alias("_hi"))
+    r = r.join(ties, [*keys, "hours"])
+    return r.select(
         "complaint_id", "tenant_id", "priority_code", "hours",
-        F.ntile(4).over(part.orderBy("hours", "complaint_id")).alias("quartile"),
-        F.percent_rank().over(by_hours).alias("pct_rank"),
-        F.cume_dist().over(by_hours).alias("cume"),
+        ntile_of(F.col("_rn"), F.col("_n"), 4).alias("quartile"),
+        F.when(F.col("_n") > 1, (F.col("_lo") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias("pct_rank"),
+        (F.col("_hi") / F.col("_n")).alias("cume"),
     )
 
 

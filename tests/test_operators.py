@@ -185,3 +185,25 @@ def test_audit_keys_and_replay(spark):
     r = audit_replay_state(_audit(spark, rows)).collect()[0]
     assert (r.current_status_id, r.assigned_team_id, r.priority_code, r.is_public_view) == ("s2", "tm", "7", "true")
     assert r.last_changed_at == T0 + dt.timedelta(hours=1)
+
+
+def test_group_row_number_spreads_a_hot_group(spark):
+    from tambon.operators.ranking import group_row_number, ntile_of
+
+    rng = random.Random(2)
+    rows = [("hot" if i % 5 else f"g{i % 3}", round(rng.random() * 100, 1), f"r{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, id string").repartition(6)
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    got = {r.id: (r._rn, r._n, r.q) for r in group_row_number(df, ["g"], ["v", "id"]).select(
+        "id", "_rn", "_n", ntile_of(F.col("_rn"), F.col("_n"), 4).alias("q")).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    by_group = {}
+    for g, v, i in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        by_group.setdefault(g, []).append(i)
+    for g, ids in by_group.items():
+        n = len(ids)
+        base, extra = divmod(n, 4)
+        sizes = [base + 1] * extra + [base] * (4 - extra)
+        tiles = [t + 1 for t, s in enumerate(sizes) for _ in range(s)]
+        for pos, i in enumerate(ids, start=1):
+            assert got[i] == (pos, n, tiles[pos - 1])
