@@ -129,9 +129,10 @@ def audit_trail_lookup(audit: DataFrame, entity_id: str | None = None) -> DataFr
     a = audit
     if entity_id is None:
         counts = audit.where(F.col("entity_id").isNotNull()).groupBy("entity_id").count()
-        top = counts.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("count"), "entity_id"))).where(
-            "_r = 1").select("entity_id")
-        a = audit.join(top, "entity_id", "left_semi")
+        # two global aggregates (partial per task), not a sort of all entities
+        most = counts.agg(F.max("count").alias("count"))
+        top = counts.join(F.broadcast(most), "count").agg(F.min("entity_id").alias("entity_id"))
+        a = audit.join(F.broadcast(top), "entity_id", "left_semi")
     else:
         a = audit.where(F.col("entity_id") == entity_id)
     w = Window.partitionBy("entity_id").orderBy("created_at", "audit_id")

@@ -216,7 +216,7 @@ def export_rows(complaints: DataFrame, statuses: DataFrame, categories: DataFram
 
     cur = current_complaints(complaints)
     if tenant_id is None:
-        cur = cur.join(busiest_tenant(cur), "tenant_id", "left_semi")
+        cur = cur.join(F.broadcast(busiest_tenant(cur)), "tenant_id", "left_semi")
     else:
         cur = cur.where(F.col("tenant_id") == tenant_id)
     cur = with_code(cur, statuses, "current_status_id", "status_id", {"status_code": "status_code"})

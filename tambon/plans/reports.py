@@ -492,9 +492,8 @@ def busiest_tenant(current: DataFrame) -> DataFrame:
     (ties to the smallest id); used to default a tenant parameter without
     bringing data to the driver."""
     counts = current.groupBy("tenant_id").count()
-    w = Window.orderBy(F.desc("count"), "tenant_id")
-    # one row per tenant: the window sees only the aggregated tenant list
-    return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("tenant_id")
+    most = counts.agg(F.max("count").alias("count"))
+    return counts.join(F.broadcast(most), "count").agg(F.min("tenant_id").alias("tenant_id"))
 
 
 def keyset_page(
@@ -508,7 +507,7 @@ def keyset_page(
     (created_at, complaint_id), newest first."""
     cur = current_complaints(complaints)
     if tenant_id is None:
-        cur = cur.join(busiest_tenant(cur), "tenant_id", "left_semi")
+        cur = cur.join(F.broadcast(busiest_tenant(cur)), "tenant_id", "left_semi")
     else:
         cur = cur.where(F.col("tenant_id") == tenant_id)
     cc = ts_lit(cursor_created_at)
