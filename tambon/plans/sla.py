@@ -35,29 +35,36 @@ SLA_COLUMNS = [
 ]
 
 
-def complaint_ends(current: DataFrame, logs: DataFrame, as_of: str) -> DataFrame:
-    """Per complaint: first ASSIGNED (response end) and the resolution end.
-
-    Only log rows between the complaint's creation and ``as_of`` count.
-    ``logs`` must already be cleaned (one row per id, ``action`` column).
+def with_ends(current: DataFrame, logs: DataFrame, as_of: str) -> DataFrame:
+    """Each row of ``current`` (one per complaint, with ``created_at``) plus
+    its first ASSIGNED (``response_end``) and its resolution end: the first
+    RESOLVE or CLOSE after the latest REOPEN. Only log rows between the
+    complaint's creation and ``as_of`` count; ``logs`` is the raw log.
+
+    One left join of the complaint rows with their log rows, shuffled by
+    complaint_id once; the reopen window and the aggregation reuse that
+    partitioning (grouping by every column of ``current`` is grouping by
+    complaint_id, since it is unique there).
     """
-    created = current.select("complaint_id", F.col("created_at").alias("_created"))
-    valid = logs.join(created, "complaint_id").where(
-        (F.col("action_datetime") >= F.col("_created")) & (F.col("action_datetime") <= ts_lit(as_of))
-    )
-    last_reopen = F.max(F.when(F.col("action") == "REOPEN", F.col("action_datetime"))).over(
-        Window.partitionBy("complaint_id")
-    )
-    valid = valid.withColumn("_last_reopen", last_reopen)
-    is_end = F.col("action").isin("RESOLVE", "CLOSE") & (
-        F.col("_last_reopen").isNull() | (F.col("action_datetime") > F.col("_last_reopen"))
+    lg = clean_logs(logs).select("complaint_id", "action", "action_datetime")
+    x = current.join(lg, "complaint_id", "left")
+    t = F.col("action_datetime")
+    valid = (t >= F.col("created_at")) & (t <= ts_lit(as_of))
+    last_reopen = F.max(F.when(valid & (F.col("action") == "REOPEN"), t)).over(Window.partitionBy("complaint_id"))
+    x = x.withColumn("_last_reopen", last_reopen)
+    is_end = valid & F.col("action").isin("RESOLVE", "CLOSE") & (
+        F.col("_last_reopen").isNull() | (t > F.col("_last_reopen"))
     )
-    return valid.groupBy("complaint_id").agg(
-        F.min(F.when(F.col("action") == "ASSIGNED", F.col("action_datetime"))).alias("response_end"),
-        F.min(F.when(is_end, F.col("action_datetime"))).alias("resolution_end"),
+    return x.groupBy(*current.columns).agg(
+        F.min(F.when(valid & (F.col("action") == "ASSIGNED"), t)).alias("response_end"),
+        F.min(F.when(is_end, t)).alias("resolution_end"),
     )
 
 
+def _priority_targets(priorities: DataFrame) -> DataFrame:
+    return priorities.select("priority_id", "priority_code", "sla_response_time_min", "sla_resolution_time_min")
+
+
 def sla_tracking(
     complaints: DataFrame, logs: DataFrame, priorities: DataFrame, as_of: str = EXTRACT_TIME
 ) -> DataFrame:
@@ -68,12 +75,8 @@ def sla_tracking(
     """
     cur = current_complaints(complaints).where(F.col("created_at") < ts_lit(as_of))
     cur = cur.select("complaint_id", "tenant_id", "priority_id", "created_at")
-    prio = priorities.select(
-        "priority_id", "priority_code", "sla_response_time_min", "sla_resolution_time_min"
-    )
-    cur = cur.join(prio, "priority_id")
-    ends = complaint_ends(cur, clean_logs(logs), as_of)
-    rows = cur.join(ends, "complaint_id", "left").select(
+    cur = cur.join(_priority_targets(priorities), "priority_id")
+    rows = with_ends(cur, logs, as_of).select(
         "complaint_id",
         "tenant_id",
         F.col("priority_code").alias("sla_name"),
@@ -99,6 +102,28 @@ def sla_tracking(
     return judge(rows, as_of)
 
 
+def with_breach_flag(current: DataFrame, logs: DataFrame, priorities: DataFrame,
+                     as_of: str = EXTRACT_TIME) -> DataFrame:
+    """Each current complaint row plus ``sla_breached``: whether any of its
+    SLA rows at ``as_of`` is breached (false without a known priority, a
+    target or when created at or after ``as_of``). Complaint rows and logs
+    are joined once, so summaries need no second pass over complaints."""
+    now = ts_lit(as_of)
+    x = with_ends(current.join(_priority_targets(priorities), "priority_id", "left"), logs, as_of)
+
+    def breached(target: str, end: str) -> F.Column:
+        due = F.timestamp_add("MINUTE", F.col(target), F.col("created_at"))
+        late = F.when(F.col(end).isNotNull(), F.col(end) > due).otherwise(now > due)
+        return F.col(target).isNotNull() & late
+
+    flag = (F.col("created_at") < now) & (
+        breached("sla_response_time_min", "response_end") | breached("sla_resolution_time_min", "resolution_end")
+    )
+    return x.withColumn("sla_breached", F.coalesce(flag, F.lit(False))).drop(
+        "priority_code", "sla_response_time_min", "sla_resolution_time_min", "response_end", "resolution_end"
+    )
+
+
 def judge(rows: DataFrame, as_of: str) -> DataFrame:
     """Due time, elapsed minutes, breach flag and status of SLA rows that
     carry start_time, target_minutes and end_time (null if not ended)."""

@@ -26,7 +26,7 @@ from tambon.plans.common import (
     trimmed_district,
     with_code,
 )
-from tambon.plans.sla import breached_complaints, sla_rows_sql, sla_tracking
+from tambon.plans.sla import sla_rows_sql, sla_tracking, with_breach_flag
 from tambon.sources.tables import Tables
 
 DAILY_MEASURES = [
@@ -59,11 +59,11 @@ def daily_complaint_summary(
 
 
 def _daily_summary_of_current(cur, complaints, logs, priorities, statuses, channels, as_of):
-    cur = cur.select("complaint_id", "tenant_id", "created_at", "resolved_at", "current_status_id", "channel_id")
+    cur = cur.select("complaint_id", "tenant_id", "priority_id", "created_at", "resolved_at", "current_status_id",
+                     "channel_id")
+    cur = with_breach_flag(cur, logs, priorities, as_of)
     cur = with_code(cur, statuses, "current_status_id", "status_id", {"status_code": "status_code"})
     cur = with_code(cur, channels, "channel_id", "channel_id", {"channel_code": "channel_code"})
-    breached = breached_complaints(complaints, logs, priorities, as_of).withColumn("_breached", F.lit(True))
-    cur = cur.join(breached, "complaint_id", "left")
     code = F.col("status_code")
     return (
         cur.groupBy("tenant_id", F.to_date("created_at").alias("summary_date"))
@@ -73,7 +73,7 @@ def _daily_summary_of_current(cur, complaints, logs, priorities, statuses, chann
             int_count(code.isin("IN_PROGRESS", "PAUSED")).alias("in_progress_cases"),
             int_count(code == "RESOLVED").alias("resolved_cases"),
             int_count(code == "CLOSED").alias("closed_cases"),
-            int_count(F.col("_breached").isNotNull()).alias("sla_breached_cases"),
+            int_count(F.col("sla_breached")).alias("sla_breached_cases"),
             avg_hours_2dp("created_at", "resolved_at").alias("avg_resolution_hours"),
             int_count(F.col("channel_code") == "LINE_LIFF").alias("line_liff_cases"),
         )
@@ -123,20 +123,19 @@ def area_summary(
     """Per (tenant_id, summary_date, district, province): totals, open
     cases, SLA breaches and risk = 0.6 breach share + 0.4 open share."""
     cur = current_complaints(complaints).select(
-        "complaint_id", "tenant_id", "created_at", "district", "province", "current_status_id"
+        "complaint_id", "tenant_id", "priority_id", "created_at", "district", "province", "current_status_id"
     )
+    cur = with_breach_flag(cur, logs, priorities, as_of)
     cur = cur.withColumn("district", trimmed_district()).withColumn(
         "province", F.coalesce(F.col("province"), F.lit(DEFAULT_PROVINCE))
     )
     cur = with_code(cur, statuses, "current_status_id", "status_id", {"status_code": "status_code"})
-    breached = breached_complaints(complaints, logs, priorities, as_of).withColumn("_breached", F.lit(True))
-    cur = cur.join(breached, "complaint_id", "left")
     agg = cur.groupBy(
         "tenant_id", F.to_date("created_at").alias("summary_date"), "district", "province"
     ).agg(
         F.count("*").cast("int").alias("total_cases"),
         int_count(F.col("status_code").isin(*OPEN_CODES)).alias("open_cases"),
-        int_count(F.col("_breached").isNotNull()).alias("sla_breach_cases"),
+        int_count(F.col("sla_breached")).alias("sla_breach_cases"),
     )
     # weights in hundredths keep the score an exact ratio of integers
     wb, wo = round(breach_weight * 100), round(open_weight * 100)
