@@ -348,3 +348,27 @@ def run_business_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return business_minutes(t.complaints, t.channels)
 
+
+
+BUSINESS_MINUTES_SQL = """
+WITH cur AS (SELECT * FROM complaints QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY updated_at DESC) = 1),
+ch AS (SELECT channel_id, channel_code, json_extract_string(config, '$.operating_hours.start') AS hs,
+              json_extract_string(config, '$.operating_hours.end') AS he,
+              CAST(json_extract(config, '$.operating_hours.days') AS INTEGER[]) AS days
+       FROM channels WHERE json_extract(config, '$.operating_hours.start') IS NOT NULL
+         AND json_extract(config, '$.operating_hours.end') IS NOT NULL
+         AND json_extract(config, '$.operating_hours.days') IS NOT NULL),
+c AS (SELECT cur.complaint_id, ch.channel_code, cur.created_at, cur.resolved_at, ch.hs, ch.he, ch.days
+      FROM cur JOIN ch ON cur.channel_id = ch.channel_id
+      WHERE cur.resolved_at IS NOT NULL AND cur.resolved_at >= cur.created_at),
+d AS (SELECT c.*, CAST(g AS DATE) AS day
+      FROM c, unnest(generate_series(CAST(created_at AS DATE), CAST(resolved_at AS DATE), INTERVAL 1 DAY)) AS u(g)),
+o AS (SELECT complaint_id,
+             greatest(0, epoch_us(least(day + CAST(he AS TIME), resolved_at))
+                         - epoch_us(greatest(day + CAST(hs AS TIME), created_at))) AS us
+      FROM d WHERE list_contains(days, isodow(day)))
+SELECT c.complaint_id, c.channel_code,
+       CAST(round(coalesce((SELECT sum(us) FROM o WHERE o.complaint_id = c.complaint_id), 0) / 60000000.0, 2)
+            AS DECIMAL(12,2)) AS business_minutes,
+       CAST(round((epoch_us(c.resolved_at) - epoch_us(c.created_at)) / 60000000.0, 2) AS DECIMAL(12,2)) AS elapsed_minutes
+FROM c"""

@@ -605,3 +605,26 @@ t AS (
 SELECT table_name, b AS rows_before, CAST(d AS BIGINT) AS rows_deleted, CAST(n AS BIGINT) AS rows_nulled,
        b - d AS rows_after FROM t"""
 
+
+
+def _lookup_load_sql() -> str:
+    parts = []
+    for table in LOOKUP_TABLES:
+        idc, code = first_column(table), LOOKUP_CODE[table]
+        extra = "false"
+        if table == "subcategories":
+            extra = ("NOT EXISTS (SELECT 1 FROM categories k WHERE k.category_id = x.category_id "
+                     "AND k.tenant_id = x.tenant_id)")
+        if table == "teams":
+            extra = ("x.parent_team_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM teams p "
+                     "WHERE p.team_id = x.parent_team_id AND p.tenant_id = x.tenant_id)")
+        rejected = (f"(count(*) OVER (PARTITION BY {idc}) > 1 OR ({code} IS NOT NULL AND "
+                    f"count(*) OVER (PARTITION BY tenant_id, {code}) > 1) OR {extra})")
+        parts.append(
+            f"SELECT '{table}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE r) AS rows_rejected, "
+            f"count(*) FILTER (WHERE NOT r) AS rows_written FROM (SELECT {rejected} AS r FROM {table} x)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_LOOKUP_TABLES_SQL = _lookup_load_sql()
