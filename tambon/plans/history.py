@@ -78,6 +78,23 @@ def merge_into_current(spark: SparkSession, table_path: str, changes: DataFrame,
         "partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(table_path)
 
 
+def touch_updated_at(old: DataFrame, new: DataFrame, key: str, as_of: str,
+                     compare: list[str] | None = None) -> DataFrame:
+    """New versions of rows with ``updated_at`` set to ``as_of`` where any
+    compared column changed (null-safe) or the row is new, and kept from the
+    old version where nothing changed, as an update trigger would."""
+    cols = [c for c in new.columns if c != "updated_at"]
+    compare = compare or [c for c in cols if c != key]
+    o = old.select(key, *[F.col(c).alias(f"_o_{c}") for c in compare], F.col("updated_at").alias("_o_updated_at"))
+    j = new.join(o, key, "left")
+    same = F.lit(True)
+    for c in compare:
+        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    unchanged = F.col("_o_updated_at").isNotNull() & same
+    stamped = F.when(unchanged, F.col("_o_updated_at")).otherwise(ts_lit(as_of))
+    return j.select(*cols, stamped.alias("updated_at"))
+
+
 # ------------------------------------------------------------ snapshot diff
 
 DIFF_COLUMNS = ("current_status_id", "assigned_team_id", "assigned_user_id", "category_id", "subcategory_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tambon.functions.numeric import ratio_half_up
 from tambon.functions.time import ts_lit
+from tambon.operators.writers import write_partitions
 from tambon.plans.common import (
     CURRENT_COMPLAINTS_SQL,
     DEFAULT_PROVINCE,
@@ -80,6 +81,12 @@ def _daily_summary_of_current(cur, complaints, logs, priorities, statuses, chann
     )
 
 
+def write_summary(summary: DataFrame, path: str) -> None:
+    """Store a summary partitioned by summary_date, replacing only the dates
+    it holds, so a re-run of some dates leaves one row per key."""
+    write_partitions(summary, path, "summary_date")
+
+
 def run_daily_complaint_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return daily_complaint_summary(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambon.functions.time import month_start, ts_lit
+from tambon.operators.writers import write_partitions
 from tambon.plans.common import (
     CLEAN_LOGS_SQL,
     CURRENT_COMPLAINTS_SQL,
@@ -74,9 +75,7 @@ def write_ingested(valid: DataFrame, quarantine: DataFrame, out_dir: str) -> Non
     """Write valid rows partitioned by action_date and the quarantine beside
     them. Dynamic partition overwrite makes a re-run over the same input
     replace the same dates instead of adding rows."""
-    valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "action_date"
-    ).parquet(f"{out_dir}/workflow_logs")
+    write_partitions(valid, f"{out_dir}/workflow_logs", "action_date")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/workflow_logs_quarantine")
 
 
