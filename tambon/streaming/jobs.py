@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tambon.plans.common import normalised_action, with_code
+from tambon.session import materialize
 from tambon.plans.workflow import validate_logs, _valid_columns
 from tambon.plans.api import clean_requests
 from tambon.sources.schemas import API_LOGS, COMPLAINTS, WORKFLOW_LOGS
@@ -266,7 +267,8 @@ def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str, buc
         touched = rows.select("key_bucket").distinct()
         keep = old.join(F.broadcast(touched), "key_bucket", "left_semi").join(rows.select(key), key, "left_anti")
         rows = keep.unionByName(rows)
-    overwrite_partitions(rows.checkpoint(), path, "key_bucket")
+    # written once to the checkpoint folder before it replaces the buckets it read
+    overwrite_partitions(materialize(rows, "upsert"), path, "key_bucket")
 
 
 def read_case_state(spark: SparkSession, out_dir: str) -> DataFrame:
