@@ -510,20 +510,47 @@ def read_sla(spark: SparkSession, out_dir: str) -> DataFrame:
 def api_sessions_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpoint: str, gap_minutes: int = 30,
                         trigger_once: bool = True):
     """Client sessions (``gap_minutes`` of inactivity) kept in
-    ``out_dir/sessions``. Requests go to a ledger keyed by address bucket;
-    a batch re-sessionises only the addresses it touched, so a late request
-    joins or bridges the sessions it belongs to."""
+    ``out_dir/sessions``. Requests go to a ledger keyed by address bucket.
+    A batch re-sessionises, per touched address, only the span its rows can
+    affect: from the earliest new request (or the start of a stored session
+    within the gap of it) to the latest (or the end of such a session).
+    Sessions outside the span are more than the gap away and cannot change,
+    so a late request joins or bridges just the sessions next to it."""
     from tambon.plans.api import api_sessionize
 
     ledger = f"{out_dir}/session_ledger"
+    path = f"{out_dir}/sessions"
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("ip_address").isNotNull()).withColumn("key_bucket", _bucket("ip_address"))
         new = append_new(rows, ledger, ["log_id"], "key_bucket")
-        touched = _touched_rows(spark, ledger, new, "ip_address")
-        sessions = api_sessionize(touched, gap_minutes).select(
-            "ip_address", "session_start", "session_end", "requests", "errors")
-        upsert_by_key(spark, sessions, f"{out_dir}/sessions", "ip_address")
+        span = new.groupBy("ip_address", "key_bucket").agg(
+            F.min("request_time").alias("_lo"), F.max("request_time").alias("_hi"))
+        old = read_or_none(spark, path)
+        if old is not None:
+            near = old.join(span, ["ip_address", "key_bucket"]).where(
+                (F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
+            widen = near.groupBy("ip_address", "key_bucket").agg(
+                F.min("session_start").alias("_s"), F.max("session_end").alias("_e"))
+            span = span.join(widen, ["ip_address", "key_bucket"], "left").select(
+                "ip_address", "key_bucket",
+                F.least("_lo", F.coalesce("_s", "_lo")).alias("_lo"), F.greatest("_hi", F.coalesce("_e", "_hi")).alias("_hi"))
+        span = materialize(span, "session-spans")
+        buckets = span.select("key_bucket").distinct()
+        in_span = ledger_rows(spark, ledger, buckets, "key_bucket").join(span, ["ip_address", "key_bucket"]).where(
+            F.col("request_time").between(F.col("_lo"), F.col("_hi")))
+        fresh = api_sessionize(in_span, gap_minutes).select(
+            "ip_address", "session_start", "session_end", "requests", "errors"
+        ).withColumn("key_bucket", _bucket("ip_address"))
+        if old is not None:
+            keep = old.join(F.broadcast(buckets), "key_bucket", "left_semi").join(
+                span, ["ip_address", "key_bucket"], "left").where(
+                F.col("_lo").isNull() | (F.col("session_end") < F.col("_lo")) | (F.col("session_start") > F.col("_hi"))
+            ).select(*fresh.columns)
+            fresh = keep.unionByName(fresh)
+        # touched buckets are rewritten from a copy, never while being read
+        overwrite_partitions(materialize(fresh, "sessions"), path, "key_bucket")
 
     return run_stream(file_stream(spark, src_dir, API_LOGS), handle, checkpoint, trigger_once)
 
