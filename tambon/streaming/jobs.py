@@ -569,6 +569,36 @@ SELECT ip_address, min(request_time) AS session_start, max(request_time) AS sess
 FROM s GROUP BY ip_address, session_no"""
 
 
+def late_rows_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpoint: str, delay_hours: float = 6.0,
+                     trigger_once: bool = True):
+    """Deliver every workflow row once to ``out_dir/workflow_logs`` and keep
+    the rows that arrive more than ``delay_hours`` behind the high mark of
+    earlier arrivals apart in ``out_dir/late_rows``. The high mark carries
+    over between micro-batches (``out_dir/high_mark``); inside a batch the
+    arrival order is the read order of its files."""
+    from tambon.streaming.late import arrival_order, late_rows
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        b = materialize(arrival_order(batch), "late-batch")
+        mark = read_or_none(spark, f"{out_dir}/high_mark")
+        prev = None if mark is None else mark.agg(F.max("high_mark")).first()[0]
+        seen = read_or_none(spark, f"{out_dir}/workflow_logs")
+        if seen is not None:  # repeated deliveries are neither new nor late
+            b = b.join(seen.select("workflow_log_id"), "workflow_log_id", "left_anti")
+        late = late_rows(b, delay_hours, initial_high=prev)
+        append_new(late.withColumn("log_date", F.to_date("action_datetime")), f"{out_dir}/late_rows",
+                   ["workflow_log_id"], "log_date")
+        append_new(b.drop("_seq").withColumn("log_date", F.to_date("action_datetime")),
+                   f"{out_dir}/workflow_logs", ["workflow_log_id"], "log_date")
+        top = b.agg(F.max("action_datetime")).first()[0]
+        new_mark = max([m for m in (prev, top) if m is not None], default=None)
+        if new_mark is not None:
+            spark.createDataFrame([(new_mark,)], "high_mark timestamp_ntz").write.mode("overwrite").parquet(
+                f"{out_dir}/high_mark")
+
+    return run_stream(file_stream(spark, src_dir, WORKFLOW_LOGS), handle, checkpoint, trigger_once)
+
+
 def run_stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late workflow rows of the feed in file order (6-hour allowance)."""
     from tambon.sources.tables import Tables

@@ -23,11 +23,13 @@ def arrival_order(df: DataFrame, name: str = "_seq") -> DataFrame:
 
 def late_rows(
     df: DataFrame, delay_hours: float = 6.0, id_col: str = "workflow_log_id", ts: str = "action_datetime",
-    seq: str = "_seq",
+    seq: str = "_seq", initial_high=None,
 ) -> DataFrame:
     """Rows (first arrival per id) later than ``delay_hours`` behind the
     high mark of the rows that arrived before them, with the high mark and
-    the lateness in minutes. ``df`` must carry the arrival order in ``seq``."""
+    the lateness in minutes. ``df`` must carry the arrival order in ``seq``;
+    ``initial_high`` is the high mark of everything that arrived earlier
+    (for a stream, the previous micro-batches)."""
     first = df.withColumn("_r", F.row_number().over(Window.partitionBy(id_col).orderBy(seq))).where("_r = 1")
     first = first.withColumn("_split", F.shiftright(F.col(seq), 33))
     split_max = first.groupBy("_split").agg(F.max(ts).alias("_m"))
@@ -36,7 +38,7 @@ def late_rows(
     split_max = split_max.withColumn("_prev", F.max("_m").over(before)).select("_split", "_prev")
     inside = Window.partitionBy("_split").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     x = first.withColumn("_run", F.max(ts).over(inside)).join(F.broadcast(split_max), "_split")
-    high = F.greatest(F.col("_run"), F.col("_prev"))
+    high = F.greatest(F.col("_run"), F.col("_prev"), F.lit(initial_high).cast("timestamp_ntz"))
     x = x.withColumn("high_mark", high)
     late = x.where(F.col(ts) < F.timestamp_add("MICROSECOND", F.lit(int(-delay_hours * 3_600_000_000)), F.col("high_mark")))
     return late.select(id_col, ts, "high_mark", minutes_between(ts, "high_mark", 12, 2).alias("lateness_minutes"))

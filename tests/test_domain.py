@@ -9,6 +9,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tambon.plans.documents import business_minutes
 from tambon.plans.history import complaints_upsert, export_csv, merge_into_current, read_export
@@ -166,3 +167,27 @@ def test_stream_restart_and_redelivery(spark):
     jobs.log_dedup_stream(spark, src, out, ckpt)  # nothing new: no change
     ids = sorted(r.workflow_log_id for r in jobs.read_dedup_result(spark, out).collect())
     assert ids == ["L0", "L1", "L2", "L3", "L4", "L9"]
+
+
+def test_late_rows_stream_matches_batch(spark):
+    from tambon.streaming.late import late_rows
+
+    base = tempfile.mkdtemp(prefix="run-")
+    src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
+    h = dt.timedelta(hours=1)
+    files = [
+        [log("A1", "a", "SUBMIT", T0), log("A2", "a", "ASSIGNED", T0 + 10 * h)],
+        [log("B1", "b", "SUBMIT", T0 + 2 * h), log("B2", "b", "CLOSE", T0 + 20 * h)],  # B1 is late
+        [log("A1", "a", "SUBMIT", T0), log("C1", "c", "SUBMIT", T0 + 13 * h)],  # repeat and a late row
+    ]
+    rows = []
+    for i, f in enumerate(files):
+        spark.createDataFrame(f, WORKFLOW_LOGS).coalesce(1).write.parquet(f"{src}/f{i}")
+        jobs.late_rows_stream(spark, src, out, ckpt)
+        rows += [r + ((i << 33) | k,) for k, r in enumerate(f)]
+    with_seq = StructType(WORKFLOW_LOGS.fields + [StructField("_seq", LongType())])
+    ordered = spark.createDataFrame(rows, with_seq)
+    expected = {(r.workflow_log_id, r.high_mark) for r in late_rows(ordered).collect()}
+    got = {(r.workflow_log_id, r.high_mark) for r in spark.read.parquet(f"{out}/late_rows").collect()}
+    assert got == expected == {("B1", T0 + 10 * h), ("C1", T0 + 20 * h)}
+    assert spark.read.parquet(f"{out}/workflow_logs").count() == 5
