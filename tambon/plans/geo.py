@@ -3,13 +3,12 @@ category filed close together in space and time, and the clusters they
 form.
 
 Pairs are found with a grid-blocked equi-join, never a cross product:
-points are placed on a 3-D grid over the unit sphere (cell side = the
-radius as a chord) and on a time grid (cell = the time window). Two
-reports within the radius and window always lie in the same or
-neighbouring cells, so one side is replicated into its 3x3x3x3
-neighbourhood and joined to the other side's own cell, then verified
-exactly with the haversine distance. Cell occupancy is bounded by how
-many reports fall within one radius and one window, not by the data size.
+points are placed on a 3-D grid over the sphere and on a time grid. Two
+reports within the radius and window lie in the same or neighbouring
+cells, so one side is replicated into the neighbouring cells it is close
+to and joined to the other side's own cell, then verified exactly with the
+haversine distance. Cell occupancy is bounded by how many reports fall
+within a few radii and windows, not by the data size.
 
 Clusters are connected components computed by iterated min-label
 propagation with pointer jumping, checkpointed every round to cut lineage.
@@ -37,42 +36,59 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return 2 * radius * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def _cells(df: DataFrame, radius_m: float, window_hours: float) -> DataFrame:
+AXES = ("x", "y", "z", "t")
+
+
+def _coords(df: DataFrame) -> DataFrame:
+    """Metric 3-D position on the sphere (metres) and time (hours)."""
     lat, lon = F.radians(F.col("latitude").cast("double")), F.radians(F.col("longitude").cast("double"))
-    side = radius_m  # a chord is never longer than its arc
-    x = F.cos(lat) * F.cos(lon) * EARTH_RADIUS_M
-    y = F.cos(lat) * F.sin(lon) * EARTH_RADIUS_M
-    z = F.sin(lat) * EARTH_RADIUS_M
-    t = F.unix_micros(F.col("created_at").cast("timestamp")) / (window_hours * 3_600_000_000)
     return df.select(
         "*",
-        F.floor(x / side).alias("_cx"), F.floor(y / side).alias("_cy"), F.floor(z / side).alias("_cz"),
-        F.floor(t).alias("_ct"),
+        (F.cos(lat) * F.cos(lon) * EARTH_RADIUS_M).alias("_x"),
+        (F.cos(lat) * F.sin(lon) * EARTH_RADIUS_M).alias("_y"),
+        (F.sin(lat) * EARTH_RADIUS_M).alias("_z"),
+        (F.unix_micros(F.col("created_at").cast("timestamp")) / 3_600_000_000.0).alias("_t"),
     )
 
 
 def duplicate_reports_nearby(complaints: DataFrame, radius_m: float = 200.0, window_hours: float = 48.0) -> DataFrame:
     """Pairs (a < b) of current complaints of the same tenant and category
-    within ``radius_m`` metres and ``window_hours`` hours."""
+    within ``radius_m`` metres and ``window_hours`` hours.
+
+    Cells are twice the reach on every axis (space: the radius as a chord,
+    which never exceeds the arc; time: the window). A report is replicated
+    into a neighbouring cell only along the axes where it lies within reach
+    of that cell's border, so each report goes to 2^4 = 16 cells on average
+    instead of all 81 neighbours, and any two reports within reach still
+    meet in one cell of the report that stays home.
+    """
     cur = current_complaints(complaints).where(F.col("category_id").isNotNull() & valid_coordinates()).select(
         "complaint_id", "tenant_id", "category_id", "latitude", "longitude", "created_at"
     )
-    c = _cells(cur, radius_m, window_hours)
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    near = c.select(
-        F.col("complaint_id").alias("b_id"), "tenant_id", "category_id",
-        F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"), F.col("created_at").alias("b_at"),
-        "_cx", "_cy", "_cz", "_ct",
-    )
-    # replicate into the 81 neighbouring cells, one axis at a time
-    for name in ("_cx", "_cy", "_cz", "_ct"):
-        near = near.withColumn("_d", F.explode(offsets)).withColumn(name, F.col(name) + F.col("_d")).drop("_d")
+    reach = {"x": radius_m, "y": radius_m, "z": radius_m, "t": window_hours}
+    c = _coords(cur)
+    for a in AXES:
+        c = c.withColumn(f"_c{a}", F.floor(F.col(f"_{a}") / (2 * reach[a])))
     own = c.select(
         F.col("complaint_id").alias("a_id"), "tenant_id", "category_id",
         F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"), F.col("created_at").alias("a_at"),
-        "_cx", "_cy", "_cz", "_ct",
+        *[f"_c{a}" for a in AXES],
+    )
+    near = c
+    for a in AXES:
+        side = 2 * reach[a]
+        low_gap = F.col(f"_{a}") - F.col(f"_c{a}") * side
+        high_gap = (F.col(f"_c{a}") + 1) * side - F.col(f"_{a}")
+        steps = F.array_compact(F.array(
+            F.when(low_gap <= reach[a], F.lit(-1)), F.lit(0), F.when(high_gap <= reach[a], F.lit(1))))
+        near = near.withColumn("_d", F.explode(steps)).withColumn(f"_c{a}", F.col(f"_c{a}") + F.col("_d")).drop("_d")
+    near = near.select(
+        F.col("complaint_id").alias("b_id"), "tenant_id", "category_id",
+        F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"), F.col("created_at").alias("b_at"),
+        *[f"_c{a}" for a in AXES],
     )
-    j = own.join(near, ["tenant_id", "category_id", "_cx", "_cy", "_cz", "_ct"]).where(F.col("a_id") < F.col("b_id"))
+    keys = ["tenant_id", "category_id"] + [f"_c{a}" for a in AXES]
+    j = own.join(near, keys).where(F.col("a_id") < F.col("b_id"))
     dist = haversine_m(F.col("a_lat").cast("double"), F.col("a_lon").cast("double"),
                        F.col("b_lat").cast("double"), F.col("b_lon").cast("double"))
     hours = F.abs(F.timestamp_diff("MICROSECOND", F.col("a_at"), F.col("b_at"))) / 3_600_000_000.0

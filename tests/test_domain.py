@@ -191,3 +191,39 @@ def test_late_rows_stream_matches_batch(spark):
     got = {(r.workflow_log_id, r.high_mark) for r in spark.read.parquet(f"{out}/late_rows").collect()}
     assert got == expected == {("B1", T0 + 10 * h), ("C1", T0 + 20 * h)}
     assert spark.read.parquet(f"{out}/workflow_logs").count() == 5
+
+
+def test_nearby_pairs_against_all_pairs(spark):
+    import itertools
+    import math
+    import random
+    from decimal import Decimal
+
+    from tambon.plans.geo import duplicate_reports_nearby
+
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        lat = 13.75 + rng.random() * 0.01   # a dense district: many reports within metres
+        lon = 100.5 + rng.random() * 0.01
+        at = T0 + dt.timedelta(hours=rng.random() * 150)
+        rows.append(complaint(f"p{i:03d}", at, category_id=f"k{i % 2}",
+                              latitude=Decimal(f"{lat:.7f}"), longitude=Decimal(f"{lon:.7f}")))
+    got = {(r.complaint_a, r.complaint_b) for r in
+           duplicate_reports_nearby(spark.createDataFrame(rows, COMPLAINTS)).collect()}
+    idx = {f.name: i for i, f in enumerate(COMPLAINTS.fields)}
+
+    def dist(a, b):
+        p1, p2 = math.radians(float(a[idx["latitude"]])), math.radians(float(b[idx["latitude"]]))
+        dl = math.radians(float(b[idx["longitude"]]) - float(a[idx["longitude"]]))
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6_371_008.8 * math.asin(math.sqrt(min(1.0, h)))
+
+    expected = set()
+    for a, b in itertools.combinations(sorted(rows), 2):
+        if a[idx["category_id"]] != b[idx["category_id"]]:
+            continue
+        hours = abs((a[idx["created_at"]] - b[idx["created_at"]]).total_seconds()) / 3600
+        if hours <= 48 and dist(a, b) <= 200:
+            expected.add((a[0], b[0]))
+    assert expected and got == expected
