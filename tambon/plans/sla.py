@@ -446,3 +446,51 @@ SELECT s.tenant_id, c.assigned_team_id AS team_id, t.team_code, CAST(date_trunc(
        count(DISTINCT s.complaint_id) AS complaints
 FROM sla_j s JOIN cur c ON s.complaint_id = c.complaint_id LEFT JOIN teams t ON c.assigned_team_id = t.team_id
 WHERE s.is_breached GROUP BY 1, 2, 3, 4"""
+
+
+def channel_response_times(
+    complaints: DataFrame, logs: DataFrame, channels: DataFrame, as_of: str = EXTRACT_TIME
+) -> DataFrame:
+    """First-response times per tenant, intake channel ('NONE' when the
+    channel is null or unknown) and month of creation: complaints, those
+    assigned by ``as_of``, and the exact median and 90th percentile of the
+    minutes from creation to the first assignment."""
+    from tambon.functions.time import month_start
+    from tambon.plans.common import with_code
+
+    cur = current_complaints(complaints).where(F.col("created_at") < ts_lit(as_of)).select(
+        "complaint_id", "tenant_id", "channel_id", "created_at")
+    x = with_ends(cur, logs, as_of)
+    x = with_code(x, channels, "channel_id", "channel_id", {"channel_code": "channel_code"})
+    minutes = F.timestamp_diff("SECOND", F.col("created_at"), F.col("response_end")) / 60.0
+    return x.groupBy(
+        "tenant_id", F.coalesce("channel_code", F.lit("NONE")).alias("channel_code"),
+        month_start("created_at").alias("month"),
+    ).agg(
+        F.count("*").alias("complaints"),
+        F.count("response_end").alias("responded"),
+        F.percentile(minutes, 0.5).alias("median_response_minutes"),
+        F.percentile(minutes, 0.9).alias("p90_response_minutes"),
+    )
+
+
+def run_channel_response_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return channel_response_times(t.complaints, t.workflow_logs, t.channels)
+
+
+CHANNEL_RESPONSE_TIMES_SQL = "WITH " + CURRENT_COMPLAINTS_SQL + "," + CLEAN_LOGS_SQL + """,
+c AS (SELECT complaint_id, tenant_id, channel_id, created_at FROM cur
+      WHERE created_at < TIMESTAMP '2026-07-01 00:00:00'),
+r AS (SELECT c.complaint_id, min(l.action_datetime) AS response_end
+      FROM c JOIN lg l ON l.complaint_id = c.complaint_id
+      WHERE l.action = 'ASSIGNED' AND l.action_datetime >= c.created_at
+        AND l.action_datetime <= TIMESTAMP '2026-07-01 00:00:00'
+      GROUP BY 1),
+x AS (SELECT c.*, r.response_end, (epoch(r.response_end) - epoch(c.created_at)) / 60.0 AS m
+      FROM c LEFT JOIN r ON c.complaint_id = r.complaint_id)
+SELECT x.tenant_id, coalesce(h.channel_code, 'NONE') AS channel_code,
+       CAST(date_trunc('month', x.created_at) AS DATE) AS month, count(*) AS complaints,
+       count(x.response_end) AS responded, quantile_cont(m, 0.5) AS median_response_minutes,
+       quantile_cont(m, 0.9) AS p90_response_minutes
+FROM x LEFT JOIN channels h ON x.channel_id = h.channel_id GROUP BY 1, 2, 3"""
