@@ -754,3 +754,29 @@ SELECT complaint_no, tenant_id, category_id, district, created_at, current_statu
        regexp_replace(regexp_replace(detail, '[^\\s@]+@[^\\s@]+\\.[^\\s@]+', '[email]', 'g'),
                       '0(?:[- ]?[0-9]){8,9}', '[phone]', 'g') AS detail_public
 FROM cur WHERE is_public_view"""
+
+
+def weekday_hour_heatmap(complaints: DataFrame) -> DataFrame:
+    """New complaints per tenant, ISO weekday (1 = Monday) and hour of day
+    (local city time), with each cell's share of the tenant's complaints:
+    when citizens report, for staffing the intake desks."""
+    cur = current_complaints(complaints).select("tenant_id", "created_at")
+    cells = cur.groupBy(
+        "tenant_id",
+        (F.weekday(F.to_date("created_at")) + 1).alias("iso_weekday"),
+        F.hour("created_at").alias("hour"),
+    ).agg(F.count("*").alias("complaints"))
+    share = F.col("complaints") / F.sum("complaints").over(Window.partitionBy("tenant_id"))
+    return cells.withColumn("share", share)
+
+
+def run_weekday_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekday_hour_heatmap(Tables(spark, base_dir).complaints)
+
+
+WEEKDAY_HOUR_HEATMAP_SQL = "WITH " + CURRENT_COMPLAINTS_SQL + """,
+c AS (SELECT tenant_id, isodow(created_at) AS iso_weekday, hour(created_at) AS hour, count(*) AS complaints
+      FROM cur GROUP BY 1, 2, 3)
+SELECT tenant_id, CAST(iso_weekday AS INTEGER) AS iso_weekday, CAST(hour AS INTEGER) AS hour, complaints,
+       complaints / sum(complaints) OVER (PARTITION BY tenant_id) AS share
+FROM c"""
