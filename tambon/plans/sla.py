@@ -494,3 +494,74 @@ SELECT x.tenant_id, coalesce(h.channel_code, 'NONE') AS channel_code,
        count(x.response_end) AS responded, quantile_cont(m, 0.5) AS median_response_minutes,
        quantile_cont(m, 0.9) AS p90_response_minutes
 FROM x LEFT JOIN channels h ON x.channel_id = h.channel_id GROUP BY 1, 2, 3"""
+
+
+def sla_pause_adjusted(
+    complaints: DataFrame, logs: DataFrame, priorities: DataFrame, statuses: DataFrame, as_of: str = EXTRACT_TIME
+) -> DataFrame:
+    """SLA rows with the time spent in PAUSED taken out: the minutes each
+    row's clock ran while the complaint's status was PAUSED (status
+    intervals from consecutive log rows, clipped to the row's start and its
+    end or ``as_of``), the elapsed minutes without them and the status they
+    give (BREACHED above the target, else ON_TIME when ended or PENDING)."""
+    from tambon.plans.common import with_code
+
+    now = ts_lit(as_of)
+    sla = sla_tracking(complaints, logs, priorities, as_of).select(
+        "complaint_id", "tenant_id", "sla_type", "target_minutes", "start_time", "elapsed_minutes", "end_time")
+    lg = clean_logs(logs).where(F.col("action_datetime") <= now).select(
+        "complaint_id", "workflow_log_id", "action_datetime", "to_status_id")
+    w = Window.partitionBy("complaint_id").orderBy("action_datetime", "workflow_log_id")
+    lg = lg.withColumn("_until", F.coalesce(F.lead("action_datetime").over(w), now))
+    lg = with_code(lg, statuses, "to_status_id", "status_id", {"status_code": "_code"})
+    paused = lg.where(F.col("_code") == "PAUSED").select(
+        "complaint_id", F.col("action_datetime").alias("_from"), "_until")
+    stop = F.coalesce(F.col("end_time"), now)
+    j = sla.join(paused, "complaint_id", "left")
+    overlap = F.greatest(
+        F.timestamp_diff("MICROSECOND", F.greatest("_from", "start_time"), F.least("_until", stop)), F.lit(0))
+    per = j.groupBy("complaint_id", "tenant_id", "sla_type", "target_minutes", "start_time", "elapsed_minutes",
+                    "end_time").agg(F.coalesce(F.sum(overlap), F.lit(0)).alias("_paused_us"))
+    run_us = F.timestamp_diff("MICROSECOND", F.col("start_time"), stop) - F.col("_paused_us")
+    limit_us = F.col("target_minutes").cast("long") * 60_000_000
+    status = F.when(run_us > limit_us, "BREACHED").when(F.col("end_time").isNotNull(), "ON_TIME").otherwise("PENDING")
+
+    def to_min(us: F.Column) -> F.Column:
+        return (us.cast("decimal(38,0)") / F.lit(60_000_000)).cast("decimal(10,2)")
+
+    return per.select(
+        "complaint_id", "tenant_id", "sla_type", "target_minutes", "elapsed_minutes",
+        to_min(F.col("_paused_us")).alias("paused_minutes"),
+        F.when(F.col("end_time").isNotNull(), to_min(run_us)).alias("adjusted_minutes"),
+        status.alias("adjusted_status"),
+    )
+
+
+def run_sla_pause_adjusted(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return sla_pause_adjusted(t.complaints, t.workflow_logs, t.priority_levels, t.status_master)
+
+
+SLA_PAUSE_ADJUSTED_SQL = sla_rows_sql() + """,
+iv AS (
+    SELECT complaint_id, action_datetime AS f, to_status_id,
+           coalesce(lead(action_datetime) OVER (PARTITION BY complaint_id ORDER BY action_datetime, workflow_log_id),
+                    TIMESTAMP '2026-07-01 00:00:00') AS u
+    FROM lg WHERE action_datetime <= TIMESTAMP '2026-07-01 00:00:00'
+),
+p AS (SELECT iv.* FROM iv JOIN status_master s ON iv.to_status_id = s.status_id WHERE s.status_code = 'PAUSED'),
+x AS (
+    SELECT j.complaint_id, j.tenant_id, j.sla_type, j.target_minutes, j.elapsed_minutes, j.start_time, j.end_time,
+           coalesce(sum(greatest(0, epoch_us(least(p.u, coalesce(j.end_time, TIMESTAMP '2026-07-01 00:00:00')))
+                                    - epoch_us(greatest(p.f, j.start_time)))), 0) AS pus
+    FROM sla_j j LEFT JOIN p ON j.complaint_id = p.complaint_id
+    GROUP BY 1, 2, 3, 4, 5, 6, 7
+),
+y AS (SELECT *, epoch_us(coalesce(end_time, TIMESTAMP '2026-07-01 00:00:00')) - epoch_us(start_time) - pus AS run_us
+      FROM x)
+SELECT complaint_id, tenant_id, sla_type, target_minutes, elapsed_minutes,
+       CAST(round(pus / 60000000.0, 2) AS DECIMAL(10,2)) AS paused_minutes,
+       CASE WHEN end_time IS NOT NULL THEN CAST(round(run_us / 60000000.0, 2) AS DECIMAL(10,2)) END AS adjusted_minutes,
+       CASE WHEN run_us > CAST(target_minutes AS BIGINT) * 60000000 THEN 'BREACHED'
+            WHEN end_time IS NOT NULL THEN 'ON_TIME' ELSE 'PENDING' END AS adjusted_status
+FROM y"""
