@@ -7,7 +7,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tambon.functions.keys import uuid_key
 from tambon.operators.writers import write_partitions
