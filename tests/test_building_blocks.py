@@ -60,3 +60,51 @@ def test_write_partitions_replaces_only_given_dates(spark):
                      path, "summary_date")
     got = sorted((r.summary_date, r.n) for r in spark.read.parquet(path).collect())
     assert got == [(d1, 1), (d2, 5)]
+
+
+def test_hooks_run_user_code_per_batch_and_group(spark):
+    import pandas as pd
+
+    from tambon.operators.hooks import group_apply_hook, score_batch_hook
+
+    df = spark.createDataFrame([(f"c{i}", "t1" if i % 2 else "t2", i) for i in range(50)], "id string, t string, v int")
+
+    def scorer(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"id": pdf["id"], "score": pdf["v"] * 2.0})
+
+    scored = {r.id: r.score for r in score_batch_hook(df.repartition(4), scorer, "id string, score double").collect()}
+    assert scored == {f"c{i}": i * 2.0 for i in range(50)}
+
+    def rule(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"t": [pdf["t"].iloc[0]], "top": [int(pdf["v"].max())], "rows": [len(pdf)]})
+
+    got = {r.t: (r.top, r.rows) for r in group_apply_hook(df, ["t"], rule, "t string, top int, rows long").collect()}
+    assert got == {"t1": (49, 25), "t2": (48, 25)}
+
+
+def test_writers_round_trip(spark, small_dir):
+    from tambon.plans import quality, text, workflow
+    from tambon.sources.schemas import LOOKUP_TABLES
+    from tambon.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="run-")
+    valid, bad = workflow.workflow_log_ingest(t.workflow_logs, t.complaints)
+    workflow.write_ingested(valid, bad, out)
+    workflow.write_ingested(valid, bad, out)  # a re-run adds nothing
+    assert spark.read.parquet(f"{out}/workflow_logs").count() == valid.count()
+    assert (spark.read.parquet(f"{out}/workflow_logs").count()
+            + spark.read.parquet(f"{out}/workflow_logs_quarantine").count()
+            == t.workflow_logs.select("workflow_log_id").distinct().count())
+    index = text.inverted_index(t.complaints)
+    text.write_inverted_index(index, f"{out}/index", buckets=8)
+    assert spark.read.parquet(f"{out}/index").drop("term_bucket").count() == index.count()
+    lookups = {n: t[n] for n in LOOKUP_TABLES}
+    quality.publish_lookup_tables(lookups, f"{out}/lookups")
+    assert spark.read.parquet(f"{out}/lookups/teams").count() == t.teams.count()
+    names = ("complaints", "workflow_logs", "complaint_feedback", "ai_analysis", "audit_logs")
+    tables = {n: t[n] for n in names}
+    quality.write_purged(tables, f"{out}/purged")
+    report = {r.table_name: r.rows_after for r in quality.retention_purge(tables).collect()}
+    for n in names:
+        assert spark.read.parquet(f"{out}/purged/{n}").count() == report[n]
