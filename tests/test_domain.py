@@ -227,3 +227,20 @@ def test_nearby_pairs_against_all_pairs(spark):
         if hours <= 48 and dist(a, b) <= 200:
             expected.add((a[0], b[0]))
     assert expected and got == expected
+
+
+def test_daily_counts_stream_counts_late_and_repeated_rows_once(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
+    d = dt.timedelta(days=1)
+    batches = [
+        [log("A", "a", "SUBMIT", T0), log("B", "b", "SUBMIT", T0 + d)],
+        [log("A", "a", "SUBMIT", T0), log("C", "c", "submit ", T0 - 5 * d)],  # a repeat and a row days late
+        [log("D", "d", "CLOSE", T0)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, WORKFLOW_LOGS).write.parquet(f"{src}/b{i}")
+        jobs.daily_action_counts_stream(spark, src, None, out, ckpt)
+    got = {(r.day, r.action): r.actions for r in jobs.read_action_counts(spark, out, with_tenant=False).collect()}
+    day = T0.date()
+    assert got == {(day, "SUBMIT"): 1, (day + d, "SUBMIT"): 1, (day - 5 * d, "SUBMIT"): 1, (day, "CLOSE"): 1}
