@@ -1,0 +1 @@
+"""The jobs, one module per area; each has DataFrame functions and run_* wrappers."""
