@@ -32,7 +32,10 @@ def spark():
         shuffle_partitions=4,
         extra_conf={"spark.ui.showConsoleProgress": "false"},
     )
-    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tambon-test-ckpt-"))
+    sc = s.sparkContext
+    # use the session's checkpoint folder when it names one; a scratch one otherwise
+    if not sc.getConf().get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tambon-test-ckpt-"))
     yield s
     s.stop()
 

@@ -108,3 +108,14 @@ def test_writers_round_trip(spark, small_dir):
     report = {r.table_name: r.rows_after for r in quality.retention_purge(tables).collect()}
     for n in names:
         assert spark.read.parquet(f"{out}/purged/{n}").count() == report[n]
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from tambon.session import checkpoint_dir, materialize
+
+    folder = checkpoint_dir(spark)
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    assert folder == (named or spark.sparkContext.getCheckpointDir())
+    df = materialize(spark.range(10), "probe")
+    assert df.count() == 10
+    assert all(folder.replace("file:", "") in f for f in df.inputFiles())
