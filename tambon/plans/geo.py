@@ -19,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tambon.operators.components import connected_components
 from tambon.plans.common import current_complaints
 from tambon.plans.reports import valid_coordinates
-from tambon.session import checkpoint_dir
 from tambon.sources.tables import Tables
 
 EARTH_RADIUS_M = 6_371_008.8
@@ -119,37 +119,6 @@ p AS (SELECT a.complaint_id AS complaint_a, b.complaint_id AS complaint_b,
 SELECT * FROM p WHERE distance_m <= 200 AND hours_apart <= 48"""
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest member id) of every vertex of an
-    undirected edge list, by min-label propagation with pointer jumping.
-
-    Each round is two joins and an aggregation; the labels are
-    checkpointed to the session's checkpoint folder every round so the
-    plan does not grow, and a restarted executor recomputes one round at
-    most. Rounds stop when no label changes (one count per round).
-    """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "id")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # neighbours' labels
-        nb = e.join(labels, e.v == labels.id).select(F.col("u").alias("id"), F.col("label"))
-        prop = nb.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        # pointer jumping: adopt the label of your label
-        lj = prop.alias("a").join(prop.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        )
-        new = lj.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def duplicate_report_groups(complaints: DataFrame, radius_m: float = 200.0, window_hours: float = 48.0) -> DataFrame:
     """Clusters of likely duplicate reports: connected components of the
     nearby-duplicate pairs; every complaint in a component of two or more

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,11 +44,6 @@ def build_session(
     return spark
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone; results depend on it."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -71,11 +67,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession):
+    """Within the block, Spark deletes a query's shuffle files when it ends, so
+    a job of many written steps needs the disk of its largest step only."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def materialize(df, name: str):
     """Write ``df`` once as parquet under the checkpoint folder and read it
     back: the result is computed a single time, later branches read the
     files, and the lineage is cut (a lost executor does not replay the
     upstream plan)."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    with shuffle_files_removed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,7 +16,7 @@ from tambon.operators.sessions import gap_sessions
 from tambon.operators.similarity import jaccard_self_join
 from tambon.plans.access import tree_closure
 from tambon.plans.documents import audit_json_diff, audit_json_keys, audit_replay_state
-from tambon.plans.geo import connected_components
+from tambon.operators.components import connected_components
 from tambon.streaming.late import late_rows
 
 T0 = dt.datetime(2026, 1, 5, 8, 0, 0)
