@@ -78,7 +78,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
         marked = own.select("doc_id", "text_hash", F.explode(_let(words(F.col("text")), lambda w: F.array_distinct(fingerprints(w, n)))).alias("mark"))
         hits = materialize(marked.join(marks, "mark").groupBy("doc_id", "text_hash").agg(F.collect_set("mark").alias("marks")), "document-marks")
-        near = own.alias("d").join(hits.alias("h"), F.expr("d.doc_id <=> h.doc_id and d.text_hash = h.text_hash")).select("d.*", "marks")
+        near = own.alias("d").join(hits.hint("merge").alias("h"), F.expr("d.doc_id <=> h.doc_id and d.text_hash = h.text_hash")).select("d.*", "marks")
 
         opened = near.dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text_hash", F.explode(_let(words(F.col("text")), lambda w: _marked_windows(w, n))).alias("x"))
         exact = opened.select("doc_id", "text_hash", "x.start", "x.passage").join(passages, "passage")
@@ -105,7 +105,8 @@ def judge(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = contamination(docs, benchmark).toDF("_id", "_hash", "n_hit", "items")
     rows = docs.drop("n_words", "n_hit", "items", "contaminated")
     keyed = rows.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long"))
-    joined = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    hashed = keyed.withColumn("_text_hash", F.xxhash64("text"))
+    joined = hashed.join(found, F.expr("doc_id <=> _id and _text_hash = _hash"), "left")
     return joined.select(
         *keyed.columns, F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))

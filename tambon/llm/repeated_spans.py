@@ -107,7 +107,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     sources = paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("source_id"))
     traced = materialize(paths.join(sources, ["anchor", "path"]).select("doc_id", "first", "count", "source_id"), "traced-paths")
     first_seen = traced.filter("source_id = doc_id").groupBy("doc_id").agg(F.collect_list("first").alias("open"))
-    opened = texts.join(first_seen, "doc_id")
+    opened = texts.join(first_seen.hint("merge"), "doc_id")
     edges = materialize(opened.mapInArrow(_edges, "doc_id long, anchor long, edge long, first int"), "edges")
     owners = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).filter("source_id < last")
     branches = edges.join(owners, ["anchor", "edge"]).filter("source_id < doc_id")
@@ -144,7 +144,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                     [batch.column("doc_id"), pa.array(n), pa.array(removed), pa.array(kept)], names=["doc_id", "n_words", "n_removed", "kept"]
                 )
 
-    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(materialize(spans, "spans"), "doc_id", "left")
+    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(materialize(spans, "spans").hint("merge"), "doc_id", "left")
     return joined.select("doc_id", "text", "firsts", "counts").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 
 
