@@ -173,7 +173,7 @@ def group_near_duplicates(docs: DataFrame, percent: int, text: str = "text", key
     scored = families.join(degree, "id")
     hubs = scored.groupBy("label").agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("hub"))
     placed = families.join(hubs, "label").select("id", F.col("label").alias("family"), "hub")
-    members = materialize(texts.join(placed, "id").dropDuplicates(["id"]), "families")
+    members = materialize(texts.join(placed.hint("merge"), "id").dropDuplicates(["id"]), "families")
     to_hub = materialize(_compare(members.withColumn("held", F.col("id") == F.col("hub")), percent), "hub-links")
     linked = to_hub.select(F.col("a").alias("id"), F.lit(True).alias("linked"))
     rest = members.join(linked, "id", "left").withColumn("held", F.col("linked").isNull() & (F.col("id") != F.col("hub"))).filter("id != hub")
