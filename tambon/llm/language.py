@@ -27,7 +27,7 @@ from tambon.llm.batches import with_text_columns
 from tambon.llm.texts import buffers, chunks
 
 UNDETERMINED = "und"
-#: A text that no language codes in fewer bits a byte than raw bytes take is in none of them.
+#: A byte that no context has seen is a uniform choice of 256.
 RAW_BITS = 8.0
 
 
@@ -186,8 +186,9 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that `docs` is labelled with; `lang`
-    becomes the identified one. Texts without letters and texts that no
-    language codes shorter than raw bytes are rejected."""
+    becomes the identified one. Null texts and texts without letters are in
+    none and go. Short texts, capitals and mark-up code badly in every language,
+    so a long code is no reason to reject a text."""
     trees = fit(docs.select("text", F.col("lang").alias("label")))
-    known = identify(docs, trees).filter((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < RAW_BITS))
+    known = identify(docs, trees).filter(F.col("lang_pred") != UNDETERMINED)
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
