@@ -19,7 +19,8 @@ def ratio_half_up(num: Column, den: Column, scale: int, precision: int) -> Colum
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
     two_p = F.lit(2 * 10**scale).cast("decimal(38,0)")
-    q = F.floor((F.abs(n) * two_p + d) / (F.lit(2).cast("decimal(38,0)") * d))
+    doubled, twice = F.abs(n) * two_p + d, F.lit(2).cast("decimal(38,0)") * d
+    q = F.floor((doubled - doubled % twice) / twice)  # an exact quotient, so nothing is rounded before
     signed = F.when(n < 0, -q).otherwise(q)
     value = signed.cast("decimal(38,0)") / F.lit(10**scale).cast("decimal(38,0)")
     return F.when(d != 0, value.cast(f"decimal({precision},{scale})"))

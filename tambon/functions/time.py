@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tambon.functions.numeric import ratio_half_up
+
 
 def ts_lit(value: str | dt.datetime) -> Column:
     """A zone-free timestamp literal, e.g. ``ts_lit('2026-07-01 00:00:00')``."""
@@ -26,8 +28,12 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def minutes_between(start: Column | str, end: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """end - start in minutes as decimal(precision, scale), rounded half up."""
-    micros = micros_between(start, end).cast("decimal(20,0)")
-    return (micros / F.lit(60_000_000)).cast(f"decimal({precision},{scale})")
+    return micros_as_minutes(micros_between(start, end), precision, scale)
+
+
+def micros_as_minutes(micros: Column, precision: int = 12, scale: int = 2) -> Column:
+    """Microseconds as minutes in decimal(precision, scale), rounded half up once."""
+    return ratio_half_up(micros, F.lit(60_000_000), scale, precision)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -9,4 +9,5 @@ def write_partitions(df: DataFrame, path: str, part_col: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds (dynamic
     partition overwrite), e.g. the summary dates a run recomputed; the other
     dates stay untouched and a re-run of the same dates changes nothing."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
+    spread = df.hint("rebalance", part_col)  # few files a partition, and large partitions over several tasks
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)

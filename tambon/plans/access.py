@@ -17,19 +17,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tambon.functions.time import ts_lit
 from tambon.plans.common import OPEN_CODES, clean_logs, current_complaints, with_code
-from tambon.session import checkpoint_dir
+from tambon.session import checkpoint_dir, materialize
 from tambon.sources.tables import Tables
 
 
 # ------------------------------------------------------------- team closure
 
 
-def tree_closure(nodes: DataFrame, id_col: str, parent_col: str, max_depth: int = 64) -> DataFrame:
+def tree_closure(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """All (ancestor_id, node_id, depth) pairs of a parent-pointer tree,
     depth 0 included. A parent missing from ``nodes`` ends the chain; a
     cycle stops at the first repeated node. Each round extends every path
-    by one parent with an equi-join; rounds stop when no path grows, and
+    by one parent with an equi-join; rounds go on until no path grows, and
     the frontier is checkpointed so lineage stays short on deep trees."""
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -40,7 +41,7 @@ def tree_closure(nodes: DataFrame, id_col: str, parent_col: str, max_depth: int
                         F.array(F.col(id_col)).alias("_path"))
     result = [base]
     frontier = base
-    for _ in range(max_depth):
+    while True:
         step = frontier.join(edges, frontier.ancestor_id == edges._child).where(
             ~F.array_contains("_path", F.col("_parent"))
         ).select(
@@ -216,3 +217,30 @@ def separation_of_duty_conflicts(grants: DataFrame, pairs=CONFLICTING_PERMISSION
 
 def run_separation_of_duty_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return separation_of_duty_conflicts(role_grants(Tables(spark, base_dir).workflow_logs))
+
+
+# ------------------------------------------------------------- admin grants
+
+#: Ids of the core permissions start so.
+CORE_PERMISSION = "bb000001-"
+
+
+def admin_role_grants(role_permissions: DataFrame, granted_at: str = "2024-06-01 08:00:00") -> DataFrame:
+    """All grants after every ADMIN role was given every core permission.
+
+    Rows without a role only name a permission. Grants that exist keep their
+    own time, so a second run on the result adds nothing. Permissions are a
+    small fixed table; their ids are the only values that come to the driver.
+    """
+    held = role_permissions.where("role_id is not null").groupBy("role_id", "permission_id").agg(F.min("created_at").alias("created_at"))
+    core = role_permissions.where(F.col("permission_id").startswith(CORE_PERMISSION)).select("permission_id").distinct()
+    ids = sorted(r["permission_id"] for r in core.collect())
+    admins = role_permissions.where("role_code = 'ADMIN' and role_id is not null").select("role_id").distinct()
+    wanted = admins.select("role_id", F.explode(F.array(*map(F.lit, ids)).cast("array<string>")).alias("permission_id"))
+    missing = wanted.join(held, ["role_id", "permission_id"], "left_anti").withColumn("created_at", ts_lit(granted_at))
+    return held.withColumn("is_new", F.lit(False)).unionByName(missing.withColumn("is_new", F.lit(True)))
+
+
+def run_admin_role_grants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the completed grants and reads them back."""
+    return materialize(admin_role_grants(spark.read.parquet(f"{base_dir}/role_permissions.parquet")), "role-grants")

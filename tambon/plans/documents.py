@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tambon.functions.time import micros_as_minutes
 from tambon.plans.common import current_complaints
 from tambon.sources.tables import Tables
 
@@ -38,8 +39,10 @@ def json_type(v: Column) -> Column:
 
 
 def canonical_json(v: Column) -> Column:
-    """Compact JSON text of a variant with object keys sorted."""
-    return F.to_json(v)
+    """Compact JSON text of a variant with object keys sorted; a number that is
+    whole has no fraction, so 1e2 and 100 are the same."""
+    text = F.to_json(v)
+    return F.when(json_type(v) == "number", F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
 
 
 # ------------------------------------------------------------------- audit
@@ -339,8 +342,8 @@ def business_minutes(complaints: DataFrame, channels: DataFrame) -> DataFrame:
     total = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("resolved_at"))
     return out.select(
         "complaint_id", "channel_code",
-        (F.col("_biz").cast("decimal(38,0)") / F.lit(60_000_000)).cast("decimal(12,2)").alias("business_minutes"),
-        (total.cast("decimal(38,0)") / F.lit(60_000_000)).cast("decimal(12,2)").alias("elapsed_minutes"),
+        micros_as_minutes(F.col("_biz")).alias("business_minutes"),
+        micros_as_minutes(total).alias("elapsed_minutes"),
     )
 
 

@@ -65,8 +65,8 @@ def merge_into_current(spark: SparkSession, table_path: str, changes: DataFrame,
     except AnalysisException:
         target = None  # first load: no current table yet
     if target is not None:
-        touched = changes.select("key_bucket").distinct()
-        target = target.join(touched, "key_bucket", "left_semi")
+        touched = [r["key_bucket"] for r in changes.select("key_bucket").distinct().collect()]  # at most `buckets`
+        target = target.where(F.col("key_bucket").isin(touched))
         merged = complaints_upsert(target.drop("key_bucket"), changes.drop("key_bucket"))
     else:
         merged = complaints_upsert(None, changes.drop("key_bucket"))
@@ -74,7 +74,7 @@ def merge_into_current(spark: SparkSession, table_path: str, changes: DataFrame,
     # materialise before overwriting the buckets it was read from
     staged = scratch_path(spark, "complaints-merge")
     merged.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).repartition("key_bucket").write.mode("overwrite").option(
+    spark.read.parquet(staged).hint("rebalance", "key_bucket").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(table_path)
 
 
@@ -161,9 +161,9 @@ NEW_COMPLAINT_COLUMNS = ("additional_detail", "location_deatails")
 def complaints_to_current_layout(old: DataFrame) -> DataFrame:
     """Complaint rows of the earlier layout (with ``title``, without
     additional_detail and location_deatails, district optional) in the
-    current layout. The title is kept in additional_detail (cut to its
-    100-character limit); a missing district becomes 'UNKNOWN'."""
-    out = old.withColumn("additional_detail", F.substring(F.col("title"), 1, 100)).withColumn(
+    current layout. The whole title is kept in additional_detail, where the
+    length check reports long ones; a missing district becomes 'UNKNOWN'."""
+    out = old.withColumn("additional_detail", F.col("title")).withColumn(
         "location_deatails", F.lit(None).cast("string")
     ).withColumn("district", F.coalesce(F.col("district"), F.lit("UNKNOWN")))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in COMPLAINTS.fields])

@@ -1,23 +1,35 @@
-"""Notification and attachment reports over the system's notification,
-template and file tables.
-
-These tables are not part of the current extract, so no run wrapper reads
-them from a data folder; the jobs take the DataFrames directly:
-
-- ``notifications``: notification_id, tenant_id, complaint_id, user_id,
-  channel, notification_type, template_code, data (JSON object text),
-  is_read, send_status, sent_at, read_at, created_at
-- ``templates``: tenant_id, template_code, channel, body (text with
-  ``{name}`` placeholders)
-- ``files``: file_id, complaint_id, tenant_id, file_type, mime_type,
-  file_size, uploaded_by, created_at
+"""Notification and attachment reports.
+
+The extract keeps a complaint's notifications and files as lists in
+``complaint_records``; ``record_notifications`` and ``record_files`` open them
+to one row each, with the tenant of the complaint (null if it was deleted).
+Templates are not extracted, so ``render_templates`` takes them as a DataFrame:
+tenant_id, template_code, channel, body (text with ``{name}`` placeholders).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tambon.plans.common import current_complaints
+from tambon.sources.tables import Tables
+
+
+def _opened(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
+    records = spark.read.parquet(f"{base_dir}/complaint_records.parquet")
+    rows = records.select("complaint_id", F.explode(column).alias("x")).select("complaint_id", "x.*")
+    tenants = current_complaints(Tables(spark, base_dir).complaints).select("complaint_id", "tenant_id")
+    return rows.join(tenants, "complaint_id", "left")
+
+
+def record_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _opened(spark, base_dir, "notifications")
+
+
+def record_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _opened(spark, base_dir, "files")
+
 
 def notification_funnel(notifications: DataFrame, keys=("channel", "notification_type")) -> DataFrame:
     """Per channel and type: created, sent, read, the read share of sent
@@ -35,6 +47,10 @@ def notification_funnel(notifications: DataFrame, keys=("channel", "notification
     return agg.withColumn("read_rate", F.when(F.col("sent") > 0, F.col("read") / F.col("sent")))
 
 
+def run_notification_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return notification_funnel(record_notifications(spark, base_dir))
+
+
 def unread_notifications(notifications: DataFrame, n: int = 20) -> DataFrame:
     """Each user's newest ``n`` unread notifications (ties: greater id),
     for the inbox; the limit is per user and planned as a window group
@@ -46,6 +62,10 @@ def unread_notifications(notifications: DataFrame, n: int = 20) -> DataFrame:
         "user_id", F.col("pos").cast("int"), "notification_id", "complaint_id", "notification_type", "created_at")
 
 
+def run_unread_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unread_notifications(record_notifications(spark, base_dir))
+
+
 def render_templates(notifications: DataFrame, templates: DataFrame) -> DataFrame:
     """Message text of each notification: its template's body with every
     ``{name}`` replaced by the value of ``name`` in the notification's data
@@ -79,3 +99,7 @@ def storage_by_type(files: DataFrame, top_owners: int = 3) -> DataFrame:
                     lambda x: F.struct(x["uploaded_by"].alias("uploaded_by"), x["owner_bytes"].alias("bytes")))
         .alias("largest_owners"))
     return per_type.join(top, ["tenant_id", "file_type"], "left")
+
+
+def run_file_storage_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return storage_by_type(record_files(spark, base_dir))

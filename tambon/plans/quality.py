@@ -386,9 +386,9 @@ QUALIFY row_number() OVER (PARTITION BY complaint_id, feedback_round ORDER BY su
 
 # ---------------------------------------------------------------- formats
 
-COLOR_PATTERN = r"^#[0-9A-Fa-f]{6}$"
-IPV4_PATTERN = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"
-IPV6_PATTERN = r"^[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*$"
+COLOR_PATTERN = r"^#[0-9A-Fa-f]{6}\z"
+IPV4_PATTERN = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
+IPV6_PATTERN = r"^[0-9A-Fa-f:.]*:[0-9A-Fa-f:.]*\z"
 
 
 def valid_ipv4(col: F.Column) -> F.Column:

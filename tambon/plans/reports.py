@@ -725,9 +725,10 @@ SELECT complaint_no, tenant_id, district, created_at, sha256('share-2026' || use
 
 
 # A phone number: 0 then 8 or 9 more digits, optionally split by single
-# hyphens or spaces. A mail address: non-blank local part, @, dotted domain.
+# hyphens or spaces. A mail address: a run without blanks in which an @ is
+# followed by a dotted domain; text joined to it by further @ goes with it.
 PHONE_PATTERN = r"0(?:[- ]?[0-9]){8,9}"
-EMAIL_PATTERN = r"[^\s@]+@[^\s@]+\.[^\s@]+"
+EMAIL_PATTERN = r"[^\s@]*(?:@[^\s@]+)*@[^\s@]+\.[^\s@]+(?:@[^\s@]+)*"
 
 
 def mask_contacts(col: F.Column) -> F.Column:
@@ -751,7 +752,7 @@ def run_public_complaints_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 PUBLIC_COMPLAINTS_FEED_SQL = "WITH " + CURRENT_COMPLAINTS_SQL + """
 SELECT complaint_no, tenant_id, category_id, district, created_at, current_status_id,
-       regexp_replace(regexp_replace(detail, '[^\\s@]+@[^\\s@]+\\.[^\\s@]+', '[email]', 'g'),
+       regexp_replace(regexp_replace(detail, '[^\\s@]*(?:@[^\\s@]+)*@[^\\s@]+\\.[^\\s@]+(?:@[^\\s@]+)*', '[email]', 'g'),
                       '0(?:[- ]?[0-9]){8,9}', '[phone]', 'g') AS detail_public
 FROM cur WHERE is_public_view"""
 

@@ -80,8 +80,8 @@ def inverted_index(complaints: DataFrame) -> DataFrame:
 def write_inverted_index(index: DataFrame, path: str, buckets: int = 64) -> None:
     """Write the index hash-bucketed by term (``term_bucket`` partitions),
     sorted by term inside each file, so a lookup reads one bucket."""
-    index.withColumn("term_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets))).repartition(
-        "term_bucket"
+    index.withColumn("term_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets))).hint(
+        "rebalance", "term_bucket"
     ).sortWithinPartitions("term", "complaint_id").write.mode("overwrite").partitionBy("term_bucket").parquet(path)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tambon.functions.time import month_start, ts_lit
+from tambon.functions.time import micros_as_minutes, month_start, ts_lit
 from tambon.operators.writers import write_partitions
 from tambon.plans.common import (
     CLEAN_LOGS_SQL,
@@ -106,9 +106,9 @@ def status_dwell(logs: DataFrame, statuses: DataFrame, as_of: str = EXTRACT_TIME
     nxt = F.lead("action_datetime").over(_per_complaint())
     lg = lg.withColumn("_until", F.coalesce(nxt, now))
     lg = with_code(lg, statuses, "to_status_id", "status_id", {"status_code": "status_code"})
-    micros = F.timestamp_diff("MICROSECOND", F.col("action_datetime"), F.col("_until")).cast("decimal(38,0)")
+    micros = F.timestamp_diff("MICROSECOND", F.col("action_datetime"), F.col("_until"))
     return lg.groupBy("complaint_id", "status_code").agg(
-        (F.sum(micros) / F.lit(60_000_000)).cast("decimal(12,2)").alias("minutes"),
+        micros_as_minutes(F.sum(micros)).alias("minutes"),
         F.count("*").alias("visits"),
     )
 
