@@ -97,10 +97,19 @@ def _dictionary(size: int, samples: list[bytes]) -> bytes:
         return b"".join(samples)[:size]
 
 
-def fit(labelled: DataFrame, sample: int = 1500) -> CompressionJudge:
+def draw(labels: DataFrame, sample: int = 1500) -> tuple[DataFrame, dict[int, int]]:
+    """About `sample` rows of each class of `labels` (`doc_id`, `toxic`), drawn by
+    a hash of the id, and the number of rows that each class has."""
+    totals = {r["toxic"]: r["n"] for r in labels.filter("toxic is not null").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = F.when(F.col("toxic") == 1, sample / totals.get(1, 1)).otherwise(sample / totals.get(0, 1))
+    return labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000), totals
+
+
+def fit(labelled: DataFrame, sample: int = 1500, totals: dict[int, int] | None = None) -> CompressionJudge:
     """A judge from `text` and `toxic` (0 or 1) of `labelled`, by about `sample`
     rows of each class drawn by a hash of the text. Half of them train the
-    dictionaries, the other half the scores."""
+    dictionaries, the other half the scores. `totals` has the true size of each
+    class where `labelled` is itself a sample."""
     rows = labelled.filter("text is not null and toxic is not null").select("text", "toxic")
     rows = rows.withColumn("h", F.pmod(F.xxhash64("text"), F.lit(1_000_000)))
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -119,7 +128,8 @@ def fit(labelled: DataFrame, sample: int = 1500) -> CompressionJudge:
     savings = np.array([judge.largest_saving(t) for _, _, t in rest], np.int64)
     labels = np.array([y for _, y, _ in rest])
     # Classes were drawn at different rates; weights restore their true shares.
-    weights = np.where(labels == 1, max(1, sizes[1] / sample), max(1, sizes[0] / sample))
+    totals = totals or sizes
+    weights = np.where(labels == 1, totals[1] / min(sample, sizes[1]), totals[0] / min(sample, sizes[0]))
     above = [(weights * (labels == 1))[savings >= s].sum() / (weights[savings >= s].sum() + 1) for s in range(MOST_SAVED + 1)]
     judge.scores = np.maximum.accumulate(above).clip(0, 1).tolist()
     return judge
@@ -144,5 +154,6 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").filter(~held_out)
-    judge = fit(docs.join(labels, "doc_id"))
+    drawn, totals = draw(labels)
+    judge = fit(docs.join(F.broadcast(drawn), "doc_id"), totals=totals)
     return score(docs.withColumn("held_out", held_out), judge, keep=["doc_id", "held_out"])
