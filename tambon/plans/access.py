@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambon.functions.time import ts_lit
-from tambon.plans.common import OPEN_CODES, clean_logs, current_complaints, with_code
+from tambon.plans.common import KNOWN_ACTIONS, OPEN_CODES, clean_logs, current_complaints, with_code
 from tambon.session import checkpoint_dir, materialize
 from tambon.sources.tables import Tables
 
@@ -113,26 +113,44 @@ def role_grants(logs: DataFrame) -> DataFrame:
                      F.concat(F.lit("workflow:"), F.col("action")).alias("permission_code")).distinct()
 
 
-def row_level_visibility(complaints: DataFrame, teams: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Non-public current complaints each staff user may see through their
-    team's subtree (a team sees the complaints of the teams below it) or
-    their team's department, within their own tenant. Public complaints are visible to every user of the
-    tenant and are not repeated per user. ``via`` names the team that grants
-    the access."""
+def visibility_grants(teams: DataFrame, memberships: DataFrame) -> DataFrame:
+    """What each staff user may see, as (user_id, tenant_id, team_id,
+    via_team): complaints of the teams below their own and of teams of the
+    same department, within their tenant. A null ``team_id`` stands for the
+    tenant's public complaints. ``via_team`` is the membership behind it."""
     closure = tree_closure(teams, "team_id", "parent_team_id")
-    team_tenant = teams.select("team_id", F.col("tenant_id").alias("_team_tenant"))
-    member = memberships.join(team_tenant, "team_id").select("user_id", F.col("team_id").alias("via_team"),
-                                                             F.col("_team_tenant").alias("tenant_id"))
-    reach = member.join(closure.select(F.col("ancestor_id").alias("via_team"), "team_id"), "via_team")
-    # teams of the same department as one of the user's teams
+    member = memberships.join(teams.select("team_id", "tenant_id"), "team_id").select(
+        "user_id", F.col("team_id").alias("via_team"), "tenant_id")
+    below = member.join(closure.select(F.col("ancestor_id").alias("via_team"), "team_id"), "via_team")
     dept = teams.where(F.col("department_id").isNotNull()).select("team_id", "department_id")
     same_dept = member.join(dept.select(F.col("team_id").alias("via_team"), "department_id"), "via_team").join(
-        dept, "department_id").select("user_id", "via_team", "tenant_id", "team_id")
-    reach = reach.unionByName(same_dept)
-    cur = current_complaints(complaints).where(~F.col("is_public_view")).select(
-        "complaint_id", "tenant_id", F.col("assigned_team_id").alias("team_id"))
-    seen = reach.join(cur, ["team_id", "tenant_id"])
-    return seen.groupBy("user_id", "tenant_id", "complaint_id").agg(F.min("via_team").alias("via_team"))
+        dept, "department_id").drop("department_id")
+    public = member.withColumn("team_id", F.lit(None).cast("string"))
+    own_tenant = below.unionByName(same_dept).join(teams.select("team_id", "tenant_id"), ["team_id", "tenant_id"], "left_semi")
+    return own_tenant.unionByName(public).groupBy("user_id", "tenant_id", "team_id").agg(F.min("via_team").alias("via_team"))
+
+
+def visible_complaints(complaints: DataFrame, grants: DataFrame, user_id: str) -> DataFrame:
+    """The current complaints that one user may see."""
+    mine = grants.where(F.col("user_id") == user_id)
+    current = current_complaints(complaints)
+    public = mine.where(F.col("team_id").isNull()).select("tenant_id")
+    by_team = mine.where(F.col("team_id").isNotNull()).select("tenant_id", F.col("team_id").alias("assigned_team_id"))
+    return current.where("is_public_view").join(public, "tenant_id", "left_semi").unionByName(
+        current.where("not coalesce(is_public_view, false)").join(by_team, ["tenant_id", "assigned_team_id"], "left_semi")
+        .select(*current.columns))
+
+
+def row_level_visibility(complaints: DataFrame, teams: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each user's grants with the number of current complaints they open. The
+    complaints of one user come from ``visible_complaints``; a row per user and
+    complaint would grow with the product of both."""
+    team = F.when(~F.coalesce("is_public_view", F.lit(False)), F.col("assigned_team_id"))
+    shown = current_complaints(complaints).where("is_public_view or assigned_team_id is not null")
+    counts = shown.groupBy("tenant_id", team.alias("_team")).agg(F.count("*").alias("_n"))
+    grants = visibility_grants(teams, memberships).alias("g")
+    same = (F.col("g.tenant_id") == F.col("c.tenant_id")) & F.col("g.team_id").eqNullSafe(F.col("c._team"))
+    return grants.join(counts.alias("c"), same, "left").select("g.*", F.coalesce("_n", F.lit(0)).alias("complaints"))
 
 
 def run_row_level_visibility(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,23 +194,22 @@ def permission_set_report(grants: DataFrame) -> DataFrame:
     return per_perm
 
 
-def run_permission_matrix_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Observed role x action grid of the workflow log."""
-    from tambon.plans.common import KNOWN_ACTIONS
-
-    grants = role_grants(Tables(spark, base_dir).workflow_logs)
-    perms = [f"workflow:{a}" for a in KNOWN_ACTIONS]
-    matrix = permission_matrix(grants, perms)
-    shared = permission_set_report(grants)
-    shared_all = shared.where("shared_by_all").agg(F.array_sort(F.collect_list("permission_code")).alias("shared"))
-    return matrix.withColumn("_one", F.lit(1)).join(F.broadcast(shared_all.withColumn("_one", F.lit(1))), "_one").drop("_one")
+def permission_report(grants: DataFrame, permissions: list[str]) -> DataFrame:
+    """The role x permission grid with, per role, the permissions that every
+    role holds (``shared``) and those that only other roles hold (``lacks``)."""
+    summary = permission_set_report(grants).agg(
+        F.array_sort(F.collect_list(F.when(F.col("shared_by_all"), F.col("permission_code")))).alias("shared"),
+        F.array_sort(F.collect_list("permission_code")).alias("_all"))
+    held = grants.groupBy("role_id").agg(F.collect_set("permission_code").alias("_held"))
+    # the summary is a single row
+    joined = permission_matrix(grants, permissions).join(held, "role_id").withColumn("_one", F.lit(1)).join(
+        F.broadcast(summary.withColumn("_one", F.lit(1))), "_one")
+    return joined.withColumn("lacks", F.array_except("_all", "_held")).drop("_one", "_all", "_held")
 
 
-def role_lacks(grants: DataFrame, role_a: str, role_b: str) -> DataFrame:
-    """Permissions role_a holds that role_b lacks (a set difference)."""
-    a = grants.where(F.col("role_id") == role_a).select("permission_code")
-    b = grants.where(F.col("role_id") == role_b).select("permission_code")
-    return a.subtract(b)
+def run_permission_matrix_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed role x action grid of the workflow log."""
+    return permission_report(role_grants(Tables(spark, base_dir).workflow_logs), [f"workflow:{a}" for a in KNOWN_ACTIONS])
 
 
 # Pairs of permissions one role should not hold together (separation of

@@ -10,9 +10,6 @@ cut-off and judged on those created on or after it.
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -23,7 +20,7 @@ from pyspark.sql import functions as F
 from tambon.functions.time import ts_lit
 from tambon.plans.common import current_complaints
 from tambon.plans.text import TOKEN_PATTERN
-from tambon.session import scratch_path
+from tambon.session import materialize, scratch_path
 from tambon.sources.tables import Tables
 
 TRAIN_CUTOFF = "2026-05-01 00:00:00"
@@ -67,10 +64,8 @@ def predict_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def save_model(model: PipelineModel, path: str, cutoff: str) -> None:
     """Save the fitted pipeline with its training cut-off beside it."""
     model.write().overwrite().save(path)
-    meta = os.path.join(path, "training_cutoff.json")
-    if "://" not in path:
-        with open(meta, "w") as f:
-            json.dump({"cutoff": cutoff}, f)
+    spark = SparkSession.active()
+    spark.createDataFrame([(cutoff,)], "cutoff string").coalesce(1).write.mode("overwrite").json(f"{path}/training_cutoff")
 
 
 def category_classifier(complaints: DataFrame, categories: DataFrame, cutoff: str = TRAIN_CUTOFF,
@@ -88,5 +83,7 @@ def category_classifier(complaints: DataFrame, categories: DataFrame, cutoff: st
 
 
 def run_category_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saves the model and its predictions and returns the predictions."""
     t = Tables(spark, base_dir)
-    return category_classifier(t.complaints, t.categories, model_path=scratch_path(spark, "category-model"))
+    predicted = category_classifier(t.complaints, t.categories, model_path=scratch_path(spark, "category-model"))
+    return materialize(predicted, "category-predictions")

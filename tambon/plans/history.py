@@ -40,8 +40,12 @@ def complaints_upsert(current: DataFrame | None, changes: DataFrame) -> DataFram
     return newest_version(rows, "complaint_id", "updated_at").select(*COMPLAINT_COLUMNS)
 
 
-def run_complaints_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return complaints_upsert(None, Tables(spark, base_dir).complaints)
+def run_complaints_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merges the change extract into the current table at ``table`` (a new
+    one by default) and returns the table."""
+    table = table or scratch_path(spark, "current-complaints")
+    merge_into_current(spark, table, Tables(spark, base_dir).complaints)
+    return spark.read.schema(COMPLAINTS).parquet(table).select(*COMPLAINT_COLUMNS)
 
 
 COMPLAINTS_UPSERT_SQL = "WITH " + CURRENT_COMPLAINTS_SQL + "\nSELECT * FROM cur"

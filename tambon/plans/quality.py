@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tambon.functions.time import ts_lit
 from tambon.plans.common import CURRENT_COMPLAINTS_SQL, current_complaints
+from tambon.session import scratch_path
 from tambon.sources.schemas import LOOKUP_CODE, LOOKUP_TABLES, NOT_NULL, SCHEMAS
 from tambon.sources.tables import Tables
 
@@ -44,33 +45,25 @@ def declared_keys() -> list[tuple[str, list[str]]]:
     return keys
 
 
-def key_violations(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
-    """Values of a key that occur more than once; keys with a null skipped."""
-    not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    return (
-        df.where(not_null)
-        .groupBy(*cols)
-        .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit(",".join(cols)).alias("key_columns"),
-            F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"),
-            "occurrences",
-        )
-    )
-
-
 def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated values of every declared key over the twelve tables;
-    complaints are checked on their current rows, the rest on raw rows."""
-    frames = []
+    """Repeated values of every declared key over the twelve tables; keys with
+    a null are skipped. Complaints are checked on their current rows, the rest
+    on raw rows. Each table is read once, and all keys are counted together."""
+    keys: dict[str, list[list[str]]] = {}
     for table, cols in declared_keys():
-        df = tables[table]
-        if table == "complaints":
-            df = current_complaints(df)
-        frames.append(key_violations(df, table, cols))
-    return _union(frames)
+        keys.setdefault(table, []).append(cols)
+    frames = []
+    for table, column_sets in keys.items():
+        df = current_complaints(tables[table]) if table == "complaints" else tables[table]
+        values = F.explode(F.array(*[
+            F.struct(F.lit(",".join(cols)).alias("key_columns"), F.array(*[F.col(c).cast("string") for c in cols]).alias("key"))
+            for cols in column_sets
+        ]))
+        frames.append(df.select(F.lit(table).alias("table_name"), values.alias("k")).select("table_name", "k.*"))
+    counts = _union(frames).where(~F.exists("key", F.isnull)).groupBy("table_name", "key_columns", "key").agg(
+        F.count("*").alias("occurrences"))
+    return counts.where(F.col("occurrences") > 1).select(
+        "table_name", "key_columns", F.concat_ws("|", "key").alias("key_value"), "occurrences")
 
 
 def _tables(spark: SparkSession, base_dir: str, names=ALL_TABLES) -> dict[str, DataFrame]:
@@ -151,31 +144,32 @@ FOREIGN_KEYS = [
 ]
 
 
-def orphans(child: DataFrame, child_table: str, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-null foreign key has no parent row."""
-    keys = parent.select(F.col(pk).alias("_pk")).distinct()
-    idc = first_column(child_table)
-    return (
-        child.where(F.col(fk).isNotNull())
-        .join(keys, F.col(fk) == F.col("_pk"), "left_anti")
-        .select(
-            F.lit(child_table).alias("child_table"), F.lit(fk).alias("fk_column"),
-            F.col(idc).alias("child_id"), F.col(fk).alias("missing_value"),
-        )
-    )
+def orphans(child: DataFrame, child_table: str, parents: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Rows of one table with a non-null foreign key that has no parent row,
+    one output row per such key. ``parents`` lists (foreign key, parent table,
+    its key). The child table is read once for all its keys."""
+    missing = []
+    for n, (fk, parent, pk) in enumerate(parents):
+        found = f"_pk{n}"
+        child = child.join(parent.select(F.col(pk).alias(found)).distinct(), F.col(fk) == F.col(found), "left")
+        orphan = F.col(fk).isNotNull() & F.col(found).isNull()
+        missing.append(F.when(orphan, F.struct(F.lit(fk).alias("fk_column"), F.col(fk).alias("missing_value"))))
+    return child.select(
+        F.col(first_column(child_table)).alias("child_id"), F.explode(F.array_compact(F.array(*missing))).alias("m")
+    ).select(F.lit(child_table).alias("child_table"), "m.fk_column", "child_id", "m.missing_value")
 
 
 def fk_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphans over the foreign keys among the tables; child rows distinct
     by their first column, complaints by their current rows."""
-    frames = []
+    parents: dict[str, list[tuple[str, DataFrame, str]]] = {}
     for child_table, fk, parent_table, pk in FOREIGN_KEYS:
+        parents.setdefault(child_table, []).append((fk, tables[parent_table], pk))
+    frames = []
+    for child_table, keys in parents.items():
         child = tables[child_table]
-        if child_table == "complaints":
-            child = current_complaints(child)
-        else:
-            child = child.dropDuplicates([first_column(child_table)])
-        frames.append(orphans(child, child_table, fk, tables[parent_table], pk))
+        distinct = current_complaints(child) if child_table == "complaints" else child.dropDuplicates([first_column(child_table)])
+        frames.append(orphans(distinct, child_table, keys))
     return _union(frames)
 
 
@@ -496,8 +490,12 @@ def publish_lookup_tables(lookups: dict[str, DataFrame], out_dir: str) -> None:
         df.where(F.col("reject_rule").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/{table}_rejected")
 
 
-def run_load_lookup_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_lookup_tables(_tables(spark, base_dir, LOOKUP_TABLES))
+def run_load_lookup_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the accepted rows, keeps the rejected ones apart and returns
+    the counts."""
+    lookups = _tables(spark, base_dir, LOOKUP_TABLES)
+    publish_lookup_tables(lookups, out_dir or scratch_path(spark, "lookup-tables"))
+    return load_lookup_tables(lookups)
 
 
 # ---------------------------------------------------------- restrict report
@@ -583,9 +581,12 @@ def write_purged(tables: dict[str, DataFrame], out_dir: str, cutoff: str = RETEN
             "overwrite").parquet(f"{out_dir}/{table}")
 
 
-def run_retention_purge(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_retention_purge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the tables without the purged rows and returns the counts."""
     names = ("complaints", "workflow_logs", "complaint_feedback", "ai_analysis", "audit_logs")
-    return retention_purge(_tables(spark, base_dir, names))
+    tables = _tables(spark, base_dir, names)
+    write_purged(tables, out_dir or scratch_path(spark, "purged"))
+    return retention_purge(tables)
 
 
 RETENTION_PURGE_SQL = "WITH " + CURRENT_COMPLAINTS_SQL + """,

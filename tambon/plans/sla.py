@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambon.functions.time import add_minutes, minutes_between, ts_lit
+from tambon.operators.writers import in_partitions, store_by_date, write_partitions
 from tambon.plans.common import (
     CLEAN_LOGS_SQL,
     CURRENT_COMPLAINTS_SQL,
@@ -27,6 +28,7 @@ from tambon.plans.common import (
     sql_minutes,
     current_complaints,
 )
+from tambon.session import materialize, scratch_path
 from tambon.sources.tables import Tables
 
 SLA_COLUMNS = [
@@ -158,17 +160,18 @@ def sla_tracking_build(
     return sla_tracking(complaints, logs, priorities, as_of).select(*SLA_COLUMNS)
 
 
-def run_sla_tracking_build(spark: SparkSession, base_dir: str, as_of: str = EXTRACT_TIME) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return sla_tracking_build(t.complaints, t.workflow_logs, t.priority_levels, as_of)
+def store_sla(rows: DataFrame, table: str | None = None) -> DataFrame:
+    """Store SLA rows by start date and return the whole table. A complaint
+    never changes its start, so its rows are replaced and not added again."""
+    dated = rows.withColumn("start_date", F.to_date("start_time"))
+    return store_by_date(dated, "sla-tracking", "start_date", table)
 
 
-def breached_complaints(
-    complaints: DataFrame, logs: DataFrame, priorities: DataFrame, as_of: str = EXTRACT_TIME
-) -> DataFrame:
-    """Ids of complaints with at least one breached SLA row at ``as_of``."""
-    sla = sla_tracking(complaints, logs, priorities, as_of)
-    return sla.where("is_breached").select("complaint_id").distinct()
+def run_sla_tracking_build(spark: SparkSession, base_dir: str, as_of: str = EXTRACT_TIME,
+                           table: str | None = None) -> DataFrame:
+    """Stores the SLA rows at ``as_of`` in ``table`` and returns its rows."""
+    t = Tables(spark, base_dir)
+    return store_sla(sla_tracking_build(t.complaints, t.workflow_logs, t.priority_levels, as_of), table).drop("start_date")
 
 
 def sla_breach_sweep(
@@ -198,9 +201,39 @@ def sla_breach_sweep(
     )
 
 
-def run_sla_breach_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+def mark_breached(stored: DataFrame, found: DataFrame, table: str) -> None:
+    """Mark the rows that a sweep found as breached in the SLA table at
+    ``table``, of which ``stored`` are the rows. Only start dates that hold
+    such a row are written, and their other rows keep their values."""
+    keys = ["complaint_id", "sla_type"]
+    hits = found.select(*keys, F.col("breached_at").alias("_at"))
+    dates = stored.join(hits, keys, "left_semi")
+    rows = stored.where(in_partitions(dates, "start_date")).join(hits, keys, "left")
+    hit = F.col("_at").isNotNull()
+    marked = rows.select(
+        *[c for c in stored.columns if c not in ("is_breached", "breached_at", "sla_status")],
+        (hit | F.col("is_breached")).alias("is_breached"),
+        F.coalesce("_at", "breached_at").alias("breached_at"),
+        F.when(hit, F.lit("BREACHED")).otherwise(F.col("sla_status")).alias("sla_status"),
+    )
+    # a copy first: the dates are replaced in the table they are read from
+    write_partitions(materialize(marked, "sla-marked"), table, "start_date")
+
+
+def run_sla_breach_sweep(spark: SparkSession, base_dir: str, prev_as_of: str = "2026-06-30 00:00:00",
+                         as_of: str = EXTRACT_TIME, table: str | None = None) -> DataFrame:
+    """Finds the rows that became breached since the previous sweep, marks
+    them in the SLA table and returns them. Without a ``table``, one is built
+    as it stood at the previous sweep."""
     t = Tables(spark, base_dir)
-    return sla_breach_sweep(t.complaints, t.workflow_logs, t.priority_levels)
+    found = materialize(sla_breach_sweep(t.complaints, t.workflow_logs, t.priority_levels, prev_as_of, as_of), "sla-sweep")
+    if table is None:
+        table = scratch_path(spark, "sla-tracking")
+        stored = store_sla(sla_tracking_build(t.complaints, t.workflow_logs, t.priority_levels, prev_as_of), table)
+    else:
+        stored = spark.read.parquet(table)
+    mark_breached(stored, found, table)
+    return found
 
 
 def breach_queue(

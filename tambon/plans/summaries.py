@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tambon.functions.numeric import ratio_half_up
 from tambon.functions.time import ts_lit
-from tambon.operators.writers import write_partitions
+from tambon.operators.writers import store_by_date
 from tambon.plans.common import (
     CURRENT_COMPLAINTS_SQL,
     DEFAULT_PROVINCE,
@@ -81,17 +81,14 @@ def _daily_summary_of_current(cur, complaints, logs, priorities, statuses, chann
     )
 
 
-def write_summary(summary: DataFrame, path: str) -> None:
-    """Store a summary partitioned by summary_date, replacing only the dates
-    it holds, so a re-run of some dates leaves one row per key."""
-    write_partitions(summary, path, "summary_date")
-
-
-def run_daily_complaint_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_daily_complaint_summary(spark: SparkSession, base_dir: str, table: str | None = None,
+                                days: tuple[str, str] | None = None) -> DataFrame:
+    """Stores the rows by date, see ``store_by_date``, and returns the table."""
     t = Tables(spark, base_dir)
-    return daily_complaint_summary(
+    rows = daily_complaint_summary(
         t.complaints, t.workflow_logs, t.priority_levels, t.status_master, t.channels
     )
+    return store_by_date(rows, "daily-complaint-summary", "summary_date", table, days)
 
 
 def category_summary(complaints: DataFrame, categories: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -113,9 +110,12 @@ def category_summary(complaints: DataFrame, categories: DataFrame, statuses: Dat
     )
 
 
-def run_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_category_summary(spark: SparkSession, base_dir: str, table: str | None = None,
+                         days: tuple[str, str] | None = None) -> DataFrame:
+    """Stores the rows by date, see ``store_by_date``, and returns the table."""
     t = Tables(spark, base_dir)
-    return category_summary(t.complaints, t.categories, t.status_master)
+    rows = category_summary(t.complaints, t.categories, t.status_master)
+    return store_by_date(rows, "category-summary", "summary_date", table, days)
 
 
 def area_summary(
@@ -151,9 +151,12 @@ def area_summary(
     return agg.withColumn("risk_score", risk)
 
 
-def run_area_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_area_summary(spark: SparkSession, base_dir: str, table: str | None = None,
+                     days: tuple[str, str] | None = None) -> DataFrame:
+    """Stores the rows by date, see ``store_by_date``, and returns the table."""
     t = Tables(spark, base_dir)
-    return area_summary(t.complaints, t.workflow_logs, t.priority_levels, t.status_master)
+    rows = area_summary(t.complaints, t.workflow_logs, t.priority_levels, t.status_master)
+    return store_by_date(rows, "area-summary", "summary_date", table, days)
 
 
 def sla_summary(
@@ -184,9 +187,12 @@ def sla_summary(
     return agg.withColumn("sla_percentage", F.coalesce(pct, F.lit(0).cast("decimal(5,2)")))
 
 
-def run_sla_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_sla_summary(spark: SparkSession, base_dir: str, table: str | None = None,
+                    days: tuple[str, str] | None = None) -> DataFrame:
+    """Stores the rows by date, see ``store_by_date``, and returns the table."""
     t = Tables(spark, base_dir)
-    return sla_summary(t.complaints, t.workflow_logs, t.priority_levels)
+    rows = sla_summary(t.complaints, t.workflow_logs, t.priority_levels)
+    return store_by_date(rows, "sla-summary", "summary_date", table, days)
 
 
 def tenant_usage(complaints: DataFrame, analyses: DataFrame, api_logs: DataFrame) -> DataFrame:
@@ -226,9 +232,12 @@ def tenant_usage(complaints: DataFrame, analyses: DataFrame, api_logs: DataFrame
     )
 
 
-def run_tenant_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_tenant_usage(spark: SparkSession, base_dir: str, table: str | None = None,
+                     days: tuple[str, str] | None = None) -> DataFrame:
+    """Stores the rows by date, see ``store_by_date``, and returns the table."""
     t = Tables(spark, base_dir)
-    return tenant_usage(t.complaints, t.ai_analysis, t.api_logs)
+    rows = tenant_usage(t.complaints, t.ai_analysis, t.api_logs)
+    return store_by_date(rows, "tenant-usage", "usage_date", table, days)
 
 
 def summary_reconcile(stored: DataFrame, recomputed: DataFrame, keys=("tenant_id", "summary_date"),
@@ -350,11 +359,14 @@ def _date_spine_per_tenant(df: DataFrame, date_col: str) -> DataFrame:
     return bounds.select("tenant_id", F.explode(F.sequence("lo", "hi")).alias(date_col))
 
 
-def run_ai_insight_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_ai_insight_summary(spark: SparkSession, base_dir: str, table: str | None = None,
+                           days: tuple[str, str] | None = None) -> DataFrame:
+    """Stores the rows by date, see ``store_by_date``, and returns the table."""
     t = Tables(spark, base_dir)
-    return ai_insight_summary(
+    rows = ai_insight_summary(
         t.complaints, t.workflow_logs, t.priority_levels, t.status_master, t.channels, t.complaint_feedback
     )
+    return store_by_date(rows, "ai-insight-summary", "summary_date", table, days)
 
 
 # Reference SQL (DuckDB dialect) of the summaries at the extract time.

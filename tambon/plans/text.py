@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tambon.operators.similarity import jaccard_self_join
 from tambon.plans.common import CURRENT_COMPLAINTS_SQL, current_complaints, trimmed_district
+from tambon.session import scratch_path
 from tambon.sources.tables import Tables
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}\p{M}]+"
@@ -82,11 +83,15 @@ def write_inverted_index(index: DataFrame, path: str, buckets: int = 64) -> None
     sorted by term inside each file, so a lookup reads one bucket."""
     index.withColumn("term_bucket", F.pmod(F.xxhash64("term"), F.lit(buckets))).hint(
         "rebalance", "term_bucket"
-    ).sortWithinPartitions("term", "complaint_id").write.mode("overwrite").partitionBy("term_bucket").parquet(path)
+    ).sortWithinPartitions("term_bucket", "term", "complaint_id").write.mode("overwrite").partitionBy("term_bucket").parquet(path)
 
 
-def run_inverted_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inverted_index(Tables(spark, base_dir).complaints)
+def run_inverted_index(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Writes the index of all current complaints and returns its rows."""
+    table = table or scratch_path(spark, "inverted-index")
+    index = inverted_index(Tables(spark, base_dir).complaints)
+    write_inverted_index(index, table)
+    return spark.read.schema(index.schema).parquet(table).select(*index.columns)
 
 
 INVERTED_INDEX_SQL = "WITH " + CURRENT_COMPLAINTS_SQL + f""",

@@ -26,6 +26,7 @@ from tambon.plans.common import (
     sql_half_up,
     with_code,
 )
+from tambon.session import scratch_path
 from tambon.sources.schemas import WORKFLOW_LOGS
 from tambon.sources.tables import Tables
 
@@ -79,9 +80,13 @@ def write_ingested(valid: DataFrame, quarantine: DataFrame, out_dir: str) -> Non
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/workflow_logs_quarantine")
 
 
-def run_workflow_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_workflow_log_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the valid and the quarantined rows and returns the valid ones."""
     t = Tables(spark, base_dir)
-    return workflow_log_ingest(t.workflow_logs, t.complaints)[0]
+    out_dir = out_dir or scratch_path(spark, "workflow-ingest")
+    valid, quarantine = workflow_log_ingest(t.workflow_logs, t.complaints)
+    write_ingested(valid, quarantine, out_dir)
+    return spark.read.schema(valid.schema).parquet(f"{out_dir}/workflow_logs").select(*valid.columns)
 
 
 WORKFLOW_LOG_INGEST_SQL = "WITH " + CLEAN_LOGS_SQL + """

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from tambon.operators.writers import in_partitions
 from tambon.plans.common import normalised_action, with_code
-from tambon.session import materialize
+from tambon.session import materialize, scratch_path
 from tambon.plans.workflow import validate_logs, _valid_columns
 from tambon.plans.api import clean_requests
 from tambon.sources.schemas import API_LOGS, COMPLAINTS, WORKFLOW_LOGS
@@ -437,8 +438,8 @@ def _refresh_sla(spark: SparkSession, out_dir: str, complaint_ids: DataFrame, co
     ids = complaint_ids.distinct()
     known = read_or_none(spark, ledger)
     if known is not None:
-        logs = known.join(ids.withColumn("key_bucket", _bucket("complaint_id")).select("key_bucket").distinct(),
-                          "key_bucket", "left_semi").join(ids, "complaint_id", "left_semi").drop("key_bucket")
+        touched = in_partitions(ids.select(_bucket("complaint_id").alias("key_bucket")), "key_bucket")
+        logs = known.where(touched).join(ids, "complaint_id", "left_semi").drop("key_bucket")
     else:
         logs = spark.createDataFrame([], WORKFLOW_LOGS)
     subset = complaints.join(ids, "complaint_id", "left_semi")
@@ -469,19 +470,24 @@ def sla_timer_stream(spark: SparkSession, src_dir: str, complaints: DataFrame, p
         if old_clock is None:
             touched = complaints.select("complaint_id")  # first run: every complaint gets its rows
         else:
-            touched = new.select("complaint_id").unionByName(_due_between(spark, out_dir, old_clock, clock))
+            touched = new.select("complaint_id").unionByName(_due_between(spark, out_dir, complaints, old_clock, clock))
         _refresh_sla(spark, out_dir, touched, complaints, priorities, clock)
         _set_clock(spark, out_dir, clock)
 
     return run_stream(file_stream(spark, src_dir, WORKFLOW_LOGS), handle, checkpoint, trigger_once)
 
 
-def _due_between(spark: SparkSession, out_dir: str, lo, hi) -> DataFrame:
-    """Complaints with a pending SLA row due in (lo, hi]: timers that fire."""
+def _due_between(spark: SparkSession, out_dir: str, complaints: DataFrame, lo, hi) -> DataFrame:
+    """Complaints that change as the clock moves from lo to hi: those with a
+    pending SLA row that falls due, whose timers fire, and those created since,
+    which have no rows yet. A row is breached once the clock is past its due
+    time, so one due exactly at lo has not fired before."""
     sla = spark.read.parquet(f"{out_dir}/sla")
-    return sla.where(
-        (F.col("sla_status") == "PENDING") & (F.col("due_time") > F.lit(lo)) & (F.col("due_time") <= F.lit(hi))
+    fired = sla.where(
+        (F.col("sla_status") == "PENDING") & (F.col("due_time") >= F.lit(lo)) & (F.col("due_time") < F.lit(hi))
     ).select("complaint_id")
+    created = complaints.where((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi)))
+    return fired.unionByName(created.select("complaint_id"))
 
 
 def advance_sla_clock(spark: SparkSession, out_dir: str, complaints: DataFrame, priorities: DataFrame,
@@ -494,7 +500,7 @@ def advance_sla_clock(spark: SparkSession, out_dir: str, complaints: DataFrame,
     old = _clock(spark, out_dir)
     if old is not None and old >= target:
         return
-    due = _due_between(spark, out_dir, old, target) if old is not None else complaints.select("complaint_id")
+    due = _due_between(spark, out_dir, complaints, old, target) if old is not None else complaints.select("complaint_id")
     _refresh_sla(spark, out_dir, due, complaints, priorities, target)
     _set_clock(spark, out_dir, target)
 
@@ -582,6 +588,7 @@ def late_rows_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpoint
         b = materialize(arrival_order(batch), "late-batch")
         mark = read_or_none(spark, f"{out_dir}/high_mark")
         prev = None if mark is None else mark.agg(F.max("high_mark")).first()[0]
+        top = b.agg(F.max("action_datetime")).first()[0]  # of all rows: a replayed batch has no new ones
         seen = read_or_none(spark, f"{out_dir}/workflow_logs")
         if seen is not None:  # repeated deliveries are neither new nor late
             b = b.join(seen.select("workflow_log_id"), "workflow_log_id", "left_anti")
@@ -590,7 +597,6 @@ def late_rows_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpoint
                    ["workflow_log_id"], "log_date")
         append_new(b.drop("_seq").withColumn("log_date", F.to_date("action_datetime")),
                    f"{out_dir}/workflow_logs", ["workflow_log_id"], "log_date")
-        top = b.agg(F.max("action_datetime")).first()[0]
         new_mark = max([m for m in (prev, top) if m is not None], default=None)
         if new_mark is not None:
             spark.createDataFrame([(new_mark,)], "high_mark timestamp_ntz").write.mode("overwrite").parquet(
@@ -600,11 +606,16 @@ def late_rows_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpoint
 
 
 def run_stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Late workflow rows of the feed in file order (6-hour allowance)."""
+    """Late workflow rows of the feed in file order (6-hour allowance). Every
+    row goes to the main table, and the late ones also to a table of their
+    own, which is returned."""
     from tambon.sources.tables import Tables
-    from tambon.streaming.late import arrival_order, late_rows
+    from tambon.streaming.late import file_order, late_rows
 
-    return late_rows(arrival_order(Tables(spark, base_dir).workflow_logs))
+    logs = Tables(spark, base_dir).workflow_logs
+    dated = logs.dropDuplicates(["workflow_log_id"]).withColumn("log_date", F.to_date("action_datetime"))
+    overwrite_partitions(dated, scratch_path(spark, "workflow-logs"), "log_date")
+    return materialize(late_rows(file_order(logs)), "late-rows")
 
 
 LATE_ROWS_FINAL_SQL = """

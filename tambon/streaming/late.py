@@ -21,6 +21,18 @@ def arrival_order(df: DataFrame, name: str = "_seq") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def file_order(scan: DataFrame, name: str = "_seq") -> DataFrame:
+    """Number the rows of a scan of parquet files by file name and then by
+    their place in the file. Spark reads large files first, so its read order
+    is not that of several files. A stretch of a million rows is one split."""
+    rows = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # one row per file: the window over all of them is small
+    files = rows.select("_file").distinct().withColumn("_n", F.row_number().over(Window.orderBy("_file")))
+    split = F.col("_n").cast("long") * (1 << 14) + F.shiftright("_row", 20)
+    number = F.shiftleft(split, 33) + F.col("_row") % (1 << 20)
+    return rows.join(files, "_file").withColumn(name, number).drop("_file", "_row", "_n")
+
+
 def late_rows(
     df: DataFrame, delay_hours: float = 6.0, id_col: str = "workflow_log_id", ts: str = "action_datetime",
     seq: str = "_seq", initial_high=None,
@@ -42,8 +54,3 @@ def late_rows(
     x = x.withColumn("high_mark", high)
     late = x.where(F.col(ts) < F.timestamp_add("MICROSECOND", F.lit(int(-delay_hours * 3_600_000_000)), F.col("high_mark")))
     return late.select(id_col, ts, "high_mark", minutes_between(ts, "high_mark", 12, 2).alias("lateness_minutes"))
-
-
-def split_late(df: DataFrame, delay_hours: float = 6.0) -> tuple[DataFrame, DataFrame]:
-    """All rows (for the main sink) and the late ones (for the side table)."""
-    return df, late_rows(df, delay_hours)
