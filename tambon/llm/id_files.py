@@ -50,8 +50,8 @@ class _Model:
     def __init__(self, lanes: int):
         self.one, self.two = np.zeros(VOCABULARY, np.int64), np.zeros(1 << 18, np.int64)
         self.trust_one, self.trust_two = np.zeros(VOCABULARY, np.int64), np.zeros(1 << 18, np.int64)
-        self.seen = np.full((_SURE, _SURE), 4.0)
-        self.right = np.full((2, _SURE, _SURE), 0.5)
+        self.seen = np.full(_SURE * _SURE, 4.0)
+        self.right = np.full((2, _SURE * _SURE), 0.5)
         self.counts = np.zeros(VOCABULARY, np.int64)
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.step = 0
@@ -62,11 +62,12 @@ class _Model:
             share = self.counts * spare // max(1, int(self.counts.sum()))
             self.below = np.concatenate([[0], np.cumsum(share + 1)])
             self.below[-1] = 1 << _COUNTED
+            self.holder = None
         self.place = (self.before * 40503 + self.last * 9973) & ((1 << 18) - 1)
         self.guess_one, self.guess_two = self.one[self.last], self.two[self.place]
-        self.level = self.trust_two[self.place], self.trust_one[self.last]
-        part = self.right / self.seen * (0.9 * (1 << _TOTAL))
-        self.mass_two, self.mass_one = part[0].astype(np.int64)[self.level], part[1].astype(np.int64)[self.level]
+        self.sure_one, self.sure_two = self.trust_one[self.last], self.trust_two[self.place]
+        self.level = self.sure_two * _SURE + self.sure_one
+        self.mass_two, self.mass_one = (self.right / self.seen * (0.9 * (1 << _TOTAL))).astype(np.int64)[:, self.level]
         self.rest = (1 << _TOTAL) - self.mass_one - self.mass_two
 
     def base(self, ids: np.ndarray) -> np.ndarray:
@@ -88,16 +89,17 @@ class _Model:
             hit = beyond & (left < self.base(guess + 1) + mass) & (found < 0)
             found[hit] = guess[hit]
             left = np.where(beyond, np.maximum(left - mass, self.base(guess)), left)
-        counted = np.searchsorted(self.below, (((left + 1) << _COUNTED) - 1) // self.rest, "right") - 1
+        if self.holder is None:  # the id that each point of the counted distribution belongs to
+            self.holder = np.repeat(np.arange(VOCABULARY, dtype=np.uint16), np.diff(self.below))
+        counted = self.holder[(((left + 1) << _COUNTED) - 1) // self.rest]
         return np.where(found < 0, counted, found)
 
     def learn(self, ids: np.ndarray) -> None:
         hit_two, hit_one = self.guess_two == ids, self.guess_one == ids
-        np.add.at(self.seen, self.level, 1.0)
-        np.add.at(self.right[0], self.level, hit_two)
-        np.add.at(self.right[1], self.level, hit_one & ~hit_two)
-        self.trust_two[self.place] = np.where(hit_two, np.minimum(self.level[0] + 1, _SURE - 1), 0)
-        self.trust_one[self.last] = np.where(hit_one, np.minimum(self.level[1] + 1, _SURE - 1), 0)
+        for total, lanes in ((self.seen, slice(None)), (self.right[0], hit_two), (self.right[1], hit_one & ~hit_two)):
+            total += np.bincount(self.level[lanes], minlength=_SURE * _SURE)
+        self.trust_two[self.place] = np.where(hit_two, np.minimum(self.sure_two + 1, _SURE - 1), 0)
+        self.trust_one[self.last] = np.where(hit_one, np.minimum(self.sure_one + 1, _SURE - 1), 0)
         self.two[self.place], self.one[self.last] = ids, ids
         np.add.at(self.counts, ids, 1)
         self.before, self.last = self.last, ids
