@@ -1,106 +1,134 @@
-"""Most similar earlier complaints for each new complaint (cosine of
-tf-idf text vectors), to back the category suggestion with neighbours.
-
-Exact top-k without comparing all pairs. Scores are sparse dot products,
-so only complaints sharing a term can score above zero. Terms are split by
-how many earlier complaints use them:
-
-- rare terms (at most ``rare_df`` earlier complaints) generate candidate
-  pairs through an inverted-index join, whose size is bounded by
-  ``rare_df`` per query term;
-- frequent terms only add to the score of candidates already found.
-
-A complaint that shares only frequent terms with the query scores at most
-``sum(q_t * max_d d_t)`` over the query's frequent terms. When the k-th
-best candidate reaches that bound, the top k is exact; for the queries
-where it does not, their frequent terms are joined as well and scored in
-full. Results are exact either way; the split only decides how much work
-the join does.
+"""Most similar cases by vector, to back a category suggestion with neighbours.
+
+Unit vectors are sorted into cells around centres that k-means finds, and the
+cells are stored as a table: the index. A query is compared with every row of
+the cells nearest to it, in blocks of bounded size, so a cell that holds a
+large part of all rows is shared out over many tasks. The result is nearly
+exact: what it misses lies in cells that were not searched, and searching all
+cells gives the exact answer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tambon.functions.time import ts_lit
-from tambon.plans.common import current_complaints
-from tambon.plans.text import tokens
-from tambon.sources.tables import Tables
-
-NEW_FROM = "2026-05-01 00:00:00"
-
-
-def tfidf_vectors(docs: DataFrame, past_flag: str = "is_past") -> DataFrame:
-    """(doc_id, is_past, term, w): tf-idf weights (idf from earlier docs),
-    L2-normalised per document. ``docs`` has doc_id, is_past and tok."""
-    terms = docs.select("doc_id", past_flag, F.explode("tok").alias("term")).groupBy(
-        "doc_id", past_flag, "term").agg(F.count("*").alias("tf"))
-    n_past = docs.where(F.col(past_flag)).agg(F.count("*").alias("_n")).withColumn("_one", F.lit(1))
-    df_t = terms.where(F.col(past_flag)).groupBy("term").agg(F.count("*").alias("df"))
-    x = terms.join(df_t, "term", "left").fillna(0, ["df"]).withColumn("_one", F.lit(1)).join(
-        F.broadcast(n_past), "_one")
-    # smoothed idf: defined (and positive) for terms no earlier complaint uses
-    x = x.withColumn("w", F.col("tf") * (F.log((1.0 + F.col("_n")) / (1.0 + F.col("df"))) + 1.0))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
-    return x.select("doc_id", past_flag, "term", "df", (F.col("w") / norm).alias("w"))
-
-
-def top_similar(vectors: DataFrame, k: int = 5, rare_df: int = 1000) -> DataFrame:
-    """Exact top-k earlier documents per new document by cosine (positive
-    scores only), with ties to the smaller id: (doc_id, rank, similar_id,
-    similarity)."""
-    v = vectors
-    q = v.where(~F.col("is_past")).select(F.col("doc_id").alias("q"), "term", F.col("w").alias("qw"), "df")
-    d = v.where(F.col("is_past")).select(F.col("doc_id").alias("d"), "term", F.col("w").alias("dw"), "df")
-    rare = F.col("df") <= rare_df
-
-    def full_scores(pairs: DataFrame) -> DataFrame:
-        """Exact cosine of the given (q, d) pairs over all their terms."""
-        qt = pairs.join(q.select("q", "term", "qw"), "q")
-        return qt.join(d.select("d", "term", "dw"), ["d", "term"]).groupBy("q", "d").agg(
-            F.sum(F.col("qw") * F.col("dw")).alias("score"))
-
-    # candidates from rare terms: postings lists are short by construction
-    cand = q.where(rare).select("q", "term").join(d.where(rare).select("d", "term"), "term").select("q", "d").distinct()
-    scored = full_scores(cand)
-    w_rank = Window.partitionBy("q").orderBy(F.desc("score"), "d")
-    ranked = scored.withColumn("rank", F.row_number().over(w_rank)).where(F.col("rank") <= k)
-    kth = ranked.groupBy("q").agg(F.count("*").alias("_got"), F.min("score").alias("_kth"))
-    # bound on any complaint that shares only frequent terms with the query
-    max_w = d.where(~rare).groupBy("term").agg(F.max("dw").alias("_maxw"))
-    bound = q.where(~rare).join(max_w, "term").groupBy("q").agg(F.sum(F.col("qw") * F.col("_maxw")).alias("_ub"))
-    status = q.select("q").distinct().join(kth, "q", "left").join(bound, "q", "left")
-    unsafe = status.where(
-        F.col("_ub").isNotNull() & (F.col("_got").isNull() | (F.col("_got") < k) | (F.col("_kth") <= F.col("_ub")))
-    ).select("q")
-    safe = ranked.join(unsafe, "q", "left_anti")
-    # the rest: queries whose top k could still hold a frequent-term-only match
-    extra = unsafe.join(q.where(~rare).select("q", "term"), "q").join(
-        d.where(~rare).select("d", "term"), "term").select("q", "d")
-    again = cand.join(unsafe, "q", "left_semi").unionByName(extra).distinct()
-    rescored = full_scores(again).withColumn("rank", F.row_number().over(w_rank)).where(F.col("rank") <= k)
-    out = safe.unionByName(rescored).where(F.col("score") > 0)
-    return out.select(
-        F.col("q").alias("doc_id"), F.col("rank").cast("int"), F.col("d").alias("similar_id"),
-        F.col("score").cast("double").alias("similarity"))
-
-
-def similar_cases_vector(complaints: DataFrame, new_from: str = NEW_FROM, k: int = 5, rare_df: int = 1000) -> DataFrame:
-    """For each complaint created on or after ``new_from``, the k most
-    similar complaints created before it (cosine of tf-idf vectors of the
-    detail text), with their category for a neighbour-based suggestion."""
-    cur = current_complaints(complaints).where(F.col("detail").isNotNull())
-    docs = cur.select(
-        F.col("complaint_id").alias("doc_id"), (F.col("created_at") < ts_lit(new_from)).alias("is_past"),
-        tokens(F.col("detail")).alias("tok"),
+from tambon.session import materialize
+
+#: Rows, and queries, that one task compares at a time.
+BLOCK = 20_000
+FOUND = "vec_id long, similar_id long, similarity double, similar_label int"
+
+
+def unit_vectors(table: DataFrame, dimensions: int) -> DataFrame:
+    """(vec_id, label, unit): one row per id, its vector scaled to length one.
+
+    Of several rows with one id the smallest counts. Rows without an id, or whose
+    vector is null, all zero, not finite or of another size, have no direction
+    and are left out.
+    """
+    one = table.where("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct("embedding", "label")).alias("row"))
+    length = F.sqrt(F.aggregate("row.embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    usable = (F.size("row.embedding") == dimensions) & (F.col("length") > 0) & (F.col("length") < float("inf"))
+    return one.withColumn("length", length).where(usable).select(
+        "vec_id", "row.label", F.transform("row.embedding", lambda x: x / F.col("length")).alias("unit")
+    )
+
+
+def cell_centres(vectors: DataFrame, cells: int, sample: int) -> np.ndarray:
+    """Centres of up to `cells` cells, from the `sample` rows whose ids hash lowest."""
+    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select(array_to_vector("unit").alias("features"))
+    drawn = materialize(drawn, "vector-sample")
+    if drawn.isEmpty():
+        return np.zeros((0, 0))
+    return np.array(KMeans(k=cells, seed=1, distanceMeasure="cosine").fit(drawn).clusterCenters())
+
+
+def nearest_cells(unit: Column, centres: np.ndarray, most: int) -> Column:
+    """The numbers of the `most` cells nearest to a vector, nearest first."""
+
+    @F.pandas_udf("array<int>")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype=object)
+        return pd.Series(list(np.argsort(-(np.stack(vectors) @ centres.T), axis=1, kind="stable")[:, :most]))
+
+    return nearest(unit)
+
+
+def _best_of_block(k: int):
+    """Compares the queries of a block with its rows: the k best rows of each query."""
+
+    def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        rows, found = rows.sort_values("vec_id"), []
+        if len(queries) and len(rows):
+            ids, units = rows.vec_id.to_numpy(), np.stack(rows.unit)
+            for at in range(0, len(queries), 256):
+                some = queries.iloc[at : at + 256]
+                own = some.query_id.to_numpy()
+                scores = np.round(np.stack(some.sought) @ units.T, 6)
+                scores[own[:, None] == ids] = -np.inf
+                least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+                query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+                order = np.lexsort((row, -scores[query, row], query))
+                query, row = query[order], row[order]
+                place = np.arange(len(query)) - np.searchsorted(query, query)
+                query, row = query[place < k], row[place < k]
+                found.append(pd.DataFrame({"vec_id": own[query], "similar_id": ids[row], "similarity": scores[query, row], "similar_label": rows.label.array[row]}))
+        return pd.concat(found) if found else pd.DataFrame({"vec_id": [], "similar_id": [], "similarity": [], "similar_label": []})
+
+    return compare
+
+
+def similar_cases(
+    table: DataFrame, is_query: Column, k: int = 5, dimensions: int = 64, cells: int = 64, probes: int = 36, sample: int = 20_000
+) -> DataFrame:
+    """The `k` rows most similar to each row of `table` for which `is_query` holds:
+    (vec_id, rank, similar_id, similarity, similar_label), by cosine to six places,
+    ties to the smaller id.
+
+    `table` has vec_id, embedding and label. `probes` of the `cells` are searched for
+    each query; the defaults find more than nine of ten true neighbours even where
+    vectors hardly cluster. An empty table gives no rows.
+    """
+    spark = table.sparkSession
+    vectors = materialize(unit_vectors(table, dimensions), "unit-vectors")
+    centres = cell_centres(vectors, cells, sample)
+    if not len(centres):
+        return spark.createDataFrame([], "vec_id long, rank int, similar_id long, similarity double, similar_label int")
+    index = materialize(vectors.withColumn("cells", nearest_cells(F.col("unit"), centres, probes)), "vector-cells")
+    rows = index.select("vec_id", "label", "unit", F.col("cells")[0].alias("cell"))
+    queries = index.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("unit").alias("sought"), F.explode("cells").alias("cell"))
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+
+    # one row per cell
+    sizes = F.broadcast(parts(rows, "row_parts").join(parts(queries, "query_parts"), "cell"))
+
+    def placed(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Each row in its own part of the cell, once for every part of the other side."""
+        return (
+            side.join(sizes, "cell")
+            .withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    block = ["cell", "row_parts", "query_parts"]
+    found = (
+        placed(queries, "query_id", "query_parts", "row_parts")
+        .groupBy(*block)
+        .cogroup(placed(rows, "vec_id", "row_parts", "query_parts").groupBy(*block))
+        .applyInPandas(_best_of_block(k), FOUND)
     )
-    top = top_similar(tfidf_vectors(docs), k, rare_df)
-    cats = cur.select(F.col("complaint_id").alias("similar_id"), F.col("category_id").alias("similar_category_id"))
-    return top.join(cats, "similar_id", "left").select(
-        F.col("doc_id").alias("complaint_id"), "rank", F.col("similar_id").alias("similar_complaint_id"),
-        "similarity", "similar_category_id")
+    best = Window.partitionBy("vec_id").orderBy(F.desc("similarity"), "similar_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("vec_id", "rank", "similar_id", "similarity", "similar_label")
 
 
-def run_similar_cases_vector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return similar_cases_vector(Tables(spark, base_dir).complaints)
+def run_similar_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbours of every twentieth case among all cases."""
+    return similar_cases(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

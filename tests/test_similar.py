@@ -1,43 +1,55 @@
-"""Exact top-k similar complaints against brute-force cosine."""
+"""Similar cases by vector against brute force."""
 
 from __future__ import annotations
 
-import math
-import random
-
-from tambon.plans.similar import tfidf_vectors, top_similar
-
-
-def test_top_similar_is_exact(spark):
-    rng = random.Random(4)
-    common = ["road", "water", "noise", "the", "please"]
-    rare = [f"r{i}" for i in range(40)]
-    rows = []
-    for i in range(220):
-        words = [rng.choice(common) for _ in range(rng.randint(1, 6))]
-        words += [rng.choice(rare) for _ in range(rng.randint(0, 3))]
-        rows.append((f"d{i:03d}", i < 160, words))
-    docs = spark.createDataFrame(rows, "doc_id string, is_past boolean, tok array<string>")
-    vec = tfidf_vectors(docs).collect()
-    weights = {}
-    for r in vec:
-        weights.setdefault(r.doc_id, {})[r.term] = r.w
-    past = [r[0] for r in rows if r[1]]
-    expected = {}
-    for qid, is_past, _ in rows:
-        if is_past:
-            continue
-        qv = weights[qid]
-        scores = []
-        for did in past:
-            s = sum(w * weights[did].get(t, 0.0) for t, w in qv.items())
-            if s > 1e-12:
-                scores.append((-round(s, 9), did))
-        expected[qid] = [d for _, d in sorted(scores)[:3]]
-    for rare_df in (2, 10, 1000):  # small thresholds force the frequent-term fallback
-        got = {}
-        for r in top_similar(tfidf_vectors(docs), k=3, rare_df=rare_df).collect():
-            got.setdefault(r.doc_id, []).append((r.rank, r.similar_id, r.similarity))
-        got = {q: [d for _, d, _ in sorted(v)] for q, v in got.items()}
-        assert got == {q: v for q, v in expected.items() if v}
-    assert math.isfinite(sum(r.w for r in vec))
+import os
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from tambon.plans import similar
+from tests.conftest import data_root
+
+SCHEMA = "vec_id long, embedding array<float>, label int"
+
+
+def brute_force(rows, k: int) -> dict[int, list[tuple[int, float]]]:
+    """The k most similar rows of every row whose id is divisible by 20."""
+    ids = np.array([r[0] for r in rows])
+    vectors = np.array([r[1] for r in rows], np.float32).astype(float)
+    units = vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+    out = {}
+    for at in np.flatnonzero(ids % 20 == 0):
+        scores = np.round(units @ units[at], 6)
+        order = [n for n in np.lexsort((ids, -scores)) if n != at][:k]
+        out[int(ids[at])] = [(int(ids[n]), float(scores[n])) for n in order]
+    return out
+
+
+def test_all_cells_in_small_blocks_give_the_exact_answer(spark, monkeypatch):
+    """A third of the rows are equal; odd rows have no direction and drop out."""
+    monkeypatch.setattr(similar, "BLOCK", 7)
+    rng = np.random.default_rng(2)
+    rows = [(n, [1.0, 2.0, 3.0, 4.0] if n % 3 == 0 else rng.normal(size=4).tolist(), n % 5 or None) for n in range(150)]
+    odd = [(200, None, 1), (220, [0.0] * 4, 1), (240, [1.0, None, 1.0, 1.0], 1), (260, [1.0], 1), (280, [float("nan")] * 4, 1), (None, [1.0] * 4, 1), rows[20], rows[0]]
+    table = spark.createDataFrame(rows + odd, SCHEMA).withColumn("cell", F.lit("x"))
+    found = similar.similar_cases(table, F.col("vec_id") % 20 == 0, k=4, dimensions=4, cells=5, probes=5).collect()
+    expected = brute_force(rows, 4)
+    got = {}
+    for r in sorted(found, key=lambda r: (r.vec_id, r.rank)):
+        got.setdefault(r.vec_id, []).append((r.similar_id, r.similarity))
+        assert r.similar_label == rows[r.similar_id][2]
+    assert got == expected
+
+
+def test_no_rows_give_no_rows(spark):
+    assert similar.similar_cases(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_searched_cells_hold_nine_of_ten_neighbours(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
+    expected = {(q, n) for q, found in brute_force(rows, 5).items() for n, _ in found}
+    got = {(r.vec_id, r.similar_id) for r in similar.run_similar_cases(spark, folder).collect()}
+    recall = len(got & expected) / len(expected)
+    assert len(got) == len(expected) and recall >= 0.9, recall
