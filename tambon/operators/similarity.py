@@ -7,6 +7,11 @@ therefore generated by an equi-join on those prefix elements only, within
 the blocking columns, then verified exactly. No pair that reaches the
 threshold is missed and no group is expanded into all of its pairs;
 because rare elements come first, prefix lists per element stay short.
+
+Any global order gives the right pairs, so rarity is counted by hash bucket:
+the counts are a table of fixed size that every task can hold, and a word that
+is in every text never gathers in one task. Equal sets are compared once and
+their ids put back at the end.
 """
 
 from __future__ import annotations
@@ -18,6 +23,9 @@ from pyspark.sql import functions as F
 
 from tambon.session import materialize
 
+#: Hash buckets in which elements are counted to put rare ones first.
+BUCKETS = 1 << 16
+
 
 def jaccard_self_join(
     df: DataFrame,
@@ -32,37 +40,46 @@ def jaccard_self_join(
     ``a_{id}, b_{id}, similarity`` (double). Sets that are empty never pair.
     """
     blocks = list(block_cols)
-    # the sets feed four branches (frequencies, prefixes, both verification
-    # sides): materialise them once instead of recomputing the input per
-    # branch. Empty sets need no filter: they have no prefix, so never pair.
-    base = materialize(df.select(id_col, *blocks, F.array_distinct(set_col).alias("_s")), "jaccard-sets")
-    elems = base.select(id_col, *blocks, F.explode("_s").alias("_e"))
-    freq = elems.groupBy("_e").agg(F.count("*").alias("_f"))
-    ranked = elems.join(freq, "_e")
-    ordered = ranked.groupBy(id_col, *blocks).agg(
+    # written first: a filter on a computed array would compute it twice
+    sets = materialize(df.select(id_col, *blocks, F.array_sort(F.array_distinct(set_col)).alias("_s")), "jaccard-sets")
+    sets = sets.where(F.size("_s") > 0).dropna(subset=blocks or [id_col])
+    # equal sets of a block stand behind the smallest id among them
+    base = materialize(sets.groupBy(*blocks, "_s").agg(F.min(id_col).alias("_r"), F.count("*").alias("_copies")), "jaccard-distinct-sets")
+    elems = base.select("_r", *blocks, F.explode("_s").alias("_e")).withColumn("_b", F.pmod(F.xxhash64("_e"), F.lit(BUCKETS)))
+    freq = elems.groupBy("_b").agg(F.count("*").alias("_f"))  # at most BUCKETS rows
+    ordered = elems.join(F.broadcast(freq), "_b").groupBy("_r", *blocks).agg(
         F.array_sort(F.collect_list(F.struct("_f", "_e"))).alias("_o")
     )
     n = F.size("_o")
     # the small epsilon keeps t*n from rounding above an exact integer
     prefix_len = n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
     prefixes = ordered.select(
-        id_col, *blocks, n.alias("_n"),
+        "_r", *blocks, n.alias("_n"),
         F.explode(F.slice(F.transform("_o", lambda x: x["_e"]), 1, prefix_len)).alias("_e"),
     )
     prefixes = materialize(prefixes, "jaccard-prefixes")  # both sides of the candidate join read it
-    a = prefixes.select(F.col(id_col).alias(f"a_{id_col}"), *blocks, F.col("_n").alias("_na"), "_e")
-    b = prefixes.select(F.col(id_col).alias(f"b_{id_col}"), *blocks, F.col("_n").alias("_nb"), "_e")
+    a = prefixes.select(F.col("_r").alias("_ra"), *blocks, F.col("_n").alias("_na"), "_e")
+    b = prefixes.select(F.col("_r").alias("_rb"), *blocks, F.col("_n").alias("_nb"), "_e")
     cand = a.join(b, blocks + ["_e"]).where(
-        (F.col(f"a_{id_col}") < F.col(f"b_{id_col}"))
+        (F.col("_ra") < F.col("_rb"))
         # length filter: Jaccard <= min/max of the sizes
         & (F.least("_na", "_nb") >= F.lit(threshold) * F.greatest("_na", "_nb") - 1e-9)
-    ).select(f"a_{id_col}", f"b_{id_col}").distinct()
-    sa = base.select(F.col(id_col).alias(f"a_{id_col}"), F.col("_s").alias("_sa"))
-    sb = base.select(F.col(id_col).alias(f"b_{id_col}"), F.col("_s").alias("_sb"))
-    v = cand.join(sa, f"a_{id_col}").join(sb, f"b_{id_col}")
+    ).select("_ra", "_rb").distinct()
+    sa = base.select(F.col("_r").alias("_ra"), F.col("_s").alias("_sa"))
+    sb = base.select(F.col("_r").alias("_rb"), F.col("_s").alias("_sb"))
     inter = F.size(F.array_intersect("_sa", "_sb"))
     union = F.size("_sa") + F.size("_sb") - inter
-    sim = (inter / union).cast("double")
-    return v.select(f"a_{id_col}", f"b_{id_col}", sim.alias("similarity")).where(
-        F.col("similarity") >= threshold
+    similar = cand.join(sa, "_ra").join(sb, "_rb").select(
+        "_ra", "_rb", (inter / union).cast("double").alias("similarity")
+    ).where(F.col("similarity") >= threshold)
+    equal = base.where("_copies > 1").select(F.col("_r").alias("_ra"), F.col("_r").alias("_rb"), F.lit(1.0).alias("similarity"))
+    members = sets.join(base, [*blocks, "_s"]).select("_r", id_col)
+    members = materialize(members, "jaccard-members")
+    x, y = F.col("_x"), F.col("_y")
+    pairs = (
+        similar.unionByName(equal)
+        .join(members.select(F.col("_r").alias("_ra"), F.col(id_col).alias("_x")), "_ra")
+        .join(members.select(F.col("_r").alias("_rb"), F.col(id_col).alias("_y")), "_rb")
+        .where((F.col("_ra") != F.col("_rb")) | (x < y))
     )
+    return pairs.select(F.least(x, y).alias(f"a_{id_col}"), F.greatest(x, y).alias(f"b_{id_col}"), "similarity")

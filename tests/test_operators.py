@@ -86,6 +86,14 @@ def test_jaccard_self_join_against_brute_force(spark):
         assert got == expected
 
 
+def test_jaccard_join_with_many_equal_sets_and_a_common_element(spark):
+    rows = [(n, ["all", "a", "b", "c"]) for n in range(2000)]
+    rows += [(2000, ["c", "b", "a", "all", "d"]), (2001, ["all", "x"]), (2002, ["all", "y", "x"]), (2003, ["all"]), (2004, []), (2005, None)]
+    found = jaccard_self_join(spark.createDataFrame(rows, "id long, s array<string>"), "id", "s", 0.6).cache()
+    assert {(r.similarity, r["count"]) for r in found.groupBy("similarity").count().collect()} == {(1.0, 1999000), (0.8, 2000), (2 / 3, 1)}
+    assert found.where("a_id >= b_id").isEmpty() and found.distinct().count() == 2001001
+
+
 def test_connected_components_against_union_find(spark):
     rng = random.Random(11)
     edges = [(f"n{rng.randint(0, 60):02d}", f"n{rng.randint(0, 60):02d}") for _ in range(45)]
