@@ -74,7 +74,6 @@ def jaccard_self_join(
     ).where(F.col("similarity") >= threshold)
     equal = base.where("_copies > 1").select(F.col("_r").alias("_ra"), F.col("_r").alias("_rb"), F.lit(1.0).alias("similarity"))
     members = sets.join(base, [*blocks, "_s"]).select("_r", id_col)
-    members = materialize(members, "jaccard-members")
     x, y = F.col("_x"), F.col("_y")
     pairs = (
         similar.unionByName(equal)
