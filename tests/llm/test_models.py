@@ -67,6 +67,25 @@ def test_toxic_words_raise_the_score_of_unseen_texts(spark):
     assert found[1000].predicted == found[1002].predicted == 0
 
 
+def test_inflected_toxic_words_of_a_second_language_are_found(spark):
+    """Made-up prose in two languages. One has a fixed invented insult; in the
+    other, an invented stem takes an ending that rarely recurs."""
+    rng = random.Random(8)
+
+    def text(number: int) -> str:
+        second = number % 2 == 1
+        words = _sentence(rng, SYLLABLES["bb" if second else "aa"]).split()
+        for at in rng.sample(range(30), 4 if number % 4 < 2 else 0):
+            words[at] = "vrumpol" + "".join(rng.choices("aeioulnrst", k=5)) if second else "grobnik"
+        return " ".join(words)
+
+    judge = toxicity.fit(spark.createDataFrame([(text(k), int(k % 4 < 2)) for k in range(800)], "text string, toxic int"))
+    tests = spark.createDataFrame([(n, text(n)) for n in range(200)], "doc_id long, text string")
+    found = {r.doc_id: r.predicted for r in toxicity.score(tests, judge).collect()}
+    assert sum(found[n] for n in range(1, 200, 4)) >= 48
+    assert sum(found[n] == (n % 4 < 2) for n in found) >= 194
+
+
 def test_toxicity_without_labels_scores_nothing(spark, documents):
     judge = toxicity.fit(documents.selectExpr("text", "0 as toxic"))
     assert {r.score for r in toxicity.score(documents, judge).collect()} == {0.0}
