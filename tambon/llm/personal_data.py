@@ -4,8 +4,9 @@ Patterns find mail addresses, IP addresses, card numbers and phone numbers.
 People also write the same datum again in a spelling that no pattern accepts,
 such as a phone number without its plus sign. So the spans of a document and
 its tokens with the same digits, or the same mail name, become nodes of a
-random field. Skip edges join repeats however far apart, and loopy message
-passing lets the found labels reach them. Tokens that end up with a label are
+random field. Skip edges join each repeat, however far apart, to the one before
+it and to a span that a pattern found, and loopy message passing lets the found
+labels reach them. Tokens that end up with a label are
 added; spans found by patterns always stay. Nodes without a repeat cannot
 change, so documents without one need no inference.
 
@@ -92,7 +93,8 @@ class SkipChainField:
         messages, belief = np.zeros((len(source), states)), own
         agree = np.exp(self.same) - 1
         for _ in range(rounds):
-            sent = belief[source] - messages[back]
+            # Found labels are given: no number of repeats outvotes them.
+            sent = np.where(fixed[source, None], own[source], belief[source] - messages[back])
             sent = np.exp(sent - sent.max(1, keepdims=True))
             new = np.log(sent.sum(1, keepdims=True) + agree * sent)
             new -= new.max(1, keepdims=True)
@@ -133,6 +135,7 @@ def find(texts: list[str | None], field: SkipChainField) -> list[list[Span]]:
                 last[name] = node
         if not last:
             continue
+        by_pattern = dict(last)
         taken = sorted((s, e) for _, s, e, _ in found)
         starts, until = [s for s, _ in taken], np.maximum.accumulate([e for _, e in taken])
         for token in TOKEN.finditer(text):
@@ -147,7 +150,7 @@ def find(texts: list[str | None], field: SkipChainField) -> list[list[Span]]:
             node = len(known)
             known.append(0)
             places.append((number, token.start(), token.end()))
-            pairs.append((last[name], node))
+            pairs += [(other, node) for other in {by_pattern[name], last[name]}]
             last[name] = node
     open_nodes = [k for k, place in enumerate(places) if place]
     if open_nodes:

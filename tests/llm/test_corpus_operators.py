@@ -140,6 +140,15 @@ def test_personal_data_patterns_repeats_and_masks(spark):
     assert masked[2].text is None and masked[1].n_chars == len(masked[1].text)
 
 
+@pytest.mark.parametrize("repeats", [1, 2, 3, 4, 200])
+def test_every_repeat_of_a_datum_is_found(repeats):
+    """A made-up phone number, then the same without its plus sign."""
+    text = "+19885552485" + " or 19885552485" * repeats
+    (spans,) = personal_data.find([text], personal_data.SkipChainField())
+    assert [text[a:b] for _, a, b, _ in spans] == ["+19885552485"] + ["19885552485"] * repeats
+    assert {kind for kind, *_ in spans} == {personal_data.KINDS.index("phone")}
+
+
 @pytest.mark.parametrize("most_open", [1, 8])
 def test_packing_keeps_every_id_and_fills_windows(documents, most_open):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
