@@ -2,9 +2,9 @@
 
 Patterns find mail addresses, IP addresses, card numbers and phone numbers.
 People also write the same datum again in a spelling that no pattern accepts,
-such as a phone number without its plus sign. So the spans of a document and
-its tokens with the same digits, or the same mail name, become nodes of a
-random field. Skip edges join each repeat, however far apart, to the one before
+such as a phone number without its plus sign. So the spans of a document, its
+runs of the same digits with any blanks and punctuation between them, and its
+tokens with the same mail name become nodes of a random field. Skip edges join each repeat, however far apart, to the one before
 it and to a span that a pattern found, and loopy message passing lets the found
 labels reach them. Tokens that end up with a label are
 added; spans found by patterns always stay. Nodes without a repeat cannot
@@ -17,9 +17,9 @@ overlap; each repeat is reported once.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 TOKEN = re.compile(r"[A-Za-z0-9](?:[^\s@]*[A-Za-z0-9])?")
 NOT_DIGIT = re.compile("[^0-9]+")
+DIGITS = re.compile("(?<![A-Za-z0-9])[0-9]+(?![A-Za-z0-9])")
+BETWEEN_DIGITS = re.compile(r"(?:[^\w@]|_)+")
 
 Span = tuple[int, int, int, bool]  # number of the kind, start, end, found by a pattern
 
@@ -117,6 +119,33 @@ def _names(text: str, span: Span) -> list[str]:
     return [digits] if len(digits) > 6 else []
 
 
+def _respelled(text: str, names: Collection[str]) -> Iterator[tuple[int, int, str]]:
+    """Start, end and name of the places that spell one of `names` in any way."""
+    for token in TOKEN.finditer(text):
+        name = token[0].lower()
+        if name in names and not name.isdigit():
+            yield token.start(), token.end(), name
+    longest = max((len(n) for n in names if n.isdigit()), default=0)
+    if not longest:
+        return
+    groups, joined = [m.span() for m in DIGITS.finditer(text)], []
+    for (_, end), (start, _) in pairwise(groups):
+        joined.append(BETWEEN_DIGITS.fullmatch(text, end, start) is not None)
+    first = 0
+    while first < len(groups):
+        digits, last, found = "", first, None
+        while len(digits) < longest:
+            digits += text[slice(*groups[last])]
+            if digits in names:
+                found = last, digits
+            if last == len(joined) or not joined[last]:
+                break
+            last += 1
+        if found:
+            yield groups[first][0], groups[found[0]][1], found[1]
+        first = found[0] + 1 if found else first + 1
+
+
 def find(texts: list[str | None], field: SkipChainField) -> list[list[Span]]:
     """Spans of each text by kind and start. The repeats of all texts are solved
     together, as one graph without edges between texts."""
@@ -124,7 +153,6 @@ def find(texts: list[str | None], field: SkipChainField) -> list[list[Span]]:
     known, pairs, places = [], [], []
     for number, (text, found) in enumerate(zip(texts, spans, strict=True)):
         last: dict[str, int] = {}
-        covered = defaultdict(bool)
         for span in found:
             for name in _names(text, span):
                 node = len(known)
@@ -138,18 +166,15 @@ def find(texts: list[str | None], field: SkipChainField) -> list[list[Span]]:
         by_pattern = dict(last)
         taken = sorted((s, e) for _, s, e, _ in found)
         starts, until = [s for s, _ in taken], np.maximum.accumulate([e for _, e in taken])
-        for token in TOKEN.finditer(text):
-            name = token[0].lower()
-            digits = NOT_DIGIT.sub("", name)
-            name = digits if digits in last and not re.search("[a-z]", name) else name
-            if name not in last or covered[token.start()]:
-                continue
-            before = int(np.searchsorted(starts, token.end())) - 1
-            if before >= 0 and until[before] > token.start():
+        free = 0
+        for start, end, name in sorted(_respelled(text, by_pattern.keys())):
+            before = int(np.searchsorted(starts, end)) - 1
+            if start < free or (before >= 0 and until[before] > start):
                 continue
+            free = end
             node = len(known)
             known.append(0)
-            places.append((number, token.start(), token.end()))
+            places.append((number, start, end))
             pairs += [(other, node) for other in {by_pattern[name], last[name]}]
             last[name] = node
     open_nodes = [k for k, place in enumerate(places) if place]

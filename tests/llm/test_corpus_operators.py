@@ -149,6 +149,14 @@ def test_every_repeat_of_a_datum_is_found(repeats):
     assert {kind for kind, *_ in spans} == {personal_data.KINDS.index("phone")}
 
 
+def test_repeats_are_found_with_blanks_and_between_other_numbers():
+    """Made-up numbers; the last two are other numbers and stay."""
+    spellings = ["1 988 555 2485", "1 (988) 555 - 2485", "1.988.555.2485", "19885552485"]
+    text = "+1 988 555 2485; " + ", then ".join(f"12 {s} 7" for s in spellings) + "; 1 988 555 2486, x19885552485"
+    (spans,) = personal_data.find([text], personal_data.SkipChainField())
+    assert [text[a:b] for _, a, b, _ in spans] == ["+1 988 555 2485", *spellings]
+
+
 @pytest.mark.parametrize("most_open", [1, 8])
 def test_packing_keeps_every_id_and_fills_windows(documents, most_open):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
