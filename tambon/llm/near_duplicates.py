@@ -194,7 +194,12 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """`docs` with one document of each group of near copies at a similarity of
-    0.8, the one with the smallest id."""
-    copies = group_near_duplicates(docs, 80).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """`docs` with one row of each group of near copies at a similarity of 0.8,
+    the one with the smallest id. Rows are told apart by a number of their own, so
+    copies with equal or missing ids count as copies too."""
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = group_near_duplicates(numbered, 80, key="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    members = materialize(groups.join(numbered.select("_row", "doc_id"), "_row"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    copies = members.join(first, "_row", "left_anti").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)

@@ -41,6 +41,14 @@ def test_near_duplicate_groups_equal_all_pairs(documents):
     assert sum(k != r for k, r in root.items()) >= 5
 
 
+def test_copies_with_equal_or_missing_ids_are_kept_once(spark):
+    a, b, c, d = (prose(n, 60) for n in range(200, 204))
+    rows = [(9, a), (4, a), (4, a), (None, a), (None, b), (None, b), (7, c), (7, d), (8, None), (None, "")]
+    kept = near_duplicates.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    expected = [(4, a), (None, b), (7, c), (7, d), (8, None), (None, "")]
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(expected)
+
+
 def test_links_survive_small_blocks(spark, monkeypatch):
     """Chains of edits: neighbours are similar, the ends are not."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
