@@ -13,7 +13,7 @@ from tambon.plans import api, classify
 from tambon.plans.analysis import latest_analysis
 from tambon.sources.tables import Tables
 
-from conftest import duck
+from comparison import duck
 
 
 def test_approx_percentiles_within_rank_error(spark, mid_dir):

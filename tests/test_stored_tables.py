@@ -14,7 +14,7 @@ from tambon.sources.schemas import COMPLAINTS, PRIORITY_LEVELS, WORKFLOW_LOGS
 from tambon.streaming import jobs
 from tambon.streaming.late import file_order, late_rows
 
-from conftest import rows_of
+from comparison import rows_of
 
 
 def made(spark, schema, rows):
