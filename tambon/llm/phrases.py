@@ -178,7 +178,8 @@ def _frequent(texts: DataFrame, least: int, sample: int) -> DataFrame:
     opening = _pair(*(often[c].to_numpy(np.int64).view(np.uint64) for c in "ab"))
     runs = texts.mapInArrow(lambda it: _count_triples(it, opening), schema)
     merged = runs.repartition("a", "b", "deal").groupBy("a", "b", "deal", "c").agg(F.sum("n").alias("n"))
-    triples = merged.filter((F.col("c") != 0) & (F.col("n") >= least)).select("a", "b", "c", "n")
+    # A condition on c alone would move below the shuffle, which could then not serve both.
+    triples = merged.filter(F.when(F.col("c") != 0, F.col("n")) >= least).select("a", "b", "c", "n")
     pairs = merged.groupBy("a", "b", "deal").agg(F.sum("n").alias("n")).filter((F.col("deal") != 0) | (F.col("n") >= least))
     both = materialize(triples.union(pairs.select("a", "b", F.lit(0).cast("long"), "n")), "frequent-phrases")
     return both.groupBy("a", "b", "c").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
