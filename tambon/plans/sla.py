@@ -15,7 +15,7 @@ dominant tenant does not concentrate work in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambon.functions.time import add_minutes, minutes_between, ts_lit
@@ -63,24 +63,17 @@ def with_ends(current: DataFrame, logs: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def _priority_targets(priorities: DataFrame) -> DataFrame:
+def priority_targets(priorities: DataFrame) -> DataFrame:
     return priorities.select("priority_id", "priority_code", "sla_response_time_min", "sla_resolution_time_min")
 
 
-def sla_tracking(
-    complaints: DataFrame, logs: DataFrame, priorities: DataFrame, as_of: str = EXTRACT_TIME
-) -> DataFrame:
-    """SLA rows of every complaint at ``as_of``.
-
-    ``complaints`` is the raw change extract and ``logs`` the raw workflow
-    log; both are cleaned here.
-    """
-    cur = current_complaints(complaints).where(F.col("created_at") < ts_lit(as_of))
-    cur = cur.select("complaint_id", "tenant_id", "priority_id", "created_at")
-    cur = cur.join(_priority_targets(priorities), "priority_id")
-    rows = with_ends(cur, logs, as_of).select(
+def response_and_resolution(ends: DataFrame, *kept: str) -> DataFrame:
+    """A RESPONSE and a RESOLUTION row of each complaint that has such a target,
+    from its targets and ends; the columns ``kept`` stay."""
+    rows = ends.select(
         "complaint_id",
         "tenant_id",
+        *kept,
         F.col("priority_code").alias("sla_name"),
         F.col("created_at").alias("start_time"),
         F.explode(
@@ -98,10 +91,23 @@ def sla_tracking(
             )
         ).alias("s"),
     )
-    rows = rows.select("complaint_id", "tenant_id", "sla_name", "start_time", "s.*").where(
+    return rows.select("complaint_id", "tenant_id", *kept, "sla_name", "start_time", "s.*").where(
         F.col("target_minutes").isNotNull()
     )
-    return judge(rows, as_of)
+
+
+def sla_tracking(
+    complaints: DataFrame, logs: DataFrame, priorities: DataFrame, as_of: str = EXTRACT_TIME
+) -> DataFrame:
+    """SLA rows of every complaint at ``as_of``.
+
+    ``complaints`` is the raw change extract and ``logs`` the raw workflow
+    log; both are cleaned here.
+    """
+    cur = current_complaints(complaints).where(F.col("created_at") < ts_lit(as_of))
+    cur = cur.select("complaint_id", "tenant_id", "priority_id", "created_at")
+    cur = cur.join(priority_targets(priorities), "priority_id")
+    return judge(response_and_resolution(with_ends(cur, logs, as_of)), as_of)
 
 
 def with_breach_flag(current: DataFrame, logs: DataFrame, priorities: DataFrame,
@@ -111,7 +117,7 @@ def with_breach_flag(current: DataFrame, logs: DataFrame, priorities: DataFrame,
     target or when created at or after ``as_of``). Complaint rows and logs
     are joined once, so summaries need no second pass over complaints."""
     now = ts_lit(as_of)
-    x = with_ends(current.join(_priority_targets(priorities), "priority_id", "left"), logs, as_of)
+    x = with_ends(current.join(priority_targets(priorities), "priority_id", "left"), logs, as_of)
 
     def breached(target: str, end: str) -> F.Column:
         due = F.timestamp_add("MINUTE", F.col(target), F.col("created_at"))
@@ -126,10 +132,10 @@ def with_breach_flag(current: DataFrame, logs: DataFrame, priorities: DataFrame,
     )
 
 
-def judge(rows: DataFrame, as_of: str) -> DataFrame:
+def judge(rows: DataFrame, as_of: str | Column) -> DataFrame:
     """Due time, elapsed minutes, breach flag and status of SLA rows that
     carry start_time, target_minutes and end_time (null if not ended)."""
-    now = ts_lit(as_of)
+    now = as_of if isinstance(as_of, Column) else ts_lit(as_of)
     due = add_minutes("start_time", "target_minutes")
     rows = rows.withColumn("due_time", due)
     ended = F.col("end_time").isNotNull()

@@ -257,16 +257,19 @@ def case_state_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpoin
 KEY_BUCKETS = 32
 
 
-def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str, buckets: int = KEY_BUCKETS) -> None:
+def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str, buckets: int = KEY_BUCKETS,
+                  replaced: DataFrame | None = None) -> None:
     """Replace the rows of ``rows``' keys in the table at ``path`` (parquet
     partitioned by a hash bucket of the key), rewriting touched buckets only.
     The merged buckets are materialised first, because they are read from
-    the same path they replace."""
-    rows = rows.withColumn("key_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    the same path they replace. ``replaced`` has the keys whose old rows go,
+    where some of them have no new row."""
+    rows = rows.withColumn("key_bucket", key_bucket(key, buckets))
     old = read_or_none(spark, path)
     if old is not None:
-        touched = rows.select("key_bucket").distinct()
-        keep = old.join(F.broadcast(touched), "key_bucket", "left_semi").join(rows.select(key), key, "left_anti")
+        gone = (rows if replaced is None else replaced).select(key, key_bucket(key, buckets).alias("key_bucket"))
+        touched = gone.select("key_bucket").distinct()
+        keep = old.join(F.broadcast(touched), "key_bucket", "left_semi").join(gone.select(key), key, "left_anti")
         rows = keep.unionByName(rows)
     # written once to the checkpoint folder before it replaces the buckets it read
     overwrite_partitions(materialize(rows, "upsert"), path, "key_bucket")
@@ -383,7 +386,7 @@ FROM l GROUP BY 1"""
 
 # ------------------------------------------- keyed recompute: responses
 
-def _bucket(col: str, buckets: int = KEY_BUCKETS) -> F.Column:
+def key_bucket(col: str, buckets: int = KEY_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
@@ -406,7 +409,7 @@ def response_join_stream(spark: SparkSession, src_dir: str, complaints: DataFram
     ledger = f"{out_dir}/response_ledger"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(normalised_action().isin("SUBMIT", "ASSIGNED")).withColumn("key_bucket", _bucket("complaint_id"))
+        rows = batch.where(normalised_action().isin("SUBMIT", "ASSIGNED")).withColumn("key_bucket", key_bucket("complaint_id"))
         new = append_new(rows, ledger, ["workflow_log_id"], "key_bucket")
         logs = _touched_rows(spark, ledger, new, "complaint_id")
         result = response_within_target(complaints, logs, priorities)
@@ -419,98 +422,6 @@ def read_responses(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/responses").drop("key_bucket")
 
 
-# ------------------------------------------------- keyed recompute: SLA timer
-
-def _clock(spark: SparkSession, out_dir: str):
-    c = read_or_none(spark, f"{out_dir}/clock")
-    return None if c is None else c.agg(F.max("clock")).first()[0]
-
-
-def _set_clock(spark: SparkSession, out_dir: str, value) -> None:
-    spark.createDataFrame([(value,)], "clock timestamp_ntz").write.mode("overwrite").parquet(f"{out_dir}/clock")
-
-
-def _refresh_sla(spark: SparkSession, out_dir: str, complaint_ids: DataFrame, complaints: DataFrame,
-                 priorities: DataFrame, clock) -> None:
-    from tambon.plans.sla import sla_tracking_build
-
-    ledger = f"{out_dir}/sla_ledger"
-    ids = complaint_ids.distinct()
-    known = read_or_none(spark, ledger)
-    if known is not None:
-        touched = in_partitions(ids.select(_bucket("complaint_id").alias("key_bucket")), "key_bucket")
-        logs = known.where(touched).join(ids, "complaint_id", "left_semi").drop("key_bucket")
-    else:
-        logs = spark.createDataFrame([], WORKFLOW_LOGS)
-    subset = complaints.join(ids, "complaint_id", "left_semi")
-    rows = sla_tracking_build(subset, logs, priorities, clock.strftime("%Y-%m-%d %H:%M:%S.%f"))
-    # the key of the SLA table is (complaint_id, sla_type); a complaint's rows are replaced together
-    upsert_by_key(spark, rows, f"{out_dir}/sla", "complaint_id")
-
-
-def sla_timer_stream(spark: SparkSession, src_dir: str, complaints: DataFrame, priorities: DataFrame,
-                     out_dir: str, checkpoint: str, trigger_once: bool = True):
-    """SLA rows kept current as workflow actions stream in, with event time
-    as the clock (the greatest action time seen). Each batch re-evaluates
-    the complaints it touched and fires the timers that fell due: pending
-    rows whose due time the clock has passed. A late action re-evaluates its
-    complaint, so an early breach is corrected, and rows are replaced by key,
-    never added twice. ``advance_sla_clock`` fires timers when the stream
-    ends."""
-    ledger = f"{out_dir}/sla_ledger"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("key_bucket", _bucket("complaint_id"))
-        new = append_new(rows, ledger, ["workflow_log_id"], "key_bucket")
-        old_clock = _clock(spark, out_dir)
-        seen_max = new.agg(F.max("action_datetime")).first()[0]
-        clock = max([c for c in (old_clock, seen_max) if c is not None], default=None)
-        if clock is None:
-            return
-        if old_clock is None:
-            touched = complaints.select("complaint_id")  # first run: every complaint gets its rows
-        else:
-            touched = new.select("complaint_id").unionByName(_due_between(spark, out_dir, complaints, old_clock, clock))
-        _refresh_sla(spark, out_dir, touched, complaints, priorities, clock)
-        _set_clock(spark, out_dir, clock)
-
-    return run_stream(file_stream(spark, src_dir, WORKFLOW_LOGS), handle, checkpoint, trigger_once)
-
-
-def _due_between(spark: SparkSession, out_dir: str, complaints: DataFrame, lo, hi) -> DataFrame:
-    """Complaints that change as the clock moves from lo to hi: those with a
-    pending SLA row that falls due, whose timers fire, and those created since,
-    which have no rows yet. A row is breached once the clock is past its due
-    time, so one due exactly at lo has not fired before."""
-    sla = spark.read.parquet(f"{out_dir}/sla")
-    fired = sla.where(
-        (F.col("sla_status") == "PENDING") & (F.col("due_time") >= F.lit(lo)) & (F.col("due_time") < F.lit(hi))
-    ).select("complaint_id")
-    created = complaints.where((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi)))
-    return fired.unionByName(created.select("complaint_id"))
-
-
-def advance_sla_clock(spark: SparkSession, out_dir: str, complaints: DataFrame, priorities: DataFrame,
-                      to_time: str) -> None:
-    """Move the event-time clock to ``to_time`` (e.g. the end of the
-    stream) and fire every timer that falls due on the way."""
-    import datetime as dt
-
-    target = dt.datetime.fromisoformat(to_time)
-    old = _clock(spark, out_dir)
-    if old is not None and old >= target:
-        return
-    due = _due_between(spark, out_dir, complaints, old, target) if old is not None else complaints.select("complaint_id")
-    _refresh_sla(spark, out_dir, due, complaints, priorities, target)
-    _set_clock(spark, out_dir, target)
-
-
-def read_sla(spark: SparkSession, out_dir: str) -> DataFrame:
-    from tambon.plans.sla import SLA_COLUMNS
-
-    return spark.read.parquet(f"{out_dir}/sla").select(*SLA_COLUMNS)
-
-
 # ---------------------------------------------- keyed recompute: sessions
 
 def api_sessions_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpoint: str, gap_minutes: int = 30,
@@ -529,7 +440,7 @@ def api_sessions_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpo
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("ip_address").isNotNull()).withColumn("key_bucket", _bucket("ip_address"))
+        rows = batch.where(F.col("ip_address").isNotNull()).withColumn("key_bucket", key_bucket("ip_address"))
         new = append_new(rows, ledger, ["log_id"], "key_bucket")
         span = new.groupBy("ip_address", "key_bucket").agg(
             F.min("request_time").alias("_lo"), F.max("request_time").alias("_hi"))
@@ -548,7 +459,7 @@ def api_sessions_stream(spark: SparkSession, src_dir: str, out_dir: str, checkpo
             F.col("request_time").between(F.col("_lo"), F.col("_hi")))
         fresh = api_sessionize(in_span, gap_minutes).select(
             "ip_address", "session_start", "session_end", "requests", "errors"
-        ).withColumn("key_bucket", _bucket("ip_address"))
+        ).withColumn("key_bucket", key_bucket("ip_address"))
         if old is not None:
             keep = old.join(F.broadcast(buckets), "key_bucket", "left_semi").join(
                 span, ["ip_address", "key_bucket"], "left").where(

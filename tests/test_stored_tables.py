@@ -51,28 +51,6 @@ def test_sweep_marks_only_its_rows(spark, small_dir):
             assert row == old[key]
 
 
-def test_sla_stream_keeps_complaints_without_log_rows(spark):
-    day = dt.datetime(2026, 1, 1)
-    complaint = {"tenant_id": "t", "priority_id": "p", "updated_at": day}
-    complaints = made(spark, COMPLAINTS, [
-        complaint | {"complaint_id": "early", "created_at": day},
-        complaint | {"complaint_id": "at the clock", "created_at": day + dt.timedelta(hours=2)},
-        complaint | {"complaint_id": "silent", "created_at": day + dt.timedelta(hours=3)},
-    ])
-    priorities = made(spark, PRIORITY_LEVELS, [
-        {"priority_id": "p", "priority_code": "HIGH", "sla_response_time_min": 60, "sla_resolution_time_min": 600}])
-    base = scratch_path(spark, "sla-stream-test")
-    logs = [{"workflow_log_id": str(h), "complaint_id": "early", "action_type": "ASSIGNED", "action_datetime": day + dt.timedelta(hours=h)}
-            for h in (2, 4)]
-    for n, row in enumerate(logs):
-        made(spark, WORKFLOW_LOGS, [row]).write.parquet(f"{base}/src/{n}")
-        jobs.sla_timer_stream(spark, f"{base}/src", complaints, priorities, f"{base}/out", f"{base}/ckpt")
-    jobs.advance_sla_clock(spark, f"{base}/out", complaints, priorities, "2026-01-02 00:00:00")
-    expected = sla.sla_tracking_build(complaints, made(spark, WORKFLOW_LOGS, logs), priorities, "2026-01-02 00:00:00")
-    assert expected.count() == 6
-    assert rows_of(jobs.read_sla(spark, f"{base}/out")) == rows_of(expected)
-
-
 def test_file_order_over_files_of_unequal_size(spark):
     base = scratch_path(spark, "file-order-test")
     start = dt.datetime(2026, 1, 1)
