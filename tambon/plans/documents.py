@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tambon.functions.time import micros_as_minutes
-from tambon.plans.common import current_complaints
 from tambon.sources.tables import Tables
 
 
@@ -305,73 +303,3 @@ def redact_channel_secrets(channels: DataFrame) -> DataFrame:
 
 def run_redact_channel_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return redact_channel_secrets(Tables(spark, base_dir).channels)
-
-
-def business_minutes(complaints: DataFrame, channels: DataFrame) -> DataFrame:
-    """Minutes to resolution counted only inside the intake channel's
-    operating hours and days (1 = Monday .. 7 = Sunday).
-
-    The interval is cut into calendar days on executors (one row per day
-    of the case's life, bounded by its duration), each day's overlap with
-    the opening window is measured, and the overlaps are summed per case.
-    """
-    cfg = channel_config_settings(channels).where(
-        F.col("hours_start").isNotNull() & F.col("hours_end").isNotNull() & F.col("open_days").isNotNull()
-    ).select("channel_id", "channel_code", "hours_start", "hours_end", "open_days")
-    cur = current_complaints(complaints).where(
-        F.col("resolved_at").isNotNull() & (F.col("resolved_at") >= F.col("created_at"))
-    ).select("complaint_id", "channel_id", "created_at", "resolved_at")
-    cur = cur.join(cfg, "channel_id")
-
-    def minute_of_day(hhmm: Column) -> Column:
-        parts = F.split(hhmm, ":")
-        return parts.getItem(0).cast("int") * 60 + parts.getItem(1).cast("int")
-
-    days = cur.select(
-        "*", F.explode(F.sequence(F.to_date("created_at"), F.to_date("resolved_at"))).alias("d")
-    ).where(F.array_contains("open_days", F.weekday("d") + 1))
-    day_start = F.col("d").cast("timestamp_ntz")
-    open_at = F.timestamp_add("MINUTE", minute_of_day(F.col("hours_start")), day_start)
-    close_at = F.timestamp_add("MINUTE", minute_of_day(F.col("hours_end")), day_start)
-    lo = F.greatest(open_at, F.col("created_at"))
-    hi = F.least(close_at, F.col("resolved_at"))
-    overlap = F.greatest(F.timestamp_diff("MICROSECOND", lo, hi), F.lit(0))
-    per_day = days.select("complaint_id", overlap.alias("_us"))
-    biz = per_day.groupBy("complaint_id").agg(F.sum("_us").alias("_biz"))
-    out = cur.join(biz, "complaint_id", "left").fillna(0, ["_biz"])
-    total = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("resolved_at"))
-    return out.select(
-        "complaint_id", "channel_code",
-        micros_as_minutes(F.col("_biz")).alias("business_minutes"),
-        micros_as_minutes(total).alias("elapsed_minutes"),
-    )
-
-
-def run_business_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return business_minutes(t.complaints, t.channels)
-
-
-
-BUSINESS_MINUTES_SQL = """
-WITH cur AS (SELECT * FROM complaints QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY updated_at DESC) = 1),
-ch AS (SELECT channel_id, channel_code, json_extract_string(config, '$.operating_hours.start') AS hs,
-              json_extract_string(config, '$.operating_hours.end') AS he,
-              CAST(json_extract(config, '$.operating_hours.days') AS INTEGER[]) AS days
-       FROM channels WHERE json_extract(config, '$.operating_hours.start') IS NOT NULL
-         AND json_extract(config, '$.operating_hours.end') IS NOT NULL
-         AND json_extract(config, '$.operating_hours.days') IS NOT NULL),
-c AS (SELECT cur.complaint_id, ch.channel_code, cur.created_at, cur.resolved_at, ch.hs, ch.he, ch.days
-      FROM cur JOIN ch ON cur.channel_id = ch.channel_id
-      WHERE cur.resolved_at IS NOT NULL AND cur.resolved_at >= cur.created_at),
-d AS (SELECT c.*, CAST(g AS DATE) AS day
-      FROM c, unnest(generate_series(CAST(created_at AS DATE), CAST(resolved_at AS DATE), INTERVAL 1 DAY)) AS u(g)),
-o AS (SELECT complaint_id,
-             greatest(0, epoch_us(least(day + CAST(he AS TIME), resolved_at))
-                         - epoch_us(greatest(day + CAST(hs AS TIME), created_at))) AS us
-      FROM d WHERE list_contains(days, isodow(day)))
-SELECT c.complaint_id, c.channel_code,
-       CAST(round(coalesce((SELECT sum(us) FROM o WHERE o.complaint_id = c.complaint_id), 0) / 60000000.0, 2)
-            AS DECIMAL(12,2)) AS business_minutes,
-       CAST(round((epoch_us(c.resolved_at) - epoch_us(c.created_at)) / 60000000.0, 2) AS DECIMAL(12,2)) AS elapsed_minutes
-FROM c"""

@@ -9,12 +9,15 @@ tenant_id, template_code, channel, body (text with ``{name}`` placeholders).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambon.plans.common import current_complaints
 from tambon.sources.tables import Tables
 
+#: A placeholder, text without braces, or a brace that belongs to no placeholder.
+PART = r"\{[^{}]+\}|[^{]+|\{"
+
 
 def _opened(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
     records = spark.read.parquet(f"{base_dir}/complaint_records.parquet")
@@ -70,19 +73,23 @@ def render_templates(notifications: DataFrame, templates: DataFrame) -> DataFram
     """Message text of each notification: its template's body with every
     ``{name}`` replaced by the value of ``name`` in the notification's data
     (strings unquoted, other values as compact JSON); unknown placeholders
-    stay as written. Templates join by (tenant, template code, channel)."""
+    stay as written. The body is cut at its placeholders once, so a value that
+    itself contains ``{name}`` is not filled again. Templates join by (tenant,
+    template code, channel); without one the message is null."""
     t = templates.select("tenant_id", "template_code", "channel", "body")
     j = notifications.join(t, ["tenant_id", "template_code", "channel"], "left")
     values = F.transform_values(
         F.try_variant_get(F.try_parse_json("data"), "$", "map<string,variant>"),
         lambda k, v: F.coalesce(F.try_variant_get(v, "$", "string"), F.to_json(v)),
     )
-    text = F.aggregate(
-        F.coalesce(F.map_entries(values), F.array().cast("array<struct<key:string,value:string>>")),
-        F.col("body"),
-        lambda acc, e: F.replace(acc, F.concat(F.lit("{"), e["key"], F.lit("}")), F.coalesce(e["value"], F.lit(""))),
-    )
-    return j.select("notification_id", "tenant_id", "template_code", "channel", text.alias("message"))
+    j = j.withColumn("_values", values).withColumn("_parts", F.regexp_extract_all("body", F.lit(PART), 0))
+
+    def filled(part: Column) -> Column:
+        name = F.substring(part, F.lit(2), F.length(part) - 2)
+        known = part.startswith("{") & part.endswith("}") & F.coalesce(F.map_contains_key("_values", name), F.lit(False))
+        return F.when(known, F.coalesce(F.col("_values")[name], F.lit(""))).otherwise(part)
+
+    return j.select("notification_id", "tenant_id", "template_code", "channel", F.array_join(F.transform("_parts", filled), "").alias("message"))
 
 
 def storage_by_type(files: DataFrame, top_owners: int = 3) -> DataFrame:

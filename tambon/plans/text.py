@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambon.operators.similarity import jaccard_self_join
+from tambon.operators.skew import skewed_join
 from tambon.plans.common import CURRENT_COMPLAINTS_SQL, current_complaints, trimmed_district
-from tambon.session import scratch_path
+from tambon.session import materialize, scratch_path
 from tambon.sources.tables import Tables
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}\p{M}]+"
@@ -215,8 +216,9 @@ def keyword_extract_tfidf(complaints: DataFrame, k: int = 5, min_len: int = 2) -
     d = d.withColumn("_len", F.size("tok"))
     tf = d.select("complaint_id", "_len", F.explode("tok").alias("keyword")).groupBy(
         "complaint_id", "_len", "keyword").agg(F.count("*").alias("_c"))
+    tf = materialize(tf, "term-counts")
     dfreq = tf.groupBy("keyword").agg(F.count("*").alias("_df"))
-    x = tf.join(dfreq, "keyword").withColumn("_one", F.lit(1)).join(F.broadcast(n_docs), "_one")
+    x = skewed_join(tf, dfreq, "keyword").withColumn("_one", F.lit(1)).join(F.broadcast(n_docs), "_one")
     weight = (F.col("_c") / F.col("_len")) * F.log(F.col("N") / F.col("_df"))
     x = x.withColumn("weight", weight.cast("double"))
     w = Window.partitionBy("complaint_id").orderBy(F.desc("weight"), "keyword")
@@ -255,23 +257,23 @@ def token_script(t: Column) -> Column:
 
 def text_token_stats(complaints: DataFrame) -> DataFrame:
     """Token counts, distinct tokens, complaints, mean length and distinct
-    character bigrams per tenant and script."""
-    d = _docs(complaints)
-    t = d.select("tenant_id", "complaint_id", F.explode("tok").alias("token")).withColumn("script", token_script(F.col("token")))
-    t = t.withColumn("_len", F.length("token"))
-    stats = t.groupBy("tenant_id", "script").agg(
-        F.count("*").alias("tokens"), F.count_distinct("token").alias("distinct_tokens"),
-        F.count_distinct("complaint_id").alias("complaints"), F.avg("_len").alias("mean_chars"),
-    )
-    distinct_tok = t.select("tenant_id", "script", "token", "_len").distinct()
-    bi = distinct_tok.where(F.col("_len") >= 2).select(
-        "tenant_id", "script",
-        F.explode(F.transform(F.sequence(F.lit(1), F.col("_len") - 1), lambda i: F.substring("token", i, 2))).alias("bg"),
-    ).groupBy("tenant_id", "script").agg(F.count_distinct("bg").alias("bigrams"))
-    return stats.join(bi, ["tenant_id", "script"], "left").select(
-        "tenant_id", "script", "tokens", "distinct_tokens", "complaints", "mean_chars",
-        F.coalesce("bigrams", F.lit(0)).cast("long").alias("bigrams"),
-    )
+    character bigrams per tenant and script.
+
+    Equal tokens are counted together first; all other numbers come from these
+    counts, so no token row is read or shuffled twice. In how many complaints a
+    script occurs is known before their tokens are opened."""
+    d = materialize(_docs(complaints).select("tenant_id", "tok"), "token-lists")
+    keys = ["tenant_id", "script"]
+    holding = d.select("tenant_id", F.explode(F.array_distinct(F.transform("tok", token_script))).alias("script")).groupBy(*keys).agg(
+        F.count("*").alias("complaints"))
+    each = d.select("tenant_id", F.explode("tok").alias("token")).groupBy("tenant_id", "token").agg(F.count("*").alias("n"))
+    each = materialize(each.withColumn("script", token_script(F.col("token"))).withColumn("_len", F.length("token")), "token-counts")
+    stats = each.groupBy(*keys).agg(
+        F.sum("n").alias("tokens"), F.count("*").alias("distinct_tokens"), (F.sum(F.col("n") * F.col("_len")) / F.sum("n")).alias("mean_chars"))
+    pairs = F.transform(F.sequence(F.lit(1), F.col("_len") - 1), lambda i: F.substring("token", i, 2))
+    bigrams = each.where("_len >= 2").select(*keys, F.explode(pairs).alias("bigram")).distinct().groupBy(*keys).agg(F.count("*").alias("bigrams"))
+    return stats.join(holding, keys).join(bigrams, keys, "left").select(
+        *keys, "tokens", "distinct_tokens", "complaints", "mean_chars", F.coalesce("bigrams", F.lit(0)).cast("long").alias("bigrams"))
 
 
 def run_text_token_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tambon.plans.documents import business_minutes
+from tambon.plans.opening_hours import business_minutes
 from tambon.plans.history import complaints_upsert, export_csv, merge_into_current, read_export
 from tambon.plans.quality import load_lookup_tables
 from tambon.plans.sla import sla_breach_sweep, sla_tracking_build

@@ -39,6 +39,13 @@ def test_render_templates(spark):
     assert got == {"n1": "Case A-17 is now ปิดแล้ว (3); {missing}", "n2": "Case {no} is now {status} ({n}); {missing}"}
 
 
+def test_values_are_not_filled_again(spark):
+    """Made-up data whose values look like placeholders, and stray braces."""
+    df = spark.createDataFrame([_n(1, "u1", False, data='{"a": "{b}", "b": "{a}$1", "c d": null}')], NOTIF)
+    tpl = spark.createDataFrame([("t1", "ST", "LINE", "{a}{b}|{c d}|{ x {a} } {{b}} {}")], "tenant_id string, template_code string, channel string, body string")
+    assert render_templates(df, tpl).collect()[0].message == "{b}{a}$1|null|{ x {b} } {{a}$1} {}"
+
+
 def test_storage_by_type(spark):
     rows = [(f"f{i}", f"c{i}", "t1", "jpg" if i % 3 else "pdf", None, size, f"u{i % 2}", T0)
             for i, size in enumerate([100, 200, 300, 400, 500, 600])]
