@@ -106,16 +106,27 @@ def _signature_columns(texts: pa.Array) -> list[pa.Array]:
 
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of linked documents from rows sorted by `cell` and `role`: in each
-    cell the held sets (role 0) come first, then the sets to compare."""
-    cell, held_ids, held_sets, index = None, [], [], None
+    """Links between documents from rows sorted by `cell` and `role`: in each cell
+    the held sets (role 0) come first, then the sets to compare.
+
+    A set is linked to one of the held sets that it is similar to. These are
+    linked to each other where no earlier link connects them, so the links grow
+    with the sets and not with the pairs, and connect the same documents."""
+    cell, held_ids, held_sets, index, groups = None, [], [], None, []
+
+    def group(k: int) -> int:
+        while groups[k] != k:
+            groups[k] = k = groups[groups[k]]
+        return k
+
     for batch in batches:
         found_a, found_b = [], []
         rows = zip(*(batch.column(k).to_pylist() for k in ("cell", "role", "id")), shingle_sets(batch.column("text")), strict=True)
         for key, role, name, shingles in rows:
             if key != cell:
-                cell, held_ids, held_sets, index = key, [], [], None
+                cell, held_ids, held_sets, index, groups = key, [], [], None, []
             if role == 0:
+                groups.append(len(held_ids))
                 held_ids.append(name)
                 held_sets.append(shingles)
                 continue
@@ -131,9 +142,14 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             hits = high - low
             at = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
             shared = np.bincount(owners[at], minlength=len(sizes))
-            for k in np.flatnonzero(100 * shared >= percent * (sizes + len(shingles) - shared)):
-                if held_ids[k] != name:
-                    found_a.append(name)
+            similar = np.flatnonzero(100 * shared >= percent * (sizes + len(shingles) - shared)).tolist()
+            if similar and held_ids[similar[0]] != name:
+                found_a.append(name)
+                found_b.append(held_ids[similar[0]])
+            for k in similar[1:]:
+                if group(k) != group(similar[0]):
+                    groups[group(k)] = group(similar[0])
+                    found_a.append(held_ids[similar[0]])
                     found_b.append(held_ids[k])
         yield pa.RecordBatch.from_arrays([pa.array(found_a, pa.int64()), pa.array(found_b, pa.int64())], names=["a", "b"])
 
@@ -168,7 +184,10 @@ def group_near_duplicates(docs: DataFrame, percent: int, text: str = "text", key
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
     matches = materialize(banded.join(shared, "band").select("node", "first", "n"), "band-matches")
-    families = connected_components(matches.filter("node != first").select("node", "first").distinct(), "node", "first")
+    # A node's partners are linked to the smallest of them: large families have the same few partners.
+    partners = matches.groupBy("node").agg(F.collect_set("first").alias("partners"))
+    joined = partners.select(F.explode(F.array_union("partners", F.array("node"))).alias("node"), F.array_min("partners").alias("first"))
+    families = connected_components(joined.filter("node != first").distinct(), "node", "first")
     degree = matches.groupBy(F.col("node").alias("id")).agg(F.sum("n").alias("degree"))
     scored = families.join(degree, "id")
     hubs = scored.groupBy("label").agg(F.max_by("id", F.struct("degree", -F.col("id"))).alias("hub"))

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,19 @@ def test_links_survive_small_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_links_grow_with_the_texts_and_not_with_their_pairs():
+    """Near copies of two texts in one cell; half of each are held."""
+    texts = [prose(300 + n % 2, 200) + f" tail{n}" for n in range(200)]
+    rows = sorted(({"cell": "c", "role": int(n >= 100), "id": n, "text": t} for n, t in enumerate(texts)), key=lambda r: r["role"])
+    halves = [pa.RecordBatch.from_pylist(rows[:130]), pa.RecordBatch.from_pylist(rows[130:])]
+    links = [pair for batch in near_duplicates._links(iter(halves), 85) for pair in zip(*batch.to_pydict().values(), strict=True)]
+    reached = {0, 1}
+    for _ in range(3):
+        reached |= {x for pair in links for x in pair if reached & set(pair)}
+    assert reached == set(range(200)) and all((a - b) % 2 == 0 for a, b in links)
+    assert len(links) <= 200
+
+
 def test_super_min_hash_estimates_similarity():
     items = np.random.default_rng(0).integers(0, 2**63, 900).astype(np.uint64)
     a, b = near_duplicates.super_min_hash([items[:600], items[300:]])
