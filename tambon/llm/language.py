@@ -188,7 +188,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Documents in one of the languages that `docs` is labelled with; `lang`
     becomes the identified one. Null texts and texts without letters are in
     none and go. Short texts, capitals and mark-up code badly in every language,
-    so a long code is no reason to reject a text."""
+    so a long code is no reason to reject a text. Where nothing is labelled there
+    is nothing to tell languages by: all texts with letters stay as they are."""
     trees = fit(docs.select("text", F.col("lang").alias("label")))
+    if not trees.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     known = identify(docs, trees).filter(F.col("lang_pred") != UNDETERMINED)
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)

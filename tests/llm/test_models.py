@@ -47,6 +47,8 @@ def test_language_without_labels_is_undetermined(spark, documents, no_documents)
     trees = language.fit(documents.selectExpr("text", "cast(null as string) label"))
     assert {r.lang_pred for r in language.identify(documents, trees).collect()} == {"und"}
     assert language.identify(no_documents, trees).count() == 0
+    unlabelled = spark.createDataFrame([(1, "good text", None), (2, "123", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language.keep_known_languages(spark, unlabelled, "").collect()] == [1]
 
 
 def test_toxic_words_raise_the_score_of_unseen_texts(spark):
