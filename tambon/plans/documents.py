@@ -36,11 +36,31 @@ def json_type(v: Column) -> Column:
     )
 
 
+#: A string, a number, or what stands between them in JSON text.
+JSON_PART = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+NUMBER = r"^(-?)([0-9]+)\.?([0-9]*)[eE]?([+-]?[0-9]*)$"
+
+
+def plain_number(text: Column) -> Column:
+    """A JSON number in plain digits, so that equal numbers have equal text:
+    1e2, 100.0 and 100 become 100."""
+    sign, whole, fraction, power = (F.regexp_extract(text, NUMBER, k) for k in range(1, 5))
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
+    wide = F.rpad(F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), digits), F.greatest(point, F.length(digits) + F.greatest(1 - point, F.lit(0))), "0")
+    at = F.greatest(point, F.lit(1))
+    before = F.regexp_replace(F.substring(wide, F.lit(1), at), "^0+(?=[0-9])", "")
+    after = F.regexp_replace(F.substring(wide, at + 1, F.length(wide)), "0+$", "")
+    value = F.concat(before, F.when(after != "", F.concat(F.lit("."), after)).otherwise(""))
+    return F.when(value == "0", value).otherwise(F.concat(sign, value))
+
+
 def canonical_json(v: Column) -> Column:
-    """Compact JSON text of a variant with object keys sorted; a number that is
-    whole has no fraction, so 1e2 and 100 are the same."""
+    """Compact JSON text of a variant with object keys sorted and numbers in
+    plain digits at every depth, so equal values have equal text."""
     text = F.to_json(v)
-    return F.when(json_type(v) == "number", F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
+    parts = F.transform(F.regexp_extract_all(text, F.lit(JSON_PART), 0), lambda p: F.when(p.rlike(NUMBER), plain_number(p)).otherwise(p))
+    return F.when(text.rlike("[0-9][.eE]|-0"), F.array_join(parts, "")).otherwise(text)
 
 
 # ------------------------------------------------------------------- audit

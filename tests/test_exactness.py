@@ -29,9 +29,10 @@ def test_ratios_are_rounded_once(spark):
 
 
 def test_equal_json_numbers_have_equal_text(spark):
-    texts = ["1e2", "100", "100.0", "1.5", '"100.0"']
+    texts = ["1e2", "100", "100.0", "1.5", '"100.0"', '{"b":[1e20,"1e2\\"1.0"],"a":-2.50e1}', "100000000000000000000", "1e-7", "-0.0"]
     rows = spark.createDataFrame([(t,) for t in texts], "j string").select(canonical_json(F.parse_json("j")).alias("c")).collect()
-    assert [r.c for r in rows] == ["100", "100", "100", "1.5", '"100.0"']
+    assert [r.c for r in rows] == [
+        "100", "100", "100", "1.5", '"100.0"', '{"a":-25,"b":[100000000000000000000,"1e2\\"1.0"]}', "100000000000000000000", "0.0000001", "0"]
 
 
 def test_masked_text_holds_no_address(spark):
