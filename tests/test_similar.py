@@ -47,9 +47,37 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_searched_cells_hold_nine_of_ten_neighbours(spark):
+    """Vectors that hardly cluster need more than half of the cells."""
     folder = os.path.join(data_root(), "sf0.1")
-    rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
+    table = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label")
+    rows = [tuple(r) for r in table.collect()]
     expected = {(q, n) for q, found in brute_force(rows, 5).items() for n, _ in found}
-    got = {(r.vec_id, r.similar_id) for r in similar.run_similar_cases(spark, folder).collect()}
+    got = {(r.vec_id, r.similar_id) for r in similar.similar_cases(table, F.col("vec_id") % 20 == 0, cells=64, probes=36).collect()}
     recall = len(got & expected) / len(expected)
     assert len(got) == len(expected) and recall >= 0.9, recall
+
+
+def test_larger_tables_are_searched_in_smaller_shares():
+    """Made-up vectors around 300 topics: nearly all neighbours are found."""
+    rng, shares = np.random.default_rng(4), []
+    topics = rng.normal(size=(300, 16))
+    for size in (900, 14_400):
+        units = topics[rng.integers(0, 300, size)] + 0.15 * rng.normal(size=(size, 16))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        coarse = similar._split(units, int(size**0.25))
+        group = (units @ coarse.T).argmax(1)
+        cells = similar.Cells(coarse, [similar._split(units[group == c], int(size**0.25)) for c in range(len(coarse))])
+        own = np.array([found[0] for found in cells.nearest(units, 1)])
+        searched = np.array([np.isin(own, found) for found in cells.nearest(units[:200], 8)])
+        scores = np.where(np.eye(200, size, dtype=bool), -1, units[:200] @ units.T)
+        best = np.argsort(-scores, axis=1)[:, :5]
+        assert np.take_along_axis(searched, best, 1).mean() >= 0.9
+        shares.append(searched.mean())
+    assert shares[1] < shares[0] / 2
+
+
+def test_new_complaints_find_earlier_ones(spark, mid_dir):
+    found = similar.run_similar_cases(spark, mid_dir).collect()
+    made = {r.complaint_id: str(r.created_at) for r in spark.read.parquet(f"{mid_dir}/complaints.parquet").select("complaint_id", "created_at").collect()}
+    assert found and all(made[r.complaint_id] >= "2026-06-01" > made[r.similar_id] for r in found)
+    assert np.mean([r.similarity for r in found if r["rank"] == 1]) > 0.8
