@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -225,9 +226,9 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """`doc_id`, `start` (ids of all documents before it) and `ids` of every
     document of the files in `path`."""
     blocks = spark.read.parquet(path)
-    totals = {r["part"]: r["n"] for r in blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).collect()}  # one number per file
-    before = {part: sum(n for other, n in totals.items() if other < part) for part in totals}
-    files = F.broadcast(spark.createDataFrame(sorted(before.items()), "part int, before long"))
+    totals = sorted((r["part"], r["n"]) for r in blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).collect())  # one number per file
+    before = accumulate((n for _, n in totals), initial=0)
+    files = F.broadcast(spark.createDataFrame([(part, first) for (part, _), first in zip(totals, before, strict=False)], "part int, before long"))
     running = F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")) - F.col("n_ids")
     starts = blocks.select("part", "block", "n_ids").withColumn("inside", running).join(files, "part")
     placed = blocks.join(starts.select("part", "block", (F.col("before") + F.col("inside")).alias("first")), ["part", "block"])
