@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tambon.functions.time import add_minutes, minutes_between, ts_lit
+from tambon.functions.time import add_minutes, minutes_between, month_start, ts_lit
 from tambon.operators.writers import in_partitions, store_by_date, write_partitions
 from tambon.plans.common import (
     CLEAN_LOGS_SQL,
@@ -167,17 +167,17 @@ def sla_tracking_build(
 
 
 def store_sla(rows: DataFrame, table: str | None = None) -> DataFrame:
-    """Store SLA rows by start date and return the whole table. A complaint
+    """Store SLA rows by the month of their start and return the whole table. A complaint
     never changes its start, so its rows are replaced and not added again."""
-    dated = rows.withColumn("start_date", F.to_date("start_time"))
-    return store_by_date(dated, "sla-tracking", "start_date", table)
+    dated = rows.withColumn("start_month", month_start("start_time"))
+    return store_by_date(dated, "sla-tracking", "start_month", table)
 
 
 def run_sla_tracking_build(spark: SparkSession, base_dir: str, as_of: str = EXTRACT_TIME,
                            table: str | None = None) -> DataFrame:
     """Stores the SLA rows at ``as_of`` in ``table`` and returns its rows."""
     t = Tables(spark, base_dir)
-    return store_sla(sla_tracking_build(t.complaints, t.workflow_logs, t.priority_levels, as_of), table).drop("start_date")
+    return store_sla(sla_tracking_build(t.complaints, t.workflow_logs, t.priority_levels, as_of), table).drop("start_month")
 
 
 def sla_breach_sweep(
@@ -209,12 +209,12 @@ def sla_breach_sweep(
 
 def mark_breached(stored: DataFrame, found: DataFrame, table: str) -> None:
     """Mark the rows that a sweep found as breached in the SLA table at
-    ``table``, of which ``stored`` are the rows. Only start dates that hold
+    ``table``, of which ``stored`` are the rows. Only months that hold
     such a row are written, and their other rows keep their values."""
     keys = ["complaint_id", "sla_type"]
     hits = found.select(*keys, F.col("breached_at").alias("_at"))
-    dates = stored.join(hits, keys, "left_semi")
-    rows = stored.where(in_partitions(dates, "start_date")).join(hits, keys, "left")
+    months = stored.join(hits, keys, "left_semi")
+    rows = stored.where(in_partitions(months, "start_month")).join(hits, keys, "left")
     hit = F.col("_at").isNotNull()
     marked = rows.select(
         *[c for c in stored.columns if c not in ("is_breached", "breached_at", "sla_status")],
@@ -222,8 +222,8 @@ def mark_breached(stored: DataFrame, found: DataFrame, table: str) -> None:
         F.coalesce("_at", "breached_at").alias("breached_at"),
         F.when(hit, F.lit("BREACHED")).otherwise(F.col("sla_status")).alias("sla_status"),
     )
-    # a copy first: the dates are replaced in the table they are read from
-    write_partitions(materialize(marked, "sla-marked"), table, "start_date")
+    # a copy first: the months are replaced in the table they are read from
+    write_partitions(materialize(marked, "sla-marked"), table, "start_month")
 
 
 def run_sla_breach_sweep(spark: SparkSession, base_dir: str, prev_as_of: str = "2026-06-30 00:00:00",

@@ -42,7 +42,7 @@ def test_sweep_marks_only_its_rows(spark, small_dir):
     before, after, table = "2026-03-01 00:00:00", "2026-03-05 00:00:00", scratch_path(spark, "sweep-test")
     old = {(r.complaint_id, r.sla_type): r for r in sla.run_sla_tracking_build(spark, small_dir, before, table).collect()}
     found = {(r.complaint_id, r.sla_type) for r in sla.run_sla_breach_sweep(spark, small_dir, before, after, table).collect()}
-    new = {(r.complaint_id, r.sla_type): r for r in spark.read.parquet(table).drop("start_date").collect()}
+    new = {(r.complaint_id, r.sla_type): r for r in spark.read.parquet(table).drop("start_month").collect()}
     assert found and new.keys() == old.keys()
     for key, row in new.items():
         if key in found:
