@@ -11,15 +11,20 @@ job never overwrites a path it is still reading.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyarrow import parquet as pq
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tambon.functions.time import ts_lit
 from tambon.operators.dedupe import newest_version
 from tambon.plans.common import CURRENT_COMPLAINTS_SQL, current_complaints, with_code
-from tambon.session import scratch_path
+from tambon.session import materialize, scratch_path
 from tambon.sources.schemas import COMPLAINTS
 from tambon.sources.tables import Tables
 
@@ -182,49 +187,83 @@ def schema_evolve_union(old: DataFrame, current: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def sla_to_current_layout(old: DataFrame) -> DataFrame:
-    """SLA rows of the earlier layout (integer minutes in two columns,
-    two-state generated status) in the current SLA row layout."""
-    minutes = F.when(F.col("sla_type") == "RESPONSE", F.col("response_time_minutes")).otherwise(
-        F.col("resolution_time_minutes"))
-    return old.select(
-        "complaint_id", F.lit(None).cast("string").alias("tenant_id"), "sla_type", "sla_name", "start_time",
-        "due_time", F.col("target_minutes").cast("int"), minutes.cast("decimal(10,2)").alias("elapsed_minutes"),
-        F.coalesce("is_breached", F.lit(False)).alias("is_breached"), "breached_at",
-        F.when(F.col("is_breached"), "BREACHED").otherwise("ON_TIME").alias("sla_status"),
+def sla_to_current_layout(old: DataFrame, complaints: DataFrame) -> DataFrame:
+    """SLA rows of the earlier layout (integer minutes in one column for each
+    type, breached or not as the only states, no tenant) in the current layout.
+
+    The tenant comes from the complaint. A row that has not ended has no minutes;
+    unless it is breached already, it is pending.
+    """
+    minutes = F.when(F.col("sla_type") == "RESPONSE", F.col("response_time_minutes")).otherwise(F.col("resolution_time_minutes"))
+    breached = F.coalesce(F.col("is_breached"), F.lit(False))
+    tenants = current_complaints(complaints).select("complaint_id", "tenant_id")
+    return old.drop("tenant_id").join(tenants, "complaint_id", "left").select(
+        "complaint_id", "tenant_id", "sla_type", "sla_name", "start_time", "due_time", F.col("target_minutes").cast("int").alias("target_minutes"),
+        minutes.cast("decimal(10,2)").alias("elapsed_minutes"), breached.alias("is_breached"), "breached_at",
+        F.when(breached, "BREACHED").when(minutes.isNull(), "PENDING").otherwise("ON_TIME").alias("sla_status"),
     )
 
 
+def sla_layout_union(old: DataFrame, current: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Earlier-layout SLA rows brought to the current layout and unioned with
+    current-layout rows; ``layout`` tells where each row came from."""
+    a = sla_to_current_layout(old, complaints)
+    return a.withColumn("layout", F.lit("old")).unionByName(current.select(*a.columns).withColumn("layout", F.lit("current")))
+
+
 # ------------------------------------------------------------- schema drift
 
 
-def schema_drift_report(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Added, dropped, retyped and nullability-changed columns between
-    consecutive files (or partitions) of one table, in the given order.
-    Only file footers are read."""
-    rows = []
-    prev = None
-    for path in paths:
-        schema = spark.read.parquet(path).schema
-        cur = {f.name: f for f in schema.fields}
-        if prev is not None:
-            before_path, before = prev
-            for name, f in cur.items():
-                if name not in before:
-                    rows.append((before_path, path, name, "ADDED", None, f.dataType.simpleString()))
-                else:
-                    b = before[name]
-                    if b.dataType != f.dataType:
-                        rows.append((before_path, path, name, "RETYPED", b.dataType.simpleString(),
-                                     f.dataType.simpleString()))
-                    if b.nullable != f.nullable:
-                        rows.append((before_path, path, name, "NULLABILITY", str(b.nullable), str(f.nullable)))
-            for name, b in before.items():
-                if name not in cur:
-                    rows.append((before_path, path, name, "DROPPED", b.dataType.simpleString(), None))
-        prev = (path, cur)
-    schema = "from_path string, to_path string, column_name string, change string, old_type string, new_type string"
-    return spark.createDataFrame(rows, schema)
+def _footer_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each column of each file. Only the end of a file is read."""
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            system, name = fs.FileSystem.from_uri(path)
+            with system.open_input_file(name) as file:
+                fields = pq.read_schema(file)
+            columns = [[path] * len(fields), fields.names, [str(f.type) for f in fields], [f.nullable for f in fields]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, FOOTER_TYPES, strict=True)], names=FOOTER_NAMES)
+
+
+FOOTER_NAMES = ["path", "column_name", "type", "nullable"]
+FOOTER_TYPES = [pa.string(), pa.string(), pa.string(), pa.bool_()]
+
+
+def schema_drift_report(spark: SparkSession, table: str) -> DataFrame:
+    """Columns that were added, dropped, retyped or changed between required and
+    nullable from one folder of the Parquet table at ``table`` to the next, in
+    the order of the folders' names (partitions by date: in time).
+
+    The tasks read the files' footers, as Spark's own reader calls every column
+    nullable. Where the files of a folder differ, its type is the list of theirs,
+    and a column is nullable if it is in one of them or missing there.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(table).select("path")
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    footers = files.mapInArrow(_footer_columns, "path string, column_name string, type string, nullable boolean")
+    footers = materialize(footers.withColumn("folder", folder), "footers")
+    sizes = footers.groupBy("folder").agg(F.count_distinct("path").alias("files"))
+    columns = footers.groupBy("folder", "column_name").agg(
+        F.concat_ws("|", F.array_sort(F.collect_set("type"))).alias("type"), F.bool_or("nullable").alias("nullable"), F.count("*").alias("held"))
+    columns = columns.join(sizes, "folder").select("folder", "column_name", "type", (F.col("nullable") | (F.col("held") < F.col("files"))).alias("nullable"))
+    # one row a folder, so a single task can order them
+    steps = sizes.select(F.col("folder").alias("from_path"), F.lead("folder").over(Window.orderBy("folder")).alias("to_path")).where("to_path is not null")
+    keys = ["from_path", "to_path", "column_name"]
+    old = steps.join(columns, steps.from_path == columns.folder).select(*keys, F.struct("type", "nullable").alias("old"))
+    new = steps.join(columns, steps.to_path == columns.folder).select(*keys, F.struct("type", "nullable").alias("new"))
+
+    def change(name: str, when: Column, field: str) -> Column:
+        return F.when(when, F.struct(F.lit(name).alias("change"), F.col(f"old.{field}").cast("string").alias("old"), F.col(f"new.{field}").cast("string").alias("new")))
+
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    changes = F.array(
+        change("ADDED", F.col("old").isNull(), "type"),
+        change("DROPPED", F.col("new").isNull(), "type"),
+        change("RETYPED", both & (F.col("old.type") != F.col("new.type")), "type"),
+        change("NULLABILITY", both & (F.col("old.nullable") != F.col("new.nullable")), "nullable"),
+    )
+    found = old.join(new, keys, "full_outer").select(*keys, F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c"))
+    return found.select(*keys, "c.change", F.col("c.old").alias("old_value"), F.col("c.new").alias("new_value"))
 
 
 # ------------------------------------------------------------------ export
