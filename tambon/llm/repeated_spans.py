@@ -16,7 +16,8 @@ Paths and edges are joined on two independent 64-bit hashes and carry the source
 document and word number that they repeat. Every word of a repeated window goes.
 
 Defined cases: null and short texts have no windows and stay whole; windows
-that repeat inside one document stay; rows with equal ids count as one document.
+that repeat inside one document stay; rows with equal ids count as one document,
+and each keeps its own text.
 """
 
 from __future__ import annotations
@@ -67,21 +68,30 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values)
 
 
+def _keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Texts with their id and `version`, a hash that tells texts of one id apart."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+
+
 def _paths(batches: Iterator[pa.RecordBatch], anchors_only: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, (data, offsets) = batch.column("doc_id").to_numpy(zero_copy_only=False), buffers(batch.column("text"))
+        ids, versions, (data, offsets) = *_keys(batch), buffers(batch.column("text"))
         for a, b in chunks(offsets):
             p = Paths(Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
             columns = {"doc_id": ids[a:b][p.text], "anchor": p.anchor}
             if not anchors_only:
-                columns |= {"path": p.path, "first": p.first.astype(np.int32), "count": p.count.astype(np.int32)}
+                columns |= {"version": versions[a:b][p.text], "path": p.path, "first": p.first.astype(np.int32), "count": p.count.astype(np.int32)}
             yield pa.RecordBatch.from_arrays([_signed(v) for v in columns.values()], names=list(columns))
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows of the paths listed in `open` (their first word numbers)."""
     for batch in batches:
-        ids, (data, offsets) = batch.column("doc_id").to_numpy(), buffers(batch.column("text"))
+        ids, versions, (data, offsets) = *_keys(batch), buffers(batch.column("text"))
         listed = batch.column("open")
         for a, b in chunks(offsets):
             p = Paths(Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
@@ -91,27 +101,28 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = p.count[chosen]
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             of = np.repeat(chosen, count)
-            columns = {"doc_id": ids[a:b][p.text[of]], "anchor": p.anchor[of], "edge": p.edges[p.start[of] + step], "first": (p.first[of] + step).astype(np.int32)}
+            columns = {"doc_id": ids[a:b][p.text[of]], "version": versions[a:b][p.text[of]], "anchor": p.anchor[of], "edge": p.edges[p.start[of] + step], "first": (p.first[of] + step).astype(np.int32)}
             yield pa.RecordBatch.from_arrays([_signed(v) for v in columns.values()], names=list(columns))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `first` (word number), `count` of windows, and the smallest
-    `source_id` that has the same windows; all of documents with an integer id."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
+    """`doc_id`, `version` (a hash of the text), `first` (word number), `count` of
+    windows, and the smallest `source_id` that has the same windows; all of
+    documents with an integer id."""
+    texts = _with_keys(docs).filter("doc_id is not null and text is not null")
     anchors = texts.mapInArrow(lambda it: _paths(it, True), "doc_id long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("anchor")
     shared = materialize(shared, "shared-anchors")
-    paths = texts.mapInArrow(lambda it: _paths(it, False), "doc_id long, anchor long, path long, first int, count int")
+    paths = texts.mapInArrow(lambda it: _paths(it, False), "doc_id long, anchor long, version long, path long, first int, count int")
     paths = materialize(paths.join(shared.hint("shuffle_hash"), "anchor"), "paths")
     sources = paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("source_id"))
-    traced = materialize(paths.join(sources, ["anchor", "path"]).select("doc_id", "first", "count", "source_id"), "traced-paths")
-    first_seen = traced.filter("source_id = doc_id").groupBy("doc_id").agg(F.collect_list("first").alias("open"))
-    opened = texts.join(first_seen.hint("merge"), "doc_id")
-    edges = materialize(opened.mapInArrow(_edges, "doc_id long, anchor long, edge long, first int"), "edges")
+    traced = materialize(paths.join(sources, ["anchor", "path"]).select("doc_id", "version", "first", "count", "source_id"), "traced-paths")
+    first_seen = traced.filter("source_id = doc_id").groupBy("doc_id", "version").agg(F.collect_list("first").alias("open"))
+    opened = texts.join(first_seen.hint("merge"), ["doc_id", "version"])
+    edges = materialize(opened.mapInArrow(_edges, "doc_id long, version long, anchor long, edge long, first int"), "edges")
     owners = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).filter("source_id < last")
     branches = edges.join(owners, ["anchor", "edge"]).filter("source_id < doc_id")
-    return traced.filter("source_id < doc_id").union(branches.select("doc_id", "first", F.lit(1).alias("count"), "source_id"))
+    return traced.filter("source_id < doc_id").union(branches.select("doc_id", "version", "first", F.lit(1).alias("count"), "source_id"))
 
 
 def _remove(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> Iterator[tuple[int, int, str]]:
@@ -134,7 +145,7 @@ def _remove(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> Iterator[tup
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_words`, `n_removed` and `kept`, the other words joined by blanks."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("count").alias("counts"))
+    spans = repeated_spans(docs).groupBy("doc_id", "version").agg(F.collect_list("first").alias("firsts"), F.collect_list("count").alias("counts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +155,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                     [batch.column("doc_id"), pa.array(n), pa.array(removed), pa.array(kept)], names=["doc_id", "n_words", "n_removed", "kept"]
                 )
 
-    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(materialize(spans, "spans").hint("merge"), "doc_id", "left")
+    joined = _with_keys(docs).join(materialize(spans, "spans").hint("merge"), ["doc_id", "version"], "left")
     return joined.select("doc_id", "text", "firsts", "counts").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -16,6 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tambon.session import scratch_path, shuffle_files_removed
+
 #: A prime number far above the number of shards.
 SLOTS = 65_537
 
@@ -48,13 +50,18 @@ def place(rows: DataFrame, key: str, shards: list[str], slots: int = SLOTS) -> D
     return keyed.join(F.broadcast(table), "slot").select(*keyed.columns, "shard")
 
 
-def write_shards(placed: DataFrame, path: str, tasks_per_shard: int = 4) -> None:
-    """One folder per shard, each written by a few tasks."""
-    tasks = F.pmod(F.xxhash64("slot"), F.lit(tasks_per_shard))
-    placed.repartition("shard", tasks).write.mode("errorifexists").partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str) -> None:
+    """One folder per shard. Spark divides a shard that is much larger than the
+    others, as one with a very frequent key is, over several tasks and files."""
+    placed.hint("rebalance", "shard").write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
 def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard, of 256, of every document."""
+    """Writes every document to one of 256 shards; the place of each document, as
+    read from the shards' files."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return place(docs.select("doc_id"), "doc_id", [f"shard-{n:05d}" for n in range(256)])
+    placed = place(docs, "doc_id", [f"shard-{n:05d}" for n in range(256)])
+    path = scratch_path(spark, "shards")
+    with shuffle_files_removed(spark):
+        write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select("doc_id", "slot", "shard")

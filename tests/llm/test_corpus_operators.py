@@ -98,6 +98,14 @@ def test_repeated_spans_equal_brute_force(documents):
     assert sum(v[1] > 0 for v in expected.values()) >= 6
 
 
+def test_texts_with_equal_ids_lose_only_their_own_repeated_spans(spark):
+    """The first document has the passage; of the two texts with id 2, one is short."""
+    texts = [(1, PASSAGE), (2, "short"), (2, f"{prose(5, 600)} {PASSAGE}"), (2, f"{PASSAGE} tail"), (None, PASSAGE), (3, None)]
+    found = repeated_spans.remove_repeated_spans(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    expected = [(1, 0, PASSAGE), (2, 0, "short"), (2, 40, prose(5, 600)), (2, 40, "tail"), (None, 0, PASSAGE), (3, 0, "")]
+    assert sorted((r.doc_id or 0, r.n_removed, r.kept) for r in found) == sorted((k or 0, *rest) for k, *rest in expected)
+
+
 def test_decontamination_equals_brute_force(spark, documents):
     items = [(1, PASSAGE.upper()), (2, PASSAGE[:60]), (3, "one two three"), (4, None), (5, " ?! "), (6, prose(500, 30)), (7, PASSAGE)]
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -233,3 +241,12 @@ def test_sharding_is_even_and_stable(spark):
     rows = spark.createDataFrame([(n % 50 or None, "x") for n in range(500)], "k long, shard string")
     placed = sharding.place(rows, "k", names)
     assert placed.count() == 500 and placed.select("k", "shard").distinct().count() == 50
+
+
+def test_shards_hold_every_row_also_of_a_key_with_half_of_them(spark, tmp_path):
+    rows = [(0 if n % 2 else n, f"text {n}") for n in range(2000)] + [(None, None)]
+    placed = sharding.place(spark.createDataFrame(rows, "k long, text string"), "k", [f"s{n}" for n in range(7)])
+    sharding.write_shards(placed, str(tmp_path / "shards"))
+    back = spark.read.schema(placed.schema).parquet(str(tmp_path / "shards"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, placed.collect())) and back.count() == len(rows)
+    assert back.groupBy("k").agg(F.count_distinct("shard").alias("n")).filter("n > 1").count() == 0
