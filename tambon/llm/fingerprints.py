@@ -28,48 +28,54 @@ from pyspark.sql import functions as F
 from tambon.llm.texts import Words, buffers, chunks, mix
 
 SAMPLES = 64
-#: Words are hashed to this many terms.
-TERMS = 1 << 16
+#: Rows of the tables of draws. A word takes its scale and offset from one row and
+#: its other variable from a second one, chosen by other bits of its hash, so only
+#: words that agree in both, one pair in four thousand million, are drawn alike.
+ROWS = 1 << 16
+#: Different words of texts that are compared at once, which bounds the memory.
+BLOCK = 1 << 15
 
 
 @lru_cache(maxsize=1)
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each term and sample: the scale r, the offset b, and the value of
-    weight 1, ln c - r + r * b."""
+    """For each row and sample: the scale r, the offset b, and ln c."""
 
     def uniform(stream: int) -> np.ndarray:
-        seeds = np.arange(TERMS * SAMPLES, dtype=np.uint64) * np.uint64(8) + np.uint64(stream)
+        seeds = np.arange(ROWS * SAMPLES, dtype=np.uint64) * np.uint64(8) + np.uint64(stream)
         return ((mix(mix(seeds)) >> np.uint64(40)).astype(np.float64) + 0.5) / (1 << 24)
 
     def rounded(values: np.ndarray) -> np.ndarray:
-        return (np.round(values * 65536) / 65536).reshape(TERMS, SAMPLES)
+        return (np.round(values * 65536) / 65536).reshape(ROWS, SAMPLES)
 
     r = np.maximum(rounded(-np.log(uniform(0) * uniform(1))), 1 / 1024)
     c = rounded(np.log(-np.log(uniform(2) * uniform(3))))
     b = rounded(uniform(4))
-    return r.astype(np.float32), b.astype(np.float32), (c - r + r * b).astype(np.float32)
+    return r.astype(np.float32), b.astype(np.float32), c.astype(np.float32)
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """One row of SAMPLES 16-bit values per text."""
-    scale, offset, single = _draws()
+    scale, offset, log_c = _draws()
     data, offsets = buffers(texts)
     out = np.zeros((len(texts), SAMPLES), np.uint16)
     for a, b in chunks(offsets):
         words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], lower=True)
-        owner = np.repeat(np.arange(b - a), np.diff(words.bounds))
-        bags, weights = np.unique(owner * TERMS + (words.hashes >> np.uint64(48)).astype(np.int64), return_counts=True)
-        if not len(bags):
-            continue
-        term, owner = bags % TERMS, bags // TERMS
-        values = single[term]
-        heavy = np.flatnonzero(weights > 1)
-        r = scale[term[heavy]]
-        log_weight = np.round(np.log(weights[heavy]) * 65536) / 65536
-        values[heavy] -= r * np.floor(log_weight.astype(np.float32)[:, None] / r + offset[term[heavy]])
-        first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        least = np.minimum.reduceat(values, first, axis=0) + np.float32(0)
-        out[a + owner[first]] = (mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16) | 1
+        owners = np.repeat(np.arange(b - a), np.diff(words.bounds))
+        bags, weights = np.unique(owners << 32 | (words.hashes >> np.uint64(32)).astype(np.int64), return_counts=True)
+        least = np.full((b - a, SAMPLES), np.inf, np.float32)
+        for at in range(0, len(bags), BLOCK):
+            part, weight = bags[at : at + BLOCK], weights[at : at + BLOCK]
+            owner, row, other = part >> 32, part >> 16 & ROWS - 1, part & ROWS - 1
+            r, level = scale[row], offset[row] - 1
+            heavy = np.flatnonzero(weight > 1)
+            log_weight = np.round(np.log(weight[heavy]) * 65536) / 65536
+            level[heavy] -= np.floor(log_weight.astype(np.float32)[:, None] / r[heavy] + offset[row[heavy]])
+            values = log_c[other] + r * level
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            least[owner[first]] = np.minimum(least[owner[first]], np.minimum.reduceat(values, first, axis=0))
+        held = np.flatnonzero(np.diff(words.bounds))
+        bits = (least[held] + np.float32(0)).view(np.uint32).astype(np.uint64)
+        out[a + held] = (mix(bits) >> np.uint64(48)).astype(np.uint16) | 1
     return out
 
 

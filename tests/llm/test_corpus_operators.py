@@ -150,6 +150,13 @@ def test_fingerprints_estimate_generalised_jaccard(documents):
     assert found[9].fingerprint == found[18].fingerprint == found[19].fingerprint
 
 
+def test_long_texts_without_a_common_word_are_not_alike():
+    texts = [" ".join(f"{letter}{n}" for n in range(20_000)) for letter in "abcd"]
+    prints = fingerprints.fingerprints(pa.array([*texts, texts[0] + " " + texts[1]]))
+    assert fingerprints.likeness(prints[:3], prints[1:4]).max() <= 1 / 64
+    assert 0.3 < fingerprints.likeness(prints[:1], prints[4:])[0] < 0.7
+
+
 def test_personal_data_patterns_repeats_and_masks(spark):
     """All names, numbers and addresses here are made up for the test."""
     text = "call +1 (988) 555-2485 or 1-988-555-2485, mail jo.x42@a.example.com, hosts 300.1.1.1, 1.2.3.4, card 4111 1111 1111 1111, not 4111111111111112"
