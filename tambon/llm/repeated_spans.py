@@ -115,7 +115,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = materialize(shared, "shared-anchors")
     paths = texts.mapInArrow(lambda it: _paths(it, False), "doc_id long, anchor long, version long, path long, first int, count int")
     paths = materialize(paths.join(shared.hint("shuffle_hash"), "anchor"), "paths")
-    sources = paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("source_id"))
+    # stored, so that Spark can split the join below where very many documents share a path
+    sources = materialize(paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("source_id")), "path-sources")
     traced = materialize(paths.join(sources, ["anchor", "path"]).select("doc_id", "version", "first", "count", "source_id"), "traced-paths")
     first_seen = traced.filter("source_id = doc_id").groupBy("doc_id", "version").agg(F.collect_list("first").alias("open"))
     opened = texts.join(first_seen.hint("merge"), ["doc_id", "version"])
