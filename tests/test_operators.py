@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tambon.functions.numeric import ratio_half_up
 from tambon.operators.sessions import gap_sessions
+from tambon.operators import similarity
 from tambon.operators.similarity import jaccard_self_join
 from tambon.plans.access import tree_closure
 from tambon.plans.documents import audit_json_diff, audit_json_keys, audit_replay_state
@@ -94,6 +95,18 @@ def test_jaccard_join_with_many_equal_sets_and_a_common_element(spark):
     assert found.where("a_id >= b_id").isEmpty() and found.distinct().count() == 2001001
 
 
+def test_jaccard_join_keeps_no_pairs_that_only_share_common_elements(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(n, [f"w{k}" for k in rng.sample(range(80), 30)]) for n in range(400)]
+    rows.append((400, rows[0][1][1:]))
+    kept = []
+    find = similarity._candidates
+    monkeypatch.setattr(similarity, "_candidates", lambda *a: kept.append(find(*a)) or kept[0])
+    found = jaccard_self_join(spark.createDataFrame(rows, "id long, s array<string>"), "id", "s", 0.7).collect()
+    assert [(r.a_id, r.b_id) for r in found] == [(0, 400)]
+    assert kept[0].count() < 100  # of 80,200 pairs, nearly all of which share a rare element
+
+
 def test_connected_components_against_union_find(spark):
     rng = random.Random(11)
     edges = [(f"n{rng.randint(0, 60):02d}", f"n{rng.randint(0, 60):02d}") for _ in range(45)]
