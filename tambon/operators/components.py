@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tambon.session import materialize
@@ -12,27 +12,29 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """`id` and `label`, the smallest id of its component, of every vertex of an
     undirected edge list.
 
-    Every round each vertex takes the smallest label among its neighbours and
-    then the label of that label, so the rounds grow with the logarithm of the
-    longest path in common cases. They go on until no label changes. Each
-    round's labels are written to the checkpoint folder, which keeps the plan
-    short and survives a lost executor.
+    Every round each vertex joins the first of its neighbours and itself, in an
+    order drawn anew. Edges then link what the vertices joined, and those inside
+    one vertex go. So the graph shrinks by a share each round, also along a
+    chain, and all rounds together move little more than the first. Each round
+    is written to the checkpoint folder, which keeps the plan short and survives
+    a lost executor.
     """
     one_way = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter("u is not null and v is not null")
-    both = materialize(one_way.union(one_way.select("v", "u")).distinct(), "edges")
-    labels = materialize(both.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("label")).toDF("id", "label"), "labels")
-
-    def state(frame: DataFrame) -> int | None:
-        return frame.agg(F.bit_xor(F.xxhash64("id", "label"))).first()[0]
-
-    before = state(labels)
-    while True:
-        near = both.join(labels, both.v == labels.id).groupBy("u").agg(F.min("label").alias("near"))
-        lower = labels.join(near, labels.id == near.u).select("id", F.least("label", "near").alias("label"))
-        above = labels.select(F.col("id").alias("label"), F.col("label").alias("above"))
-        jumped = lower.join(above, "label").select("id", F.least("label", "above").alias("label"))
-        labels = materialize(jumped, "labels")
-        after = state(labels)
-        if after == before:
-            return labels
-        before = after
+    left = materialize(one_way.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "edges")
+    rounds: list[DataFrame] = []
+    while not rounds or not left.isEmpty():
+        def drawn(vertex: str) -> Column:
+            return F.struct(F.xxhash64(vertex, F.lit(len(rounds))), F.col(vertex).alias("to"))
+
+        near = left.select("u", drawn("v").alias("near")).union(left.select("v", drawn("u")))
+        joined = near.groupBy("u").agg(F.min("near").alias("near")).select(F.col("u").alias("id"), F.least(drawn("u"), "near")["to"].alias("to"))
+        joined = materialize(joined, "joined")
+        ends = left.join(joined.toDF("u", "a"), "u").join(joined.toDF("v", "b"), "v").filter("a != b")
+        left = materialize(ends.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct(), "edges")
+        rounds.append(joined)
+    roots = rounds.pop()
+    while rounds:
+        roots = rounds.pop().join(roots.toDF("to", "root"), "to", "left").select("id", F.coalesce("root", "to").alias("to"))
+    roots = materialize(roots, "roots")
+    smallest = roots.groupBy("to").agg(F.min("id").alias("label"))
+    return materialize(roots.join(smallest, "to").select("id", "label"), "labels")

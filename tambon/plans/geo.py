@@ -10,8 +10,8 @@ to and joined to the other side's own cell, then verified exactly with the
 haversine distance. Cell occupancy is bounded by how many reports fall
 within a few radii and windows, not by the data size.
 
-Clusters are connected components computed by iterated min-label
-propagation with pointer jumping, checkpointed every round to cut lineage.
+Clusters are connected components computed on a graph that shrinks every
+round, checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
 
 
 AXES = ("x", "y", "z", "t")
+#: Side of a grid cell in reaches: larger cells mean fewer copies and more comparisons.
+CELL = 4
 
 
 def _coords(df: DataFrame) -> DataFrame:
@@ -55,12 +57,12 @@ def duplicate_reports_nearby(complaints: DataFrame, radius_m: float = 200.0, win
     """Pairs (a < b) of current complaints of the same tenant and category
     within ``radius_m`` metres and ``window_hours`` hours.
 
-    Cells are twice the reach on every axis (space: the radius as a chord,
-    which never exceeds the arc; time: the window). A report is replicated
-    into a neighbouring cell only along the axes where it lies within reach
-    of that cell's border, so each report goes to 2^4 = 16 cells on average
-    instead of all 81 neighbours, and any two reports within reach still
-    meet in one cell of the report that stays home.
+    Cells are four times the reach on every axis (space: the radius as a
+    chord, which never exceeds the arc; time: the window). A report is
+    replicated into a neighbouring cell only along the axes where it lies
+    within reach of that cell's border, so each report goes to 1.5^4 = 5 cells
+    on average instead of all 81 neighbours, and any two reports within reach
+    still meet in one cell of the report that stays home.
     """
     cur = current_complaints(complaints).where(F.col("category_id").isNotNull() & valid_coordinates()).select(
         "complaint_id", "tenant_id", "category_id", "latitude", "longitude", "created_at"
@@ -68,7 +70,7 @@ def duplicate_reports_nearby(complaints: DataFrame, radius_m: float = 200.0, win
     reach = {"x": radius_m, "y": radius_m, "z": radius_m, "t": window_hours}
     c = _coords(cur)
     for a in AXES:
-        c = c.withColumn(f"_c{a}", F.floor(F.col(f"_{a}") / (2 * reach[a])))
+        c = c.withColumn(f"_c{a}", F.floor(F.col(f"_{a}") / (CELL * reach[a])))
     own = c.select(
         F.col("complaint_id").alias("a_id"), "tenant_id", "category_id",
         F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"), F.col("created_at").alias("a_at"),
@@ -76,7 +78,7 @@ def duplicate_reports_nearby(complaints: DataFrame, radius_m: float = 200.0, win
     )
     near = c
     for a in AXES:
-        side = 2 * reach[a]
+        side = CELL * reach[a]
         low_gap = F.col(f"_{a}") - F.col(f"_c{a}") * side
         high_gap = (F.col(f"_c{a}") + 1) * side - F.col(f"_{a}")
         steps = F.array_compact(F.array(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tambon.functions.numeric import ratio_half_up
 from tambon.operators.sessions import gap_sessions
-from tambon.operators import similarity
+from tambon.operators import components, similarity
 from tambon.operators.similarity import jaccard_self_join
 from tambon.plans.access import tree_closure
 from tambon.plans.documents import audit_json_diff, audit_json_keys, audit_replay_state
@@ -107,6 +107,17 @@ def test_jaccard_join_keeps_no_pairs_that_only_share_common_elements(spark, monk
     assert kept[0].count() < 100  # of 80,200 pairs, nearly all of which share a rare element
 
 
+def test_connected_components_of_a_long_chain_store_little(spark, monkeypatch):
+    places = list(range(2000))
+    random.Random(7).shuffle(places)
+    stored = []
+    write = components.materialize
+    monkeypatch.setattr(components, "materialize", lambda *a: stored.append(write(*a)) or stored[-1])
+    found = connected_components(spark.createDataFrame(list(zip(places, places[1:], strict=False)), "src long, dst long"))
+    assert {tuple(r) for r in found.collect()} == {(n, 0) for n in range(2000)}
+    assert sum(f.count() for f in stored) < 8 * 2000  # all rounds together
+
+
 def test_connected_components_against_union_find(spark):
     rng = random.Random(11)
     edges = [(f"n{rng.randint(0, 60):02d}", f"n{rng.randint(0, 60):02d}") for _ in range(45)]
