@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tambon.session import scratch_path
+from tambon.streaming.jobs import upsert_by_key
 from tambon.streaming.ledger import append_new
 
 
@@ -38,3 +39,13 @@ def test_the_ledger_gets_one_file_a_day(spark, counted):
     path = scratch_path(spark, "ledger-test")
     append_new(counted[0], path, ["id"], "day")
     assert len(glob.glob(f"{path}/day=*/*.parquet")) == 10
+
+
+def test_upserted_rows_are_computed_once(spark, counted):
+    rows, seen = counted
+    path = scratch_path(spark, "upsert-test")
+    for _ in range(2):
+        seen.value = 0
+        upsert_by_key(spark, rows, path, "id")
+        assert seen.value == 300
+    assert spark.read.parquet(path).count() == 300
