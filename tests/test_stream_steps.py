@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import glob
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tambon.session import scratch_path
 from tambon.streaming.jobs import upsert_by_key
 from tambon.streaming.ledger import append_new
+from tambon.streaming.sla_timers import DueTimers
 
 
 @pytest.fixture
@@ -49,3 +52,16 @@ def test_upserted_rows_are_computed_once(spark, counted):
         upsert_by_key(spark, rows, path, "id")
         assert seen.value == 300
     assert spark.read.parquet(path).count() == 300
+
+
+def test_timers_take_plain_rows():
+    known, timers = [], []
+    due = DueTimers()
+    due.init(SimpleNamespace(
+        getValueState=lambda *a: SimpleNamespace(get=lambda: known[-1] if known else None, update=known.append),
+        registerTimer=timers.append))
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 10)
+    rows = [Row(fact="{}", times=[5, 20, 30]), Row(fact=None, times=None), Row(fact="{}", times=None)]
+    out = list(due.handleInputRows(("c",), iter(rows), clock))
+    assert out == [Row(complaint_id="c", fact="{}", clock=10)] * 2
+    assert sorted(timers) == [20, 30] and known == [(30,)]
