@@ -205,9 +205,9 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                piece = batch.slice(at, 512)
-                for name, made in zip(piece.column(0).to_pylist(), encode(piece.column(1).to_pylist()), strict=True):
+            for at in range(0, batch.num_rows, 2048):
+                piece = batch.slice(at, 2048)
+                for name, made in zip(piece.column(0).to_pylist(), encode(piece.column(1)), strict=True):
                     if ids and size + len(made) >= 4 * BLOCK_IDS:
                         yield row()
                         names, ids, size, block = [], [], 0, block + 1

@@ -4,42 +4,74 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Unicode white space.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: No token of the supported tokenizers spans the start of white space after
-#: other text, so these pieces can be encoded one by one.
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: One-byte white space.
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Longer white space in UTF-8, as one number each.
+WIDE_BLANK = np.array([int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 #: How the byte-level rank files expect text to be split.
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Where one-byte white space follows other text in UTF-8 bytes. No token of the
+    supported tokenizers spans such a place, so the pieces can be encoded one by one."""
+    blank = BLANK[data]
+    at = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    wide = np.flatnonzero(data[at - 1] >= 0x80)
+    before = at[wide]
+    two = data[before - 2].astype(np.int64) << 8 | data[before - 1]
+    three = data[np.maximum(before - 3, 0)].astype(np.int64) << 16 | two
+    return np.delete(at, wide[np.isin(two, WIDE_BLANK) | np.isin(three, WIDE_BLANK)])
+
+
 class CachedEncoder:
     """Encodes texts piece by piece and remembers the ids of up to about `most`
     pieces, since words repeat. Ids are little-endian unsigned 32-bit integers;
     strings of special tokens are ordinary text; a null text is empty."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], most: int = 400_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], most: int = 800_000):
         self.encode_pieces = encode_pieces
         self.most = most
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [PIECE.findall(t) if t else [] for t in texts]
+    def encode(self, texts: list[str | None] | pa.Array) -> list[bytes]:
+        column = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string())
+        column = pa.concat_arrays([column.fill_null("")])
+        bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+        first, last = int(bounds[0]), int(bounds[-1])
+        if first == last:
+            return [b""] * len(column)
+        text = column.buffers()[2].slice(first, last - first)
+        bounds = bounds - first
+        cuts = np.union1d(piece_starts(np.frombuffer(text, np.uint8)), bounds)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), text).dictionary_encode()
+
+        words = pieces.dictionary.to_pylist()
         if len(self.known) > self.most:
             self.known.clear()
-        fresh = list(set(chain.from_iterable(pieces)).difference(self.known))
+        fresh = [w for w in words if w not in self.known]
         self.known.update(zip(fresh, (array("I", ids).tobytes() for ids in self.encode_pieces(fresh)), strict=True))
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, p)) for p in pieces]
+        made = [self.known[w] for w in words]
+
+        # the ids of every piece, copied from those of its word
+        sizes = np.fromiter(map(len, made), np.int64, len(made)) // 4
+        codes = pieces.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
+        ids = np.frombuffer(b"".join(made), "<u4")[np.repeat(shift, counts) + np.arange(ends[-1])].tobytes()
+        places = 4 * ends[np.searchsorted(cuts, bounds)]
+        return [ids[a:b] for a, b in pairwise(places.tolist())]
 
 
 @lru_cache(maxsize=2)

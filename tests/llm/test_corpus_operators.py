@@ -217,6 +217,14 @@ def test_rank_file_gives_the_ids_of_the_tokenizer_file():
     assert ranks.encode(texts) == library.encode(texts)
 
 
+def test_columns_and_lists_of_texts_have_the_same_ids():
+    encode = tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode
+    texts = ["one", None, "", "x　 y é b", "\x85 a  b", " ", "tail ", "one two"]
+    assert encode(pa.array(texts).slice(1)) == encode(texts)[1:] == [b"".join(encode([t])) for t in texts[1:]]
+    # three-byte white space before a blank belongs to the same piece
+    assert tokens.piece_starts(np.frombuffer("x　 y é b".encode(), np.uint8)).tolist() == [6, 9]
+
+
 def test_token_id_files_round_trip(spark, documents, no_documents, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     id_files.write_ids(documents, str(tmp_path / "ids"), path, end=2)
