@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambon.functions.time import add_minutes, minutes_between, month_start, ts_lit
+from tambon.operators.dedupe import distinct_by_key
 from tambon.operators.writers import in_partitions, store_by_date, write_partitions
 from tambon.plans.common import (
     CLEAN_LOGS_SQL,
@@ -27,6 +28,7 @@ from tambon.plans.common import (
     clean_logs,
     sql_minutes,
     current_complaints,
+    normalised_action,
 )
 from tambon.session import materialize, scratch_path
 from tambon.sources.tables import Tables
@@ -43,12 +45,15 @@ def with_ends(current: DataFrame, logs: DataFrame, as_of: str) -> DataFrame:
     RESOLVE or CLOSE after the latest REOPEN. Only log rows between the
     complaint's creation and ``as_of`` count; ``logs`` is the raw log.
 
-    One left join of the complaint rows with their log rows, shuffled by
-    complaint_id once; the reopen window and the aggregation reuse that
+    Only the actions that can end a target leave the scan. They are shuffled by
+    complaint_id once: repeated deliveries name the same complaint, so removing
+    them, the left join, the reopen window and the aggregation all reuse that
     partitioning (grouping by every column of ``current`` is grouping by
     complaint_id, since it is unique there).
     """
-    lg = clean_logs(logs).select("complaint_id", "action", "action_datetime")
+    lg = logs.select("complaint_id", "workflow_log_id", normalised_action().alias("action"), "action_datetime").where(
+        F.col("action").isin("ASSIGNED", "RESOLVE", "CLOSE", "REOPEN") & (F.col("action_datetime") <= ts_lit(as_of)))
+    lg = distinct_by_key(lg.repartition("complaint_id"), ["complaint_id", "workflow_log_id"]).drop("workflow_log_id")
     x = current.join(lg, "complaint_id", "left")
     t = F.col("action_datetime")
     valid = (t >= F.col("created_at")) & (t <= ts_lit(as_of))

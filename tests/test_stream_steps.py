@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tambon.plans.sla import with_ends
 from tambon.session import scratch_path
+from tambon.sources.schemas import WORKFLOW_LOGS
 from tambon.streaming.jobs import upsert_by_key
 from tambon.streaming.ledger import append_new
 from tambon.streaming.sla_timers import DueTimers
@@ -65,3 +67,20 @@ def test_timers_take_plain_rows():
     out = list(due.handleInputRows(("c",), iter(rows), clock))
     assert out == [Row(complaint_id="c", fact="{}", clock=10)] * 2
     assert sorted(timers) == [20, 30] and known == [(30,)]
+
+
+def log_rows(spark, rows):
+    """Workflow log rows of (id, complaint, action, time); the other columns are null."""
+    made = spark.createDataFrame(rows, "workflow_log_id string, complaint_id string, action_type string, at string")
+    made = made.withColumn("action_datetime", F.col("at").cast("timestamp_ntz"))
+    return made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in WORKFLOW_LOGS])
+
+
+def test_ends_shuffle_the_log_once(spark):
+    close = ("b", "c1", "close ", "2026-01-02 08:00:00")
+    logs = log_rows(spark, [("a", "c1", "ASSIGNED", "2026-01-01 08:00:00"), close, close, ("e", "c1", "CLOSE", "2026-03-01 08:00:00")])
+    current = spark.sql("SELECT 'c1' AS complaint_id, TIMESTAMP_NTZ '2026-01-01 00:00:00' AS created_at")
+    ends = with_ends(current, logs, "2026-02-01 00:00:00")
+    assert [(str(r.response_end), str(r.resolution_end)) for r in ends.collect()] == [("2026-01-01 08:00:00", "2026-01-02 08:00:00")]
+    plan = with_ends(current, logs, "2026-02-01 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") <= 2  # one of the log, one of the complaints
