@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tambon.plans.sla import with_ends
 from tambon.session import scratch_path
 from tambon.sources.schemas import WORKFLOW_LOGS
-from tambon.streaming.jobs import upsert_by_key
+from tambon.streaming.jobs import daily_action_counts_stream, read_action_counts, upsert_by_key
 from tambon.streaming.ledger import append_new
 from tambon.streaming.sla_timers import DueTimers
 
@@ -76,6 +76,20 @@ def log_rows(spark, rows):
     return made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in WORKFLOW_LOGS])
 
 
+def test_action_counts_keep_only_what_they_count(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
+    runs = [
+        [("a", "c1", " submit", "2026-01-01 08:00:00"), ("a", "c1", " submit", "2026-01-01 08:00:00"), ("b", "c1", "CLOSE", "2026-01-02 08:00:00")],
+        [("a", "c1", " submit", "2026-01-01 08:00:00"), ("d", "c2", "SUBMIT", "2026-01-01 09:00:00")],
+    ]
+    for k, rows in enumerate(runs):
+        log_rows(spark, rows).write.parquet(f"{src}/{k}")
+        daily_action_counts_stream(spark, src, None, out, ckpt)
+    found = read_action_counts(spark, out, with_tenant=False).collect()
+    assert sorted((str(r.day), r.action, r.actions) for r in found) == [("2026-01-01", "SUBMIT", 2), ("2026-01-02", "CLOSE", 1)]
+    assert set(spark.read.parquet(f"{out}/action_ledger").columns) == {"workflow_log_id", "action", "day"}
+
+
 def test_ends_shuffle_the_log_once(spark):
     close = ("b", "c1", "close ", "2026-01-02 08:00:00")
     logs = log_rows(spark, [("a", "c1", "ASSIGNED", "2026-01-01 08:00:00"), close, close, ("e", "c1", "CLOSE", "2026-03-01 08:00:00")])
