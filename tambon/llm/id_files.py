@@ -32,13 +32,14 @@ from pyspark.sql import functions as F
 from tambon.llm.tokens import encoder
 from tambon.session import scratch_path
 
-LANES = 2048
+LANES = 4096
 #: Ids of a block; a longer document is a block of its own.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 #: Ids are below this.
 VOCABULARY = 1 << 16
 _TOTAL, _COUNTED = 24, 20  # bits of the mixed and of the counted distribution
-_SURE = 8  # levels of trust in a prediction
+_SURE_BITS = 3
+_SURE = 1 << _SURE_BITS  # levels of trust in a prediction
 
 
 def _u(value: int) -> np.uint64:
@@ -49,69 +50,82 @@ class _Model:
     """Predictions for all lanes at one step, learnt from the steps before."""
 
     def __init__(self, lanes: int):
+        # the id that last followed one and two ids, times _SURE, plus how often it was right lately
         self.one, self.two = np.zeros(VOCABULARY, np.int64), np.zeros(1 << 18, np.int64)
-        self.trust_one, self.trust_two = np.zeros(VOCABULARY, np.int64), np.zeros(1 << 18, np.int64)
-        self.seen = np.full(_SURE * _SURE, 4.0)
-        self.right = np.full((2, _SURE * _SURE), 0.5)
-        self.counts = np.zeros(VOCABULARY, np.int64)
+        # by trust in both: how often neither was right, the second was, and only the first was
+        self.outcomes = np.repeat([[3.0], [0.5], [0.5]], _SURE * _SURE, axis=1)
+        self.counts, self.recent = np.zeros(VOCABULARY, np.int64), []
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.step = 0
 
     def predict(self) -> None:
         if self.step & (self.step - 1) == 0 or self.step % 32 == 0:
+            if self.recent:
+                self.counts += np.bincount(np.concatenate(self.recent), minlength=VOCABULARY)
+                self.recent = []
             spare = (1 << _COUNTED) - VOCABULARY
             share = self.counts * spare // max(1, int(self.counts.sum()))
             self.below = np.concatenate([[0], np.cumsum(share + 1)])
             self.below[-1] = 1 << _COUNTED
             self.holder = None
         self.place = (self.before * 40503 + self.last * 9973) & ((1 << 18) - 1)
-        self.guess_one, self.guess_two = self.one[self.last], self.two[self.place]
-        self.sure_one, self.sure_two = self.trust_one[self.last], self.trust_two[self.place]
+        one, two = self.one.take(self.last), self.two.take(self.place)
+        self.guess_one, self.guess_two = one >> _SURE_BITS, two >> _SURE_BITS
+        self.sure_one, self.sure_two = one & (_SURE - 1), two & (_SURE - 1)
         self.level = self.sure_two * _SURE + self.sure_one
-        self.mass_two, self.mass_one = (self.right / self.seen * (0.9 * (1 << _TOTAL))).astype(np.int64)[:, self.level]
+        mass_two, mass_one = (self.outcomes[1:] / self.outcomes.sum(axis=0) * (0.9 * (1 << _TOTAL))).astype(np.int64)
+        self.mass_two, self.mass_one = mass_two.take(self.level), mass_one.take(self.level)
         self.rest = (1 << _TOTAL) - self.mass_one - self.mass_two
 
     def base(self, ids: np.ndarray) -> np.ndarray:
-        return self.below[ids] * self.rest >> _COUNTED
+        return self.below.take(ids) * self.rest >> _COUNTED
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the part of the mixed distribution that belongs to `ids`."""
+        self.hit_one, self.hit_two = self.guess_one == ids, self.guess_two == ids
         low = self.base(ids)
-        width = self.base(ids + 1) - low + self.mass_one * (self.guess_one == ids) + self.mass_two * (self.guess_two == ids)
+        width = self.base(ids + 1) - low + self.mass_one * self.hit_one + self.mass_two * self.hit_two
         return low + self.mass_one * (self.guess_one < ids) + self.mass_two * (self.guess_two < ids), width
 
     def find(self, target: np.ndarray) -> np.ndarray:
         """The id whose interval holds `target`."""
-        first_is_one = self.guess_one <= self.guess_two
-        guesses = np.minimum(self.guess_one, self.guess_two), np.maximum(self.guess_one, self.guess_two)
-        masses = np.where(first_is_one, self.mass_one, self.mass_two), np.where(first_is_one, self.mass_two, self.mass_one)
-        found, left = np.full(len(target), -1), target
-        for guess, mass in zip(guesses, masses, strict=True):
-            beyond = left >= self.base(guess)
-            hit = beyond & (left < self.base(guess + 1) + mass) & (found < 0)
-            found[hit] = guess[hit]
-            left = np.where(beyond, np.maximum(left - mass, self.base(guess)), left)
+        # without the masses of both guesses, points lie as in the counted distribution
+        at_one = self.base(self.guess_one)
+        at_two = self.base(self.guess_two) + self.mass_one * (self.guess_one < self.guess_two)
+        target = np.maximum(np.minimum(target, at_two), target - self.mass_two)
+        target = np.maximum(np.minimum(target, at_one), target - self.mass_one)
         if self.holder is None:  # the id that each point of the counted distribution belongs to
             self.holder = np.repeat(np.arange(VOCABULARY, dtype=np.uint16), np.diff(self.below))
-        counted = self.holder[(((left + 1) << _COUNTED) - 1) // self.rest]
-        return np.where(found < 0, counted, found)
+        return self.holder.take((((target + 1) << _COUNTED) - 1) // self.rest).astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
-        hit_two, hit_one = self.guess_two == ids, self.guess_one == ids
-        for total, lanes in ((self.seen, slice(None)), (self.right[0], hit_two), (self.right[1], hit_one & ~hit_two)):
-            total += np.bincount(self.level[lanes], minlength=_SURE * _SURE)
-        self.trust_two[self.place] = np.where(hit_two, np.minimum(self.sure_two + 1, _SURE - 1), 0)
-        self.trust_one[self.last] = np.where(hit_one, np.minimum(self.sure_one + 1, _SURE - 1), 0)
-        self.two[self.place], self.one[self.last] = ids, ids
-        np.add.at(self.counts, ids, 1)
+        """Takes in `ids`, those last given to `interval`."""
+        outcome = np.where(self.hit_two, 1, 2 * self.hit_one)
+        self.outcomes += np.bincount(outcome * (_SURE * _SURE) + self.level, minlength=3 * _SURE * _SURE).reshape(3, -1)
+        known = ids * _SURE
+        self.two[self.place] = known + self.hit_two * np.minimum(self.sure_two + 1, _SURE - 1)
+        self.one[self.last] = known + self.hit_one * np.minimum(self.sure_one + 1, _SURE - 1)
+        self.recent.append(ids)
         self.before, self.last = self.last, ids
         self.step += 1
 
 
-def _settled(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes whose top 16 bits are final, after cutting intervals that got too small."""
-    same = (low ^ (low + width)) < _u(1 << 48)
-    small = ~same & (width < _u(1 << 32))
-    return same | small, np.where(small, (_u(0) - low) & _u((1 << 32) - 1), width)
+def _narrow(low: np.ndarray, width: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts the lanes' intervals down to a part of them. Where little is left, the top
+    32 bits are shifted out: returns those lanes and bits."""
+    unit = width >> _u(_TOTAL)
+    low += unit * start.view(np.uint64)
+    np.multiply(unit, size.view(np.uint64), out=width)
+    lane = np.flatnonzero(width < _u(1 << 32))
+    first, left = low[lane], width[lane]
+    # an interval across a change of these bits keeps its larger side
+    below = (~first & _u((1 << 32) - 1)) + _u(1)
+    above = left - below
+    upper = above.view(np.int64) > below.view(np.int64)
+    first += below * upper
+    left = np.where(upper, above, np.minimum(left, below))
+    low[lane], width[lane] = first << _u(32), left << _u(32)
+    return lane, first >> _u(32)
 
 
 def _shape(n: int) -> tuple[int, int]:
@@ -122,33 +136,20 @@ def _shape(n: int) -> tuple[int, int]:
 def encode_block(ids: np.ndarray) -> bytes:
     """`ids` (below VOCABULARY) as bytes for `decode_block`."""
     lanes, steps = _shape(len(ids))
-    table = np.zeros(lanes * steps, np.int64)
+    table = np.zeros(lanes * steps, np.uint16)
     table[: len(ids)] = ids
-    table = table.reshape(lanes, steps)
-    out, used = np.zeros((lanes, 2 * steps + 8), np.uint16), np.zeros(lanes, np.int64)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    model = _Model(lanes)
-    for step in range(steps):
+    model, sent = _Model(lanes), []
+    for column in np.ascontiguousarray(table.reshape(lanes, steps).T):
+        ids_now = column.astype(np.int64)
         model.predict()
-        start, size = model.interval(table[:, step])
-        unit = width >> _u(_TOTAL)
-        low, width = low + unit * start.astype(np.uint64), unit * size.astype(np.uint64)
-        while True:
-            moves, width = _settled(low, width)
-            at = np.flatnonzero(moves)
-            if not len(at):
-                break
-            out[at, used[at]] = low[at] >> _u(48)
-            used[at] += 1
-            low[at] <<= _u(16)
-            width[at] <<= _u(16)
-        model.learn(table[:, step])
-    for shift in (48, 32, 16, 0):
-        out[np.arange(lanes), used] = (low >> _u(shift)) & _u(0xFFFF)
-        used += 1
-    words = out[np.arange(out.shape[1]) < used[:, None]]
+        sent.append(_narrow(low, width, *model.interval(ids_now)))
+        model.learn(ids_now)
+    sent += [(np.arange(lanes), low >> _u(32)), (np.arange(lanes), low & _u((1 << 32) - 1))]
+    lane, words = (np.concatenate(part) for part in zip(*sent, strict=True))
     head = np.array([len(ids), zlib.crc32(ids.astype("<u4").tobytes())], "<u4")
-    return head.tobytes() + used.astype("<u4").tobytes() + words.astype("<u2").tobytes()
+    used = np.bincount(lane, minlength=lanes)
+    return head.tobytes() + used.astype("<u4").tobytes() + words[np.argsort(lane.astype(np.uint16), kind="stable")].astype("<u4").tobytes()
 
 
 def decode_block(data: bytes) -> np.ndarray:
@@ -156,32 +157,21 @@ def decode_block(data: bytes) -> np.ndarray:
     n, checksum = (int(x) for x in np.frombuffer(data, "<u4", 2))
     lanes, steps = _shape(n)
     used = np.frombuffer(data, "<u4", lanes, 8).astype(np.int64)
-    words = np.concatenate([np.frombuffer(data, "<u2", offset=8 + 4 * lanes), np.zeros(8, np.uint16)]).astype(np.uint64)
+    words = np.frombuffer(data, "<u4", offset=8 + 4 * lanes).astype(np.uint64)
     at = np.cumsum(used) - used
-    code = np.zeros(lanes, np.uint64)
-    for _ in range(4):
-        code = code << _u(16) | words[at]
-        at += 1
+    code = words.take(at, mode="clip") << _u(32) | words.take(at + 1, mode="clip")
+    at += 2
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    table, model = np.zeros((lanes, steps), np.int64), _Model(lanes)
+    table, model = np.zeros((steps, lanes), np.uint16), _Model(lanes)
     for step in range(steps):
         model.predict()
-        unit = width >> _u(_TOTAL)
-        ids = model.find(np.minimum((code - low) // unit, _u((1 << _TOTAL) - 1)).astype(np.int64))
-        start, size = model.interval(ids)
-        low, width = low + unit * start.astype(np.uint64), unit * size.astype(np.uint64)
-        while True:
-            moves, width = _settled(low, width)
-            lane = np.flatnonzero(moves)
-            if not len(lane):
-                break
-            code[lane] = code[lane] << _u(16) | words[np.minimum(at[lane], len(words) - 1)]
-            at[lane] += 1
-            low[lane] <<= _u(16)
-            width[lane] <<= _u(16)
+        ids = model.find(np.minimum((code - low) // (width >> _u(_TOTAL)), _u((1 << _TOTAL) - 1)).view(np.int64))
+        lane, _ = _narrow(low, width, *model.interval(ids))
+        code[lane] = code[lane] << _u(32) | words.take(at[lane], mode="clip")
+        at[lane] += 1
         model.learn(ids)
-        table[:, step] = ids
-    ids = table.reshape(-1)[:n].astype("<u4")
+        table[step] = ids
+    ids = table.T.reshape(-1)[:n].astype("<u4")
     if zlib.crc32(ids.tobytes()) != checksum:
         raise ValueError("a block of token ids is damaged")
     return ids

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tambon.llm import decontamination, fingerprints, id_files, near_duplicates, packing, personal_data, repeated_spans, sharding, tokens
 from tests.llm.corpus import PASSAGE, odd_documents, prose
@@ -225,6 +227,28 @@ def test_columns_and_lists_of_texts_have_the_same_ids():
     assert tokens.piece_starts(np.frombuffer("x　 y é b".encode(), np.uint8)).tolist() == [6, 9]
 
 
+def test_words_have_the_ids_of_whole_texts():
+    """Against the tokenizers library, on made-up mixtures of characters that it treats differently."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    signs = ["'", "'", "'s", "'LL", " 're", '"', ".", ",", "=<", "<|endoftext|>", "</w>", " ", " ", "\n", "\t", "\x1c", "\0", "\x85", "　"]
+    letters = [*"absTIK01éß€中½", "İ", "K", "́", "̇", "̈", "̸"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(signs + letters, k=rng.randrange(20))) for _ in range(20_000)] + [*TEXTS.values(), "", "İİ ab"]
+    found = tokens.encoder(path).encode([*texts, None])
+    assert found == [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch([*texts, ""], add_special_tokens=False)]
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_the_signs_beside_it(monkeypatch):
+    encoder = tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded, encode = [], encoder.encode_pieces
+    monkeypatch.setattr(encoder, "known", {})
+    monkeypatch.setattr(encoder, "encode_pieces", lambda pieces: encoded.extend(pieces) or encode(pieces))
+    encoder.encode(["Harbour harbour, (HARBOUR)", '"harbour" harbour.\nHarbour'])
+    assert [p for p in encoded if "arbour" in p.lower()] == ["harbour"]
+
+
 def test_token_id_files_round_trip(spark, documents, no_documents, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     id_files.write_ids(documents, str(tmp_path / "ids"), path, end=2)
